@@ -34,6 +34,7 @@ class LoadPlan:
 
     source: str
     units: list[str]
+    batch: str
     deltas: dict[str, DataFrame]
     after: dict[str, DataFrame]
     staged: DataFrame | None
@@ -95,12 +96,16 @@ def warehouse_state(wh: Warehouse, exclude_units: list[str]) -> dict[str, DataFr
     return state
 
 
-def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str], source: str = "csv") -> LoadPlan:
-    """Compute a feed load of cleaned `lines` (each tagged with its load_unit) into `wh`; nothing is written."""
-    state = warehouse_state(wh, units)
+def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str], batch: str, source: str = "csv") -> LoadPlan:
+    """Compute a feed load of cleaned `lines` (each tagged with its load_unit) into `wh`; nothing is written.
+
+    `batch` names the write: the warehouse is read without any earlier rows of
+    that batch, so re-planning an interrupted batch reproduces it exactly.
+    """
+    state = warehouse_state(wh, [batch])
     extracted = lines.count()
     if extracted == 0:
-        return LoadPlan(source, units, {}, {}, None, None,
+        return LoadPlan(source, units, batch, {}, {}, None, None,
                         {"rows_extracted": 0, "skipped_existing": 0, "skipped_duplicate": 0, "rejected": 0,
                          "rows_loaded": 0, "dimension_rows": 0})
     deltas, after = feed_dimension_deltas(state, lines)
@@ -119,34 +124,41 @@ def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str], source: st
             F.lit(None).cast("long").alias("flight_id"), UNIT),
         "flight_key", [F.col(UNIT).asc(), F.col("flight_number").asc_nulls_first()], start_after=start, key_type="long")
     counts["dimension_rows"] = sum(row_count(d) for d in deltas.values())
-    return LoadPlan(source, units, deltas, after, staged, facts, counts)
+    return LoadPlan(source, units, batch, deltas, after, staged, facts, counts)
 
 
 def write_plan(wh: Warehouse, plan: LoadPlan, stop_before_facts: bool = False) -> None:
-    """Write a computed plan: dimensions (parents first), quarantine, then facts, then the log entry."""
+    """Write a computed plan: dimensions (parents first), quarantine, then facts, then the log entry.
+
+    Every written row is stored under the plan's batch, which is what a re-planned batch replaces.
+    """
+    def put(name, rows):
+        wh.write(name, rows.withColumn(UNIT, F.lit(plan.batch)))
+
     for name in ("dim_date", "dim_airline", "dim_airport", "dim_route", "dim_weather"):
         delta = plan.deltas.get(name)
         if delta is not None and row_count(delta) > 0:
-            wh.write(name, delta)
+            put(name, delta)
     rejected = plan.quarantine()
     if rejected is not None and not rejected.isEmpty():
-        keep = [c for c in ("source_file", "line_no", "flight_id", "flight_number", "reason", UNIT) if c in rejected.columns]
-        wh.write("_quarantine", rejected.select(*keep))
+        keep = [c for c in ("source_file", "line_no", "flight_id", "flight_number", "reason") if c in rejected.columns]
+        put("_quarantine", rejected.select(*keep))
     if stop_before_facts:
         return
     if plan.facts is not None and row_count(plan.facts) > 0:
-        wh.write("fact_flight", plan.facts)
+        put("fact_flight", plan.facts)
     wh.record(plan.source, plan.units, "ok", plan.counts)
 
 
 def run_feed_load(wh: Warehouse, raw_lines: DataFrame, per_file: bool = False,
-                  stop_before_facts: bool = False, source: str = "csv") -> LoadPlan:
+                  stop_before_facts: bool = False, source: str = "csv", batch: str | None = None) -> LoadPlan:
     """Load feed lines (null tokens resolved) into `wh`.
 
     With per_file, each landing file is its own load unit, applied in file-name
     order; files already loaded are skipped.  Otherwise the whole input is one run.
     """
     lines = clean_feed(raw_lines)
+    batch = batch or wh.next_run(source)
     if per_file:
         done = wh.finished_units(source)
         if done:
@@ -154,10 +166,9 @@ def run_feed_load(wh: Warehouse, raw_lines: DataFrame, per_file: bool = False,
         lines = lines.withColumn(UNIT, F.col("source_file"))
         units = [r[0] for r in lines.select("source_file").distinct().orderBy("source_file").collect()]
     else:
-        unit = wh.next_run(source)
-        lines = lines.withColumn(UNIT, F.lit(unit))
-        units = [unit]
-    plan = plan_feed_load(wh, lines, units, source)
+        lines = lines.withColumn(UNIT, F.lit(batch))
+        units = [batch]
+    plan = plan_feed_load(wh, lines, units, batch, source)
     if plan.counts["rows_extracted"] == 0:
         return plan
     write_plan(wh, plan, stop_before_facts)
