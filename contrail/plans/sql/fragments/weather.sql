@@ -16,6 +16,9 @@ api_readings AS (
       WHEN 0 THEN 'Clear' WHEN 1 THEN 'Clear' WHEN 2 THEN 'Cloudy' WHEN 3 THEN 'Cloudy'
       WHEN 45 THEN 'Foggy' WHEN 48 THEN 'Foggy'
       WHEN 51 THEN 'Rain' WHEN 61 THEN 'Rain' WHEN 63 THEN 'Rain' WHEN 80 THEN 'Rain'
-      WHEN 95 THEN 'Thunderstorm' ELSE 'Clear' END AS weather_condition
+      WHEN 95 THEN 'Thunderstorm' ELSE 'Clear' END AS weather_condition,
+    CASE WHEN regexp_full_match(try(json_extract_string(body, '$.current.time')), '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}')
+         THEN CAST(try_strptime(try(json_extract_string(body, '$.current.time')), '%Y-%m-%dT%H:%M') AS TIMESTAMP) END
+      AS observed_at
   FROM api_replies
 )
