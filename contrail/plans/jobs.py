@@ -457,3 +457,45 @@ ORDER BY total_flights DESC
 
 def sql_report(spark, source_dir, statement: str = AIRLINE_METRICS_SQL):
     return R.sql_report(master_warehouse(spark, source_dir)[0], statement)
+
+
+# ---- approximate measures, network analytics and the risk model ----
+
+def airline_delay_quantiles(spark, source_dir):
+    from contrail.plans.network import airline_delay_quantiles as quantiles
+    return quantiles(master_warehouse(spark, source_dir)[0])
+
+
+def distinct_flight_numbers_approx(spark, source_dir, rsd: float = 0.01):
+    """Lines and a HyperLogLog++ estimate of distinct flight numbers per airline code."""
+    lines = _clean_lines(spark, source_dir).where(F.col("airline_code").isNotNull())
+    return lines.groupBy("airline_code").agg(
+        F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("flight_number", rsd).alias("approx_numbers"))
+
+
+def route_network_components(spark, source_dir):
+    from contrail.plans.network import route_network_components as components
+    return components(master_warehouse(spark, source_dir)[0])
+
+
+def hub_reachability_hops(spark, source_dir):
+    from contrail.plans.network import hub_reachability_hops as hops
+    return hops(master_warehouse(spark, source_dir)[0])
+
+
+def airport_traffic_rank(spark, source_dir):
+    from contrail.plans.network import airport_traffic_rank as rank
+    return rank(master_warehouse(spark, source_dir)[0])
+
+
+def delay_risk_model(spark, source_dir, train_year: int = 2023, score_year: int = 2024):
+    """Fit on one year of departed operational flights, save the model, reload it and score the next year."""
+    from pyspark.ml import PipelineModel
+
+    from contrail.operators import risk_model as M
+
+    rows = M.features(E.oltp_flight_extract(read_oltp(spark, source_dir))).checkpoint(eager=True)
+    model = M.fit(rows.where(F.col("year") == train_year))
+    path = scratch_path(spark, "delay-risk-model")
+    model.write().save(path)
+    return M.score(PipelineModel.load(path), rows.where(F.col("year") == score_year))
