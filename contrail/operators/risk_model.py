@@ -1,4 +1,10 @@
-"""Late-departure risk: a logistic regression on schedule features, trained on one year and scored on the next."""
+"""Late-departure risk: a logistic regression on schedule features, trained on one year and scored on the next.
+
+The features are the airline and the scheduled hour, weekday and month, each one-hot
+encoded.  Origin and destination airports are kept in the feature table, but most
+airports have too few flights per year for a per-airport weight to generalise: on
+held-out years they lowered the area under the ROC curve, so the model leaves them out.
+"""
 
 from __future__ import annotations
 
@@ -23,15 +29,18 @@ def features(extract: DataFrame) -> DataFrame:
         (F.col("delay_minutes") > LATE_MINUTES).cast("double").alias("late"))
 
 
+MODEL_CATEGORIES = ("airline_code",) + TIME_PARTS
+
+
 def fit(train: DataFrame) -> PipelineModel:
     """Fit indexers, one-hot encoders and a regularised logistic regression on training rows only."""
-    cats = list(CATEGORICAL) + list(TIME_PARTS)
+    cats = list(MODEL_CATEGORIES)
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
                 for c in cats]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="late", regParam=0.01, elasticNetParam=0.0,
+    model = LogisticRegression(featuresCol="features", labelCol="late", regParam=0.05, elasticNetParam=0.0,
                                maxIter=50)
     return Pipeline(stages=[*indexers, encoder, assembler, model]).fit(train)
 
