@@ -27,15 +27,18 @@ def wmo_condition(code: Column) -> Column:
     return F.coalesce(F.try_element_at(mapping, whole), F.lit(WMO_DEFAULT_CONDITION))
 
 
-def _plain_decimal_text(x: Column) -> Column:
-    """Shortest round-trip text of a double in plain (non-exponent) notation."""
-    text = x.cast("string")
-    exact = text.try_cast("decimal(38,18)").cast("string")
-    # Java's shortest representation switches to exponent form outside [1e-3, 1e7);
-    # in that case re-render the exact decimal of that shortest text without an exponent.
-    trimmed = F.regexp_replace(F.regexp_replace(exact, r"0+$", ""), r"\.$", "")
-    plain = F.when(text.rlike("[eE]"), trimmed).otherwise(F.regexp_replace(text, r"\.0$", ""))
-    return plain
+def plain_decimal_text(x: Column, max_digits: int = 17) -> Column:
+    """The shortest plain decimal text (no exponent) that reads back as the same double.
+
+    Tries 0, 1, 2 ... fraction digits (correctly rounded from the binary value) and
+    keeps the first text whose parse equals the input, so the result never depends
+    on the JVM's own double-to-text conversion.
+    """
+    candidates = []
+    for digits in range(max_digits + 1):
+        text = F.format_string(f"%.{digits}f", x)
+        candidates.append(F.when(text.try_cast("double") == x, text))
+    return F.coalesce(*candidates, x.cast("string"))
 
 
 def request_url(lat: Column, lon: Column) -> Column:
@@ -43,8 +46,8 @@ def request_url(lat: Column, lon: Column) -> Column:
     return F.when(
         lat.isNotNull() & lon.isNotNull(),
         F.concat(
-            F.lit(FORECAST_ENDPOINT + "?latitude="), _plain_decimal_text(lat),
-            F.lit("&longitude="), _plain_decimal_text(lon),
+            F.lit(FORECAST_ENDPOINT + "?latitude="), plain_decimal_text(lat),
+            F.lit("&longitude="), plain_decimal_text(lon),
             F.lit("&current=" + FORECAST_CURRENT_FIELDS + "&timezone=auto"),
         ),
     )

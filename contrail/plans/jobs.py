@@ -255,10 +255,9 @@ def late_feed_lines(spark, source_dir, min_days: int = 1):
 def source_profile(spark, source_dir):
     parts = []
     for name in SOURCE_TABLES:
+        own = spark.read.parquet(os.path.join(source_dir, f"{name}.parquet")).columns
         table = read_feed(spark, source_dir) if name == "flight_csv" else read_source(spark, source_dir, name)
-        if name == "flight_csv":
-            table = table.select(*read_source(spark, source_dir, name).columns)
-        cols = table.columns
+        cols = [c for c in own if c in table.columns]
         agg = table.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"_n{i}")
                                                             for i, c in enumerate(cols)])
         parts.append(agg.select(F.explode(F.array(*[
@@ -369,7 +368,7 @@ def flight_master_join(spark, source_dir):
 
 
 def _status_cancelled():
-    return F.coalesce(F.upper(F.trim(F.col("status"))) == "CANCELLED", F.lit(False))
+    return F.coalesce(F.upper(trim_unicode(F.col("status"))) == "CANCELLED", F.lit(False))
 
 
 def cancellation_reconciliation(spark, source_dir):
