@@ -110,12 +110,12 @@ def with_units_after(existing: DataFrame, delta: DataFrame) -> DataFrame:
     cols = [c for c in existing.columns]
     after = (existing.select(*cols, F.lit(None).cast("string").alias("_avail"))
              .unionByName(delta.select(*cols, F.col(UNIT).alias("_avail"))))
-    after.row_count = existing.count() + row_count(delta)
+    after.row_count = row_count(existing) + row_count(delta)
     return after
 
 
 def as_loaded(existing: DataFrame) -> DataFrame:
     """A dimension as it stands, shaped like `with_units_after` (every row available)."""
     after = existing.withColumn("_avail", F.lit(None).cast("string"))
-    after.row_count = existing.count()
+    after.row_count = row_count(existing)
     return after

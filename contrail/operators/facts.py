@@ -25,9 +25,11 @@ def known_numbers(facts: DataFrame) -> DataFrame:
     return facts.select(F.col("flight_number").alias("_known")).distinct()
 
 
-def drop_known(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Rows whose flight_number (null-safe) is not already a fact."""
-    return rows.join(bounded_broadcast(known), rows["flight_number"].eqNullSafe(known["_known"]), "left_anti")
+def mark_known(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """Add `_known`: whether the candidate's flight_number (null-safe) is already a fact."""
+    flagged = known.select(F.col("_known").alias("_kn"), F.lit(True).alias("_known"))
+    joined = candidates.join(bounded_broadcast(flagged), candidates["flight_number"].eqNullSafe(flagged["_kn"]), "left")
+    return joined.drop("_kn").withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
 
 
 def attach_airline_key(df: DataFrame, airlines_after: DataFrame) -> DataFrame:
@@ -60,13 +62,16 @@ def attach_weather_key(df: DataFrame, weather_after: DataFrame) -> DataFrame:
     fields = list(WEATHER_FIELDS)
     dim = bounded_broadcast(weather_after.select(*[F.col(f).alias(f"_w_{f}") for f in fields],
                                                  F.col("weather_key").alias("_w_key")), rows=row_count(weather_after))
+    # Rows without any reading have no key by definition; they skip the join, so a flood
+    # of such rows never becomes one hot join key.
+    all_null = F.coalesce(*[F.col(f).cast("string") for f in fields]).isNull()
+    blank, present = df.where(all_null), df.where(~all_null)
     cond = None
     for f in fields:
-        term = df[f].eqNullSafe(dim[f"_w_{f}"])
+        term = present[f].eqNullSafe(dim[f"_w_{f}"])
         cond = term if cond is None else cond & term
-    all_null = F.coalesce(*[F.col(f).cast("string") for f in fields]).isNull()
-    out = df.join(dim, cond, "left").withColumn("weather_key", F.when(~all_null, F.col("_w_key")))
-    return out.drop(*[f"_w_{f}" for f in fields], "_w_key")
+    keyed = present.join(dim, cond, "left").drop(*[f"_w_{f}" for f in fields]).withColumnRenamed("_w_key", "weather_key")
+    return keyed.unionByName(blank.withColumn("weather_key", F.lit(None).cast("int")))
 
 
 def first_candidates(rows: DataFrame, order: Sequence[str], payload: Sequence[str]) -> DataFrame:
@@ -89,17 +94,22 @@ def tag_outcomes(candidates: DataFrame) -> DataFrame:
     return joined.withColumn("outcome", outcome).drop("_load_unit")
 
 
-def outcome_counts(staged: DataFrame, extracted: int, known_lines: int) -> dict:
-    """Audit counts of a load: every extracted row is existing, duplicate, rejected or loaded."""
+def outcome_counts(staged: DataFrame, extracted: int) -> dict:
+    """Audit counts of a load: every extracted row is existing, duplicate, rejected or loaded.
+
+    Candidates of numbers already loaded (`known`) or loaded by an earlier unit (`later`)
+    stand for existing rows; other candidates stand for themselves plus duplicates.
+    """
+    skipped = F.col("outcome").isin("later", "known")
     row = staged.agg(
-        F.coalesce(F.sum(F.when(F.col("outcome") == "later", F.col("_lines"))), F.lit(0)).alias("later"),
-        F.coalesce(F.sum(F.when(F.col("outcome") != "later", F.col("_lines") - 1)), F.lit(0)).alias("dups"),
+        F.coalesce(F.sum(F.when(skipped, F.col("_lines"))), F.lit(0)).alias("later"),
+        F.coalesce(F.sum(F.when(~skipped, F.col("_lines") - 1)), F.lit(0)).alias("dups"),
         F.count_if(F.col("outcome") == "rejected").alias("rejected"),
         F.count_if(F.col("outcome") == "loaded").alias("loaded"),
     ).first()
     return {
         "rows_extracted": int(extracted),
-        "skipped_existing": int(known_lines) + int(row["later"]),
+        "skipped_existing": int(row["later"]),
         "skipped_duplicate": int(row["dups"]),
         "rejected": int(row["rejected"]),
         "rows_loaded": int(row["loaded"]),

@@ -62,13 +62,30 @@ def assign_dense_keys(
     return numbered
 
 
+def table_stats(df: DataFrame, key: str | None = None) -> tuple[int, int]:
+    """(row count, largest `key` or 0) in one aggregate, remembered on the frame for reuse."""
+    cached = getattr(df, "_contrail_stats", {})
+    if key in cached:
+        return cached[key]
+    aggs = [F.count(F.lit(1)).alias("n")] + ([F.max(key).alias("m")] if key else [])
+    row = df.agg(*aggs).first()
+    stats = (int(row["n"]), int((row["m"] if key else 0) or 0))
+    cached = {**cached, key: stats, None: (stats[0], 0)}
+    df._contrail_stats = cached
+    return stats
+
+
 def max_key(df: DataFrame, key: str) -> int:
     """The largest key in a table, 0 when it is empty (one scalar reaches the driver)."""
-    value = df.agg(F.max(key)).first()[0]
-    return int(value or 0)
+    return table_stats(df, key)[1]
 
 
 def row_count(df: DataFrame) -> int:
-    """Row count, reusing the one recorded when the frame was keyed."""
+    """Row count, reusing one recorded when the frame was keyed or measured."""
     known = getattr(df, "row_count", None)
-    return int(known) if known is not None else df.count()
+    if known is not None:
+        return int(known)
+    cached = getattr(df, "_contrail_stats", {})
+    if cached:
+        return next(iter(cached.values()))[0]
+    return table_stats(df)[0]

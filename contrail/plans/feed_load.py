@@ -33,7 +33,7 @@ class LoadPlan:
     """A computed, not yet written load."""
 
     source: str
-    units: list[str]
+    units: list[str] | DataFrame
     batch: str
     deltas: dict[str, DataFrame]
     after: dict[str, DataFrame]
@@ -96,7 +96,8 @@ def warehouse_state(wh: Warehouse, exclude_units: list[str]) -> dict[str, DataFr
     return state
 
 
-def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str], batch: str, source: str = "csv") -> LoadPlan:
+def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str] | DataFrame, batch: str,
+                   source: str = "csv") -> LoadPlan:
     """Compute a feed load of cleaned `lines` (each tagged with its load_unit) into `wh`; nothing is written.
 
     `batch` names the write: the warehouse is read without any earlier rows of
@@ -109,12 +110,15 @@ def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str], batch: str
                         {"rows_extracted": 0, "skipped_existing": 0, "skipped_duplicate": 0, "rejected": 0,
                          "rows_loaded": 0, "dimension_rows": 0})
     deltas, after = feed_dimension_deltas(state, lines)
-    known = X.known_numbers(state["fact_flight"])
-    fresh = X.drop_known(lines, known)
-    candidates = X.first_candidates(fresh, FEED_ORDER, _FACT_PAYLOAD)
-    staged = X.tag_outcomes(feed_line_keys(candidates, after).withColumn("reason", _reason())).checkpoint(eager=True)
-    fresh_lines = staged.agg(F.coalesce(F.sum("_lines"), F.lit(0))).first()[0]
-    counts = X.outcome_counts(staged, extracted, extracted - int(fresh_lines))
+    # Reduce to one candidate per (number, unit) first, then drop numbers already loaded:
+    # the join moves distinct numbers, not lines, so a hot number costs one row per task.
+    candidates = X.first_candidates(lines, FEED_ORDER, _FACT_PAYLOAD)
+    candidates = X.mark_known(candidates, X.known_numbers(state["fact_flight"]))
+    fresh = candidates.where(~F.col("_known"))
+    staged = X.tag_outcomes(feed_line_keys(fresh, after).withColumn("reason", _reason()))
+    staged = staged.unionByName(candidates.where(F.col("_known")).withColumn("outcome", F.lit("known")),
+                                allowMissingColumns=True).checkpoint(eager=True)
+    counts = X.outcome_counts(staged, extracted)
     start = max_key(state["fact_flight"], "flight_key")
     facts = assign_dense_keys(
         staged.where(F.col("outcome") == "loaded").select(
@@ -161,10 +165,10 @@ def run_feed_load(wh: Warehouse, raw_lines: DataFrame, per_file: bool = False,
     batch = batch or wh.next_run(source)
     if per_file:
         done = wh.finished_units(source)
-        if done:
-            lines = lines.where(~F.col("source_file").isin(sorted(done)))
+        lines = lines.join(done, lines["source_file"] == done["unit"], "left_anti")
         lines = lines.withColumn(UNIT, F.col("source_file"))
-        units = [r[0] for r in lines.select("source_file").distinct().orderBy("source_file").collect()]
+        # One row per landing file, fixed before the load log that it was filtered by is appended to.
+        units = lines.select(F.col(UNIT).alias("unit")).distinct().checkpoint(eager=True)
     else:
         lines = lines.withColumn(UNIT, F.lit(batch))
         units = [batch]

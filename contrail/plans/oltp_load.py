@@ -62,15 +62,15 @@ def plan_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], unit: str, sourc
                          "rows_loaded": 0, "dimension_rows": 0})
     deltas, after = oltp_dimension_deltas(state, tables, extract)
     rows = extract.withColumn("flight_number", trim_unicode(F.col("flight_number")))
-    fresh = X.drop_known(rows, X.known_numbers(state["fact_flight"]))
-    candidates = X.first_candidates(fresh, ["flight_id"], _PAYLOAD)
-    keyed = candidates.withColumn(
+    candidates = X.mark_known(X.first_candidates(rows, ["flight_id"], _PAYLOAD), X.known_numbers(state["fact_flight"]))
+    keyed = candidates.where(~F.col("_known")).withColumn(
         "date_key", F.when(F.col("scheduled_departure").isNotNull(), date_key(F.to_date("scheduled_departure"))))
     keyed = X.attach_airline_key(keyed, after["dim_airline"])
     keyed = X.attach_route_keys(keyed, after["dim_airport"], after["dim_route"], "origin_code", "destination_code")
-    staged = X.tag_outcomes(keyed.withColumn("reason", _reason())).checkpoint(eager=True)
-    fresh_rows = staged.agg(F.coalesce(F.sum("_lines"), F.lit(0))).first()[0]
-    counts = X.outcome_counts(staged, extracted, extracted - int(fresh_rows))
+    staged = X.tag_outcomes(keyed.withColumn("reason", _reason()))
+    staged = staged.unionByName(candidates.where(F.col("_known")).withColumn("outcome", F.lit("known")),
+                                allowMissingColumns=True).checkpoint(eager=True)
+    counts = X.outcome_counts(staged, extracted)
     start = max_key(state["fact_flight"], "flight_key")
     cancelled = F.col("flight_status").eqNullSafe(F.lit(CANCELLED_STATUS)) | F.col("cancellation_id").isNotNull()
     facts = assign_dense_keys(

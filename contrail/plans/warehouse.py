@@ -108,27 +108,33 @@ class Warehouse:
             return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
         return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.path("_load_log"))
 
-    def record(self, source: str, units: Iterable[str], status: str, counts: dict | None = None,
+    def record(self, source: str, units: Iterable[str] | DataFrame, status: str, counts: dict | None = None,
                error: str | None = None) -> None:
-        """Mark load units as finished (or failed); the audit counts go on the first unit's row."""
+        """Mark load units (names, or a frame with column `unit`) as finished or failed.
+
+        The run's audit counts are stored on a separate summary row whose unit is NULL.
+        """
         counts = counts or {}
-        rows = []
-        for i, unit in enumerate(units):
-            c = counts if i == 0 else {}
-            rows.append((source, unit, status,
-                         int(c.get("rows_extracted", 0)), int(c.get("skipped_existing", 0)),
-                         int(c.get("skipped_duplicate", 0)), int(c.get("rejected", 0)),
-                         int(c.get("rows_loaded", 0)), error))
-        if rows:
-            self.spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-                self.path("_load_log"))
-
-    def finished_units(self, source: str) -> set[str]:
-        """Units of a source already loaded: one small row per unit reaches the driver."""
-        done = self.log().where((F.col("source") == source) & (F.col("status") == "ok"))
-        return {r["unit"] for r in done.select("unit").distinct().collect()}
+        summary = [(source, None, status, *[int(counts.get(c, 0)) for c in (
+            "rows_extracted", "skipped_existing", "skipped_duplicate", "rejected", "rows_loaded")], error)]
+        rows = self.spark.createDataFrame(summary, LOAD_LOG_SCHEMA)
+        if isinstance(units, DataFrame):
+            named = units.select(F.col("unit").cast("string").alias("unit"))
+        else:
+            named = self.spark.createDataFrame([(u,) for u in units], "unit string")
+        rows = rows.unionByName(named.select(
+            F.lit(source).alias("source"), "unit", F.lit(status).alias("status"),
+            *[F.lit(0).cast("long").alias(c) for c in ("rows_extracted", "skipped_existing", "skipped_duplicate",
+                                                       "rejected", "rows_loaded")],
+            F.lit(error).cast("string").alias("error")))
+        rows.write.mode("append").parquet(self.path("_load_log"))
+
+    def finished_units(self, source: str) -> DataFrame:
+        """Units of a source already loaded, as a frame with column `unit`."""
+        done = self.log().where((F.col("source") == source) & (F.col("status") == "ok") & F.col("unit").isNotNull())
+        return done.select("unit").distinct()
 
     def next_run(self, source: str) -> str:
         """A new unit name for a whole-source run: source-1, source-2, ..."""
-        count = self.log().where(F.col("source") == source).select("unit").distinct().count()
+        count = self.log().where((F.col("source") == source) & F.col("unit").isNotNull()).select("unit").distinct().count()
         return f"{source}-{count + 1:06d}"
