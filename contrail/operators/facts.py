@@ -79,12 +79,16 @@ def first_candidates(rows: DataFrame, order: Sequence[str], payload: Sequence[st
     return first_per_key(rows, ["flight_number", UNIT], order, payload, count_as="_lines")
 
 
-def tag_outcomes(candidates: DataFrame) -> DataFrame:
+def tag_outcomes(candidates: DataFrame, single_unit: bool = False) -> DataFrame:
     """Mark each candidate loaded (earliest valid unit of its number), rejected, or later (skipped as existing).
 
     Candidates carry `reason` (NULL when valid).  A rejected candidate is one
     whose unit comes before the number's loading unit, or whose number never loads.
+    With a single unit every number has one candidate, so validity decides alone.
     """
+    if single_unit:
+        return candidates.withColumn(
+            "outcome", F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected")))
     loads = (candidates.where(F.col("reason").isNull())
              .groupBy(F.col("flight_number").alias("_ln")).agg(F.min(UNIT).alias("_load_unit")))
     joined = candidates.join(loads, candidates["flight_number"].eqNullSafe(loads["_ln"]), "left").drop("_ln")

@@ -115,7 +115,8 @@ def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str] | DataFrame
     candidates = X.first_candidates(lines, FEED_ORDER, _FACT_PAYLOAD)
     candidates = X.mark_known(candidates, X.known_numbers(state["fact_flight"]))
     fresh = candidates.where(~F.col("_known"))
-    staged = X.tag_outcomes(feed_line_keys(fresh, after).withColumn("reason", _reason()))
+    single = isinstance(units, list) and len(units) == 1
+    staged = X.tag_outcomes(feed_line_keys(fresh, after).withColumn("reason", _reason()), single_unit=single)
     staged = staged.unionByName(candidates.where(F.col("_known")).withColumn("outcome", F.lit("known")),
                                 allowMissingColumns=True).checkpoint(eager=True)
     counts = X.outcome_counts(staged, extracted)

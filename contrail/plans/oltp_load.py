@@ -67,7 +67,7 @@ def plan_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], unit: str, sourc
         "date_key", F.when(F.col("scheduled_departure").isNotNull(), date_key(F.to_date("scheduled_departure"))))
     keyed = X.attach_airline_key(keyed, after["dim_airline"])
     keyed = X.attach_route_keys(keyed, after["dim_airport"], after["dim_route"], "origin_code", "destination_code")
-    staged = X.tag_outcomes(keyed.withColumn("reason", _reason()))
+    staged = X.tag_outcomes(keyed.withColumn("reason", _reason()), single_unit=True)
     staged = staged.unionByName(candidates.where(F.col("_known")).withColumn("outcome", F.lit("known")),
                                 allowMissingColumns=True).checkpoint(eager=True)
     counts = X.outcome_counts(staged, extracted)

@@ -70,6 +70,14 @@ def stored_schema(name: str) -> T.StructType:
     return T.StructType(list(fields) + [T.StructField(UNIT, T.StringType())])
 
 
+def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame of a table never written; it knows its size, so no job is needed to count it."""
+    frame = spark.createDataFrame([], schema)
+    frame.row_count = 0
+    frame._contrail_stats = {None: (0, 0), **{f.name: (0, 0) for f in schema.fields}}
+    return frame
+
+
 @dataclass
 class Warehouse:
     """Six warehouse tables, a quarantine table and a load log at `location`."""
@@ -84,7 +92,7 @@ class Warehouse:
         """All stored columns of a table, without the rows of `exclude_units` (pruned by partition)."""
         schema = stored_schema(name)
         if not path_exists(self.spark, self.path(name)):
-            return self.spark.createDataFrame([], schema)
+            return _empty(self.spark, schema)
         rows = self.spark.read.schema(schema).parquet(self.path(name))
         excluded = list(exclude_units)
         if excluded:
@@ -93,7 +101,10 @@ class Warehouse:
 
     def table(self, name: str, exclude_units: Iterable[str] = ()) -> DataFrame:
         """The declared columns of a warehouse table."""
-        return self.stored(name, exclude_units).select(*WAREHOUSE_SCHEMAS[name].fieldNames())
+        stored = self.stored(name, exclude_units)
+        if getattr(stored, "row_count", None) == 0:
+            return _empty(self.spark, WAREHOUSE_SCHEMAS[name])
+        return stored.select(*WAREHOUSE_SCHEMAS[name].fieldNames())
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Write a computed delta; its load units replace any earlier rows of the same units."""
