@@ -133,6 +133,5 @@ def overnight_flights(wh: Warehouse) -> DataFrame:
 
 def sql_report(wh: Warehouse, statement: str) -> DataFrame:
     """Run a caller's SQL statement over the six warehouse tables, registered as temporary views."""
-    for name in ("dim_date", "dim_airline", "dim_airport", "dim_route", "dim_weather", "fact_flight"):
-        wh.table(name).createOrReplaceTempView(name)
+    wh.register()
     return wh.spark.sql(statement)

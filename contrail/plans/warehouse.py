@@ -88,6 +88,22 @@ class Warehouse:
     def path(self, table: str) -> str:
         return os.path.join(self.location, table)
 
+    def create(self) -> "Warehouse":
+        """Create the six tables (empty, with their declared columns) where they do not exist yet."""
+        for name in WAREHOUSE_SCHEMAS:
+            if not path_exists(self.spark, self.path(name)):
+                self.spark.createDataFrame([], stored_schema(name)).write.mode("overwrite").parquet(self.path(name))
+        return self
+
+    def register(self, database: str | None = None) -> None:
+        """Expose the six tables to SQL: as catalog tables of `database`, or as temporary views."""
+        for name in WAREHOUSE_SCHEMAS:
+            if database:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION '{self.path(name)}'")
+            else:
+                self.table(name).createOrReplaceTempView(name)
+
     def stored(self, name: str, exclude_units: Iterable[str] = ()) -> DataFrame:
         """All stored columns of a table, without the rows of `exclude_units` (pruned by partition)."""
         schema = stored_schema(name)
