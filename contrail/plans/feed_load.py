@@ -10,6 +10,7 @@ unit in file-name order, exactly as if the files had been loaded one by one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from contrail.operators import dimensions as D
 from contrail.operators import facts as X
 from contrail.operators.keys import assign_dense_keys, max_key, row_count
 from contrail.plans.warehouse import UNIT, Warehouse
+from contrail.session import shared_dir
 from contrail.sources.feed import clean_feed
 
 DIMENSIONS = ("dim_date", "dim_airline", "dim_airport", "dim_route", "dim_weather")
@@ -51,26 +53,37 @@ class LoadPlan:
         return self.staged.where(F.col("outcome") == "rejected")
 
 
+def concurrently(tasks: dict) -> dict:
+    """Run independent Spark actions from driver threads, so small jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def feed_dimension_deltas(state: dict[str, DataFrame], lines: DataFrame) -> tuple[dict, dict]:
-    """Deltas of the five dimensions for cleaned feed lines (with load_unit), and each dimension after them."""
-    deltas, after = {}, {}
-    deltas["dim_date"] = D.date_delta(
-        state["dim_date"], lines.select(F.col("flight_date").alias("full_date"), UNIT)).checkpoint(eager=True)
-    deltas["dim_airline"] = D.airline_delta(
-        state["dim_airline"],
-        lines.select("airline_code", "airline_name", F.col("airline_country").alias("country"), *FEED_ORDER, UNIT),
-        FEED_ORDER)
+    """Deltas of the five dimensions for cleaned feed lines (with load_unit), and each dimension after them.
+
+    Date, airline, airport and weather deltas are independent and computed concurrently;
+    routes follow, because they need the airport keys.
+    """
     codes = (lines.select(F.col("origin_airport").alias("airport_code"), UNIT)
              .unionByName(lines.select(F.col("destination_airport").alias("airport_code"), UNIT)))
-    deltas["dim_airport"] = D.airport_placeholder_delta(state["dim_airport"], codes)
-    for name in ("dim_date", "dim_airline", "dim_airport"):
-        after[name] = D.with_units_after(state[name], deltas[name])
+    deltas = concurrently({
+        "dim_date": lambda: D.date_delta(
+            state["dim_date"], lines.select(F.col("flight_date").alias("full_date"), UNIT)).checkpoint(eager=True),
+        "dim_airline": lambda: D.airline_delta(
+            state["dim_airline"],
+            lines.select("airline_code", "airline_name", F.col("airline_country").alias("country"), *FEED_ORDER, UNIT),
+            FEED_ORDER),
+        "dim_airport": lambda: D.airport_placeholder_delta(state["dim_airport"], codes),
+        "dim_weather": lambda: D.weather_delta(state["dim_weather"], lines.select(*WEATHER_FIELDS, UNIT)),
+    })
+    after = {name: D.with_units_after(state[name], deltas[name])
+             for name in ("dim_date", "dim_airline", "dim_airport", "dim_weather")}
     pairs = lines.select(F.col("origin_airport").alias("origin_code"),
                          F.col("destination_airport").alias("destination_code"), UNIT)
     deltas["dim_route"] = D.route_delta(state["dim_route"], after["dim_airport"], pairs)
-    deltas["dim_weather"] = D.weather_delta(state["dim_weather"], lines.select(*WEATHER_FIELDS, UNIT))
-    for name in ("dim_route", "dim_weather"):
-        after[name] = D.with_units_after(state[name], deltas[name])
+    after["dim_route"] = D.with_units_after(state["dim_route"], deltas["dim_route"])
     return deltas, after
 
 
@@ -103,6 +116,7 @@ def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str] | DataFrame
     `batch` names the write: the warehouse is read without any earlier rows of
     that batch, so re-planning an interrupted batch reproduces it exactly.
     """
+    shared_dir(wh.spark)
     state = warehouse_state(wh, [batch])
     extracted = lines.count()
     if extracted == 0:
@@ -140,10 +154,15 @@ def write_plan(wh: Warehouse, plan: LoadPlan, stop_before_facts: bool = False) -
     def put(name, rows):
         wh.write(name, rows.withColumn(UNIT, F.lit(plan.batch)))
 
-    for name in ("dim_date", "dim_airline", "dim_airport", "dim_route", "dim_weather"):
+    def put_dim(name):
         delta = plan.deltas.get(name)
         if delta is not None and row_count(delta) > 0:
             put(name, delta)
+
+    # Parents first: the dimensions no other dimension refers to, together, then routes (which
+    # refer to airports), then facts.
+    concurrently({name: (lambda n=name: put_dim(n)) for name in ("dim_date", "dim_airline", "dim_airport", "dim_weather")})
+    put_dim("dim_route")
     rejected = plan.quarantine()
     if rejected is not None and not rejected.isEmpty():
         keep = [c for c in ("source_file", "line_no", "flight_id", "flight_number", "reason") if c in rejected.columns]

@@ -19,7 +19,8 @@ from contrail.operators import dimensions as D
 from contrail.operators import facts as X
 from contrail.operators.extract import oltp_flight_extract
 from contrail.operators.keys import assign_dense_keys, max_key, row_count
-from contrail.plans.feed_load import LoadPlan, warehouse_state, write_plan
+from contrail.plans.feed_load import LoadPlan, concurrently, warehouse_state, write_plan
+from contrail.session import shared_dir
 from contrail.plans.warehouse import UNIT, Warehouse
 
 _PAYLOAD = ("scheduled_departure", "airline_code", "origin_code", "destination_code", "actual_departure",
@@ -27,16 +28,18 @@ _PAYLOAD = ("scheduled_departure", "airline_code", "origin_code", "destination_c
             "cancellation_id")
 
 
-def oltp_dimension_deltas(state: dict, tables: dict, extract: DataFrame) -> tuple[dict, dict]:
-    deltas, after = {}, {}
-    deltas["dim_date"] = D.date_delta(
-        state["dim_date"], extract.select(F.to_date("scheduled_departure").alias("full_date"), UNIT)
-    ).checkpoint(eager=True)
-    unit_value = extract.select(UNIT).first()[UNIT]
-    airlines = tables["airlines"].withColumn(UNIT, F.lit(unit_value))
-    deltas["dim_airline"] = D.airline_delta(state["dim_airline"], airlines, ["airline_id"])
-    airports = tables["airports"].withColumn(UNIT, F.lit(unit_value))
-    deltas["dim_airport"] = D.airport_master_delta(state["dim_airport"], airports)
+def oltp_dimension_deltas(state: dict, tables: dict, extract: DataFrame, unit: str) -> tuple[dict, dict]:
+    """Date, airline and airport deltas (computed concurrently), then routes, which need airport keys."""
+    after = {}
+    airlines = tables["airlines"].withColumn(UNIT, F.lit(unit))
+    airports = tables["airports"].withColumn(UNIT, F.lit(unit))
+    deltas = concurrently({
+        "dim_date": lambda: D.date_delta(
+            state["dim_date"], extract.select(F.to_date("scheduled_departure").alias("full_date"), UNIT)
+        ).checkpoint(eager=True),
+        "dim_airline": lambda: D.airline_delta(state["dim_airline"], airlines, ["airline_id"]),
+        "dim_airport": lambda: D.airport_master_delta(state["dim_airport"], airports),
+    })
     for name in ("dim_date", "dim_airline", "dim_airport"):
         after[name] = D.with_units_after(state[name], deltas[name])
     deltas["dim_route"] = D.route_delta(state["dim_route"], after["dim_airport"],
@@ -53,6 +56,7 @@ def _reason() -> F.Column:
 
 def plan_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], unit: str, source: str = "oltp") -> LoadPlan:
     """Compute an operational load into `wh` as one unit; nothing is written."""
+    shared_dir(wh.spark)
     state = warehouse_state(wh, [unit])
     extract = oltp_flight_extract(tables).withColumn(UNIT, F.lit(unit)).checkpoint(eager=True)
     extracted = extract.count()
@@ -60,7 +64,7 @@ def plan_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], unit: str, sourc
         return LoadPlan(source, [unit], unit, {}, {}, None, None,
                         {"rows_extracted": 0, "skipped_existing": 0, "skipped_duplicate": 0, "rejected": 0,
                          "rows_loaded": 0, "dimension_rows": 0})
-    deltas, after = oltp_dimension_deltas(state, tables, extract)
+    deltas, after = oltp_dimension_deltas(state, tables, extract, unit)
     rows = extract.withColumn("flight_number", trim_unicode(F.col("flight_number")))
     candidates = X.mark_known(X.first_candidates(rows, ["flight_id"], _PAYLOAD), X.known_numbers(state["fact_flight"]))
     keyed = candidates.where(~F.col("_known")).withColumn(
