@@ -1,15 +1,13 @@
-"""Key lookups against dimensions, broadcasting a side only behind a size check."""
+"""Broadcasting a dimension only behind a size check."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A dimension is broadcast to every task only when it has at most this many rows;
 # above it the join is left to a shuffle join with adaptive skew handling.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def bounded_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
@@ -18,27 +16,3 @@ def bounded_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, rows
     if n is None:
         n = dim.count()
     return F.broadcast(dim) if n <= row_limit else dim
-
-
-def lookup_key(
-    df: DataFrame,
-    dim: DataFrame,
-    on: Sequence[tuple[str, str]],
-    key: str,
-    alias: str | None = None,
-    null_safe: bool = False,
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Left-join `dim` on pairs (df column, dim column) and add its `key` (as `alias`); a miss is NULL.
-
-    The dimension side must be unique on its lookup columns, so no row fans out.
-    """
-    alias = alias or key
-    right_cols = [d for _, d in on]
-    renamed = dim.select(*[F.col(d).alias(f"_lk_{i}") for i, d in enumerate(right_cols)], F.col(key).alias(f"_lk_{alias}"))
-    cond = None
-    for i, (left, _) in enumerate(on):
-        term = df[left].eqNullSafe(renamed[f"_lk_{i}"]) if null_safe else (df[left] == renamed[f"_lk_{i}"])
-        cond = term if cond is None else cond & term
-    joined = df.join(bounded_broadcast(renamed, row_limit), cond, "left")
-    return joined.drop(*[f"_lk_{i}" for i in range(len(on))]).withColumnRenamed(f"_lk_{alias}", alias)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.config import FEED_FIELDS, FEED_ORDER
+from contrail.config import FEED_ORDER
 from contrail.functions.cleaning import trim_unicode
 from contrail.operators import dimensions as D
 from contrail.operators import extract as E

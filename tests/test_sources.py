@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from contrail.config import FEED_FIELDS
 from contrail.sources.feed import read_feed_csv
