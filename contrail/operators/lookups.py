@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 500_000
 
 
-def bounded_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, rows: int | None = None) -> DataFrame:
+def bounded_broadcast(dim: DataFrame, row_limit: int | None = None, rows: int | None = None) -> DataFrame:
     """Hint a broadcast for `dim` only when its row count (`rows`, or counted now) is within the limit."""
+    limit = BROADCAST_ROW_LIMIT if row_limit is None else row_limit
     n = rows if rows is not None else getattr(dim, "row_count", None)
     if n is None:
         n = dim.count()
-    return F.broadcast(dim) if n <= row_limit else dim
+    return F.broadcast(dim) if n <= limit else dim

@@ -102,3 +102,26 @@ def test_partition_count_does_not_change_keys(spark, feed):
     run_feed_load(a, feed.repartition(1))
     run_feed_load(b, feed.repartition(7))
     assert snapshot(a) == snapshot(b)
+
+
+def test_shuffle_joins_give_the_same_load(spark, feed, monkeypatch):
+    """With no dimension small enough to broadcast, every lookup is a shuffle join; results must not change."""
+    import contrail.operators.lookups as lookups
+
+    broadcast = new_wh(spark)
+    run_feed_load(broadcast, feed)
+    monkeypatch.setattr(lookups, "BROADCAST_ROW_LIMIT", -1)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold",
+                                            "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = new_wh(spark)
+        run_feed_load(shuffled, feed)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert snapshot(shuffled) == snapshot(broadcast)
