@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.operators.lookups import bounded_broadcast
+
 _CUT_EVERY = 4
 
 
@@ -68,15 +70,17 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-1
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint(eager=True)
     scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
+    # Score and flow tables have one row per node: broadcast them (behind the size check) so a
+    # round shuffles only the edge contributions being summed per destination.
     for step in range(1, max_rounds + 1):
-        flow = links.join(scores, links["src"] == scores["id"]).groupBy("dst").agg(
+        flow = links.join(bounded_broadcast(scores, rows=n), links["src"] == scores["id"]).groupBy("dst").agg(
             (F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("_in"))
-        pushed = nodes.join(flow, nodes["id"] == flow["dst"], "left").select(
+        pushed = nodes.join(bounded_broadcast(flow, rows=n), nodes["id"] == flow["dst"], "left").select(
             "id", F.coalesce(F.col("_in"), F.lit(0.0)).alias("_in")).checkpoint(eager=True)
         spread = (1.0 - pushed.agg(F.sum("_in")).first()[0]) / n
         new = pushed.select("id", (F.col("_in") + F.lit(spread)).alias("score")).checkpoint(eager=True)
-        delta = new.join(scores.withColumnRenamed("score", "_old"), "id").agg(
-            F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).first()[0]
+        old = bounded_broadcast(scores.withColumnRenamed("score", "_old"), rows=n)
+        delta = new.join(old, "id").agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).first()[0]
         scores = new
         if delta is not None and delta < tol:
             break
