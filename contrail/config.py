@@ -1,4 +1,4 @@
-"""Constants that define the data contract of the sources and the warehouse."""
+"""Constants that fix the formats of the sources and the shape of the warehouse."""
 
 # Field texts that the landing feed uses for a missing value (exact, case-sensitive, untrimmed).
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
