@@ -159,14 +159,17 @@ def write_plan(wh: Warehouse, plan: LoadPlan, stop_before_facts: bool = False) -
         if delta is not None and row_count(delta) > 0:
             put(name, delta)
 
-    # Parents first: the dimensions no other dimension refers to, together, then routes (which
-    # refer to airports), then facts.
-    concurrently({name: (lambda n=name: put_dim(n)) for name in ("dim_date", "dim_airline", "dim_airport", "dim_weather")})
+    def put_rejected():
+        rejected = plan.quarantine()
+        if rejected is not None and not rejected.isEmpty():
+            keep = [c for c in ("source_file", "line_no", "flight_id", "flight_number", "reason") if c in rejected.columns]
+            put("_quarantine", rejected.select(*keep))
+
+    # Parents first: the dimensions no other dimension refers to (and the quarantine, which
+    # nothing refers to), together; then routes, which refer to airports; then facts.
+    tasks = {name: (lambda n=name: put_dim(n)) for name in ("dim_date", "dim_airline", "dim_airport", "dim_weather")}
+    concurrently({**tasks, "_quarantine": put_rejected})
     put_dim("dim_route")
-    rejected = plan.quarantine()
-    if rejected is not None and not rejected.isEmpty():
-        keep = [c for c in ("source_file", "line_no", "flight_id", "flight_number", "reason") if c in rejected.columns]
-        put("_quarantine", rejected.select(*keep))
     if stop_before_facts:
         return
     if plan.facts is not None and row_count(plan.facts) > 0:
