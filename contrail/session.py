@@ -8,12 +8,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every contrail job expects: ANSI typing, a fixed session zone, adaptive execution.
+# Settings every contrail job expects: a fixed session zone, adaptive execution that sizes
+# shuffle partitions at run time (about 128 MB each, so they fit executor memory without
+# spilling) and splits skewed join partitions, and scan splits of 256 MB.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
