@@ -90,3 +90,19 @@ def test_request_url(spark):
     assert got[0].startswith("https://api.open-meteo.com/v1/forecast?latitude=6.9271&longitude=79.8612&current=")
     assert "latitude=0.00001&longitude=-120&" in got[1]
     assert got[2] is None
+
+
+def test_plain_decimal_text_is_the_shortest_round_trip(spark):
+    from contrail.functions.weather import plain_decimal_text
+
+    values = [0.1 + 0.2, 1e-7, 123456789.123, 1e22, -120.0, 51.4775, -0.4543, 2.5e-5, 6.02214076e23 / 1e20]
+
+    def shortest(x):
+        for digits in range(0, 18):
+            text = f"{x:.{digits}f}"
+            if float(text) == x:
+                return text
+        return repr(x)
+
+    got = one(spark, plain_decimal_text(F.col("v")), values, "v double")
+    assert got == [shortest(v) for v in values]
