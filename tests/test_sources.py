@@ -50,3 +50,28 @@ def test_fetch_uses_transport_per_station_and_keeps_failures(spark):
     assert by_code["CMB"][0] == 200 and by_code["LHR"][0] == 500 and by_code["XXX"][0] == 0
     parsed = parse_replies(replies).collect()
     assert [(r["airport_code"], r["weather_condition"]) for r in parsed] == [("CMB", "Clear")]
+
+
+def test_landing_table_round_trips_through_csv_files(spark, root):
+    """Writing each landing file of the feed table as CSV and reading it back gives the same lines."""
+    import csv
+
+    import duckdb
+
+    from contrail.sources.feed import read_feed
+
+    source = os.path.join(root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="landing-")
+    table = duckdb.sql(f"SELECT * FROM read_parquet('{source}/flight_csv.parquet') ORDER BY source_file, line_no")
+    files = {}
+    for row in table.fetchall():
+        files.setdefault(row[0], []).append(row)
+    for name, rows in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as out:
+            writer = csv.writer(out)
+            writer.writerow(FEED_FIELDS)
+            for row in rows:
+                writer.writerow(["" if v is None else v for v in row[2:]])
+    got = sorted((tuple(r) for r in read_feed_csv(spark, folder).collect()), key=repr)
+    want = sorted((tuple(r) for r in read_feed(spark, source).collect()), key=repr)
+    assert got == want
