@@ -200,3 +200,10 @@ def run_feed_load(wh: Warehouse, raw_lines: DataFrame, per_file: bool = False,
         return plan
     write_plan(wh, plan, stop_before_facts)
     return plan
+
+
+def run_feed_csv_load(wh: Warehouse, paths: str | list[str], per_file: bool = False, source: str = "csv") -> LoadPlan:
+    """Load raw landing CSV files (header-bound text fields) straight into `wh`."""
+    from contrail.sources.feed import read_feed_csv
+
+    return run_feed_load(wh, read_feed_csv(wh.spark, paths), per_file=per_file, source=source)

@@ -75,3 +75,31 @@ def test_landing_table_round_trips_through_csv_files(spark, root):
     got = sorted((tuple(r) for r in read_feed_csv(spark, folder).collect()), key=repr)
     want = sorted((tuple(r) for r in read_feed(spark, source).collect()), key=repr)
     assert got == want
+
+
+def test_loading_csv_files_equals_loading_the_landing_table(spark, root):
+    import csv
+
+    import duckdb
+
+    from contrail.plans.feed_load import run_feed_csv_load, run_feed_load
+    from contrail.plans.warehouse import Warehouse
+    from contrail.schemas import WAREHOUSE_TABLES
+    from contrail.sources.feed import read_feed
+
+    source = os.path.join(root, "sf0.001")
+    folder = tempfile.mkdtemp(prefix="landing-")
+    rows = duckdb.sql(f"SELECT * FROM read_parquet('{source}/flight_csv.parquet') ORDER BY source_file, line_no").fetchall()
+    for name in sorted({r[0] for r in rows}):
+        with open(os.path.join(folder, name), "w", newline="") as out:
+            writer = csv.writer(out)
+            writer.writerow(FEED_FIELDS)
+            writer.writerows([["" if v is None else v for v in r[2:]] for r in rows if r[0] == name])
+    from_files = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    from_table = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    run_feed_csv_load(from_files, folder)
+    run_feed_load(from_table, read_feed(spark, source))
+    for name in WAREHOUSE_TABLES:
+        a = sorted((tuple(r) for r in from_files.table(name).collect()), key=repr)
+        b = sorted((tuple(r) for r in from_table.table(name).collect()), key=repr)
+        assert a == b, name
