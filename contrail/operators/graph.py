@@ -1,9 +1,8 @@
 """Graph algorithms over the route network, as iterated DataFrame joins.
 
-Each round is a join of the current labels with the edge list and a grouped
-reduction, so the work per round is one shuffle of the edges.  Lineage is cut
-with a checkpoint every few rounds, so a long iteration never builds an
-unbounded plan and a lost executor recomputes at most a few rounds.
+Each round is a join of the current state with the edge list and a grouped
+reduction, and ends in a checkpoint, so plans stay short and a lost executor
+recomputes at most one round.  Every loop runs until its result is settled.
 """
 
 from __future__ import annotations
@@ -13,40 +12,66 @@ from pyspark.sql import functions as F
 
 from contrail.operators.lookups import bounded_broadcast
 
-_CUT_EVERY = 4
 
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(id, root) for every node of the undirected edges (`src`, `dst`): root is its component's smallest id.
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label every node with the smallest node id of its undirected component (min-label propagation).
+    Every round moves each node's larger neighbours, then its smaller ones, to the smallest
+    node that it knows, so the edges turn into one star per component in a number of rounds
+    that grows with the logarithm of the component's size, not with its diameter.  A node's
+    smallest neighbour is a grouped minimum, combined before the shuffle, and the edges of a
+    very large star are joined, not collected, so one component may hold most nodes.  Nodes
+    without an edge to another node have no row.
+    """
+    now = _smaller_to_minimum(edges.where(F.col("src") != F.col("dst"))).checkpoint(eager=True)
+    seen = None
+    while True:
+        state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == seen or not state[0]:
+            break
+        seen = state
+        now = _smaller_to_minimum(_larger_to_minimum(now)).checkpoint(eager=True)
+    roots = now.select(F.col("src").alias("id"), F.col("dst").alias("root"))
+    return roots.unionByName(now.select(F.col("dst").alias("id"), F.col("dst").alias("root")).distinct())
+
+
+def _larger_to_minimum(edges: DataFrame) -> DataFrame:
+    """Link every node's larger neighbours to the smallest among the node and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("least"))
+    return (both.where(F.col("dst") > F.col("src")).join(least, F.col("src") == F.col("node"))
+            .select(F.col("dst").alias("src"), F.least("node", "least").alias("dst")))
+
+
+def _smaller_to_minimum(edges: DataFrame) -> DataFrame:
+    """Link every node and its smaller neighbours to the smallest of them; edges point from larger to smaller."""
+    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    least = down.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("least"))
+    moved = (down.join(least, F.col("src") == F.col("node")).where(F.col("dst") != F.col("least"))
+             .select(F.col("dst").alias("src"), F.col("least").alias("dst")))
+    return moved.unionByName(least.select(F.col("node").alias("src"), F.col("least").alias("dst"))).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node id of its undirected component.
 
     `nodes` has column `id`; `edges` has `src`, `dst`.  Returns (id, component, size).
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for step in range(1, max_rounds + 1):
-        offers = both.join(labels, both["src"] == labels["id"]).select(F.col("dst").alias("id"), "label")
-        merged = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-        if step % _CUT_EVERY == 0:
-            merged = merged.checkpoint(eager=True)
-            changed = merged.join(labels.withColumnRenamed("label", "_old"), "id").where(
-                F.col("label") != F.col("_old")).limit(1).count()
-            labels = merged
-            if changed == 0:
-                break
-        else:
-            labels = merged
+    labels = (nodes.select("id").join(component_roots(edges), "id", "left")
+              .select("id", F.coalesce("root", "id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("id", F.col("label").alias("component"), "size")
 
 
-def bfs_hops(edges: DataFrame, start: str, max_rounds: int = 100000) -> DataFrame:
+def bfs_hops(edges: DataFrame, start: str) -> DataFrame:
     """Fewest directed edges from `start` to every reachable node: (id, hops)."""
     spark = edges.sparkSession
     edges = edges.select("src", "dst").distinct().checkpoint(eager=True)
     visited = spark.createDataFrame([(start, 0)], "id string, hops int")
     frontier = visited
-    for step in range(1, max_rounds + 1):
+    step = 0
+    while True:
+        step += 1
         reached = frontier.join(edges, frontier["id"] == edges["src"]).select(F.col("dst").alias("id")).distinct()
         fresh = reached.join(visited, "id", "left_anti").withColumn("hops", F.lit(step)).checkpoint(eager=True)
         if fresh.isEmpty():
@@ -56,32 +81,33 @@ def bfs_hops(edges: DataFrame, start: str, max_rounds: int = 100000) -> DataFram
     return visited
 
 
-def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 5000) -> DataFrame:
+def weighted_pagerank(edges: DataFrame, damping: float = 0.85, accuracy: float = 5e-7) -> DataFrame:
     """Stationary random-surfer score over weighted directed edges (`src`, `dst`, `w`), dangling mass spread evenly.
 
     score(v) = (1-d)/N + d * (sum_u score(u) w(u,v)/out(u) + dangling/N); scores sum to 1.  Each round
     pushes score along the edges; the mass that did not flow (teleport plus dangling nodes) is exactly
-    1 - sum(flow), and is spread evenly, so one scalar per round reaches the driver.  Stops when the
-    largest relative change of a round is below `tol`.
+    1 - sum(flow), and is spread evenly.  A round shrinks the distance to the stationary scores at least
+    by the factor `damping`, so the rounds end once a round's total change proves every score to be within
+    the relative `accuracy` of its stationary value.
     """
     nodes = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     nodes = nodes.checkpoint(eager=True)
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint(eager=True)
-    scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
-    # Score and flow tables have one row per node: broadcast them (behind the size check) so a
-    # round shuffles only the edge contributions being summed per destination.
-    for step in range(1, max_rounds + 1):
+    scores = nodes.withColumn("score", F.lit(1.0 / max(n, 1))).checkpoint(eager=True)
+    while n:
+        # Scores have one row per node: broadcast them (behind the size check) so a round
+        # shuffles only the edge contributions being summed per destination.
         flow = links.join(bounded_broadcast(scores, rows=n), links["src"] == scores["id"]).groupBy("dst").agg(
             (F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("_in"))
-        pushed = nodes.join(bounded_broadcast(flow, rows=n), nodes["id"] == flow["dst"], "left").select(
-            "id", F.coalesce(F.col("_in"), F.lit(0.0)).alias("_in")).checkpoint(eager=True)
+        pushed = scores.withColumnRenamed("score", "_old").join(
+            bounded_broadcast(flow, rows=n), F.col("id") == F.col("dst"), "left").select(
+            "id", "_old", F.coalesce(F.col("_in"), F.lit(0.0)).alias("_in")).checkpoint(eager=True)
         spread = (1.0 - pushed.agg(F.sum("_in")).first()[0]) / n
-        new = pushed.select("id", (F.col("_in") + F.lit(spread)).alias("score")).checkpoint(eager=True)
-        old = bounded_broadcast(scores.withColumnRenamed("score", "_old"), rows=n)
-        delta = new.join(old, "id").agg(F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score"))).first()[0]
-        scores = new
-        if delta is not None and delta < tol:
+        moved = pushed.select("id", "_old", (F.col("_in") + F.lit(spread)).alias("score"))
+        change, least = moved.agg(F.sum(F.abs(F.col("score") - F.col("_old"))), F.min("score")).first()
+        scores = moved.drop("_old")
+        if change * damping / (1 - damping) <= accuracy * least:
             break
     return scores

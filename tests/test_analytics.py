@@ -60,6 +60,12 @@ def test_components_on_built_graph(spark):
                    "f": ("f", 1), "g": ("g", 1)}
 
 
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(1500).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    got = connected_components(spark.range(1502), edges).groupBy("component", "size").count().collect()
+    assert sorted(tuple(r) for r in got) == [(0, 1501, 1501), (1501, 1, 1)]
+
+
 def test_hops_match_breadth_first_search(spark, small):
     edges, facts = _route_edges(spark, small)
     per_origin = defaultdict(int)
@@ -145,11 +151,11 @@ def test_delay_quantiles_within_rank_tolerance(spark, small):
 def test_distinct_numbers_estimate_is_close(spark, root):
     source = os.path.join(root, "sf0.01")
     exact = (jobs.flight_csv_clean(spark, source).where(F.col("airline_code").isNotNull())
-             .groupBy("airline_code").agg(F.count(F.lit(1)).alias("lines"),
+             .groupBy("airline_code").agg(F.count(F.lit(1)).alias("exact_lines"),
                                           F.count_distinct("flight_number").alias("exact")))
     got = jobs.distinct_flight_numbers_approx(spark, source).join(exact, "airline_code")
     for r in got.collect():
-        assert r["lines"] == r["lines"]
+        assert r["lines"] == r["exact_lines"]
         tolerance = 2 if r["exact"] < 40 else 0.05 * r["exact"]
         assert abs(r["approx_numbers"] - r["exact"]) <= tolerance
 
