@@ -71,6 +71,7 @@ class Words:
     end: np.ndarray    # byte after each word
     first: np.ndarray
     hash: np.ndarray
+    text_start: np.ndarray  # first byte of each text, and the end
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
@@ -127,10 +128,22 @@ def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool, separators: np.
     ends[1:n] &= ~inside[1:]
     ends[edges] |= inside[edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends)
+    return Words(data, start, end, np.searchsorted(start, offsets), span_hashes(data, start, end, lower), offsets)
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end."""
+    n = len(data)
     power, inverse = _power_tables(n + 1)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((_BYTE_VALUES_LOWER if lower else _BYTE_VALUES)[data] * power[:n], out=total[1:])
-    return Words(data, start, end, np.searchsorted(start, offsets), mix((total[end] - total[start]) * inverse[start]))
+    return mix((total[end] - total[start]) * inverse[start])
+
+
+def joined_ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers start[i] to start[i] + length[i] - 1 of every i, one range after the other."""
+    before = np.cumsum(length) - length
+    return np.repeat(start - before, length) + np.arange(int(length.sum()))
 
 
 def read_words(column: pa.Array, lower: bool = False, separators: np.ndarray = SPACES,
@@ -140,3 +153,8 @@ def read_words(column: pa.Array, lower: bool = False, separators: np.ndarray = S
     for lo, hi in slices(offsets, limit):
         own = offsets[lo:hi + 1]
         yield lo, hi, words_of(data[own[0]:own[-1]], own - own[0], lower, separators)
+
+
+def characters_before(data: np.ndarray) -> np.ndarray:
+    """For each byte position of UTF-8 bytes (and the end), how many characters begin before it."""
+    return np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
