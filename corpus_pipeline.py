@@ -9,12 +9,24 @@ work, and a lost executor costs at most the running stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from contrail.llm import decontaminate, jaccard_join, pieces
+from contrail.llm import decontaminate, jaccard_join, line_dedup, pieces, quality
 from contrail.llm.sources import read_table
 from contrail.session import scratch_path
 
 
+def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Documents that pass the quality rules."""
+    return quality.keep_good_documents(docs)
+
+
+def boilerplate(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """All documents, without lines that many sources carry."""
+    cleaned = line_dedup.remove_boilerplate(docs)
+    return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near copies: five-word shingles, similarity 0.8."""
     return jaccard_join.keep_one_per_group(docs, words=5, percent=80)
@@ -31,6 +43,8 @@ def encoding(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame
 
 
 STAGES = [
+    ("quality_rules", quality_rules),
+    ("boilerplate", boilerplate),
     ("near_duplicates", near_duplicates),
     ("decontamination", decontamination),
     ("encoding", encoding),
