@@ -22,7 +22,7 @@ from contrail.llm.sources import read_table
 from contrail.llm.words import PUNCTUATION, Words, characters_before, read_words
 
 #: Labelled documents that the model is fitted on, at most.
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 12_000
 #: How surely a word must go with one label to have a weight, as a likelihood ratio (chi-squared with one degree of
 #: freedom; 20 is one chance in 100,000).  Most words only add noise to the sentences that they stand in.
 WORD_EVIDENCE = 20.0
@@ -68,7 +68,7 @@ def _training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for _, _, found in read_words(batch["text"], lower=True, separators=PUNCTUATION):
             place = _sentences(found).astype(np.int32)
             for a, b in zip(found.first, found.first[1:]):
-                words.append(found.hash[a:b].tobytes())
+                words.append((found.hash[a:b] >> np.uint64(32)).astype(np.uint32).tobytes())
                 sentences.append(place[a:b].tobytes())
         yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(words, pa.binary()), pa.array(sentences, pa.binary())],
                                          ["toxic", "words", "sentences"])
@@ -93,7 +93,7 @@ def _telling_words(words: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
 
 
 class SentenceModel:
-    """Weights of words, and of being a sentence at all."""
+    """Weights of words, known by the first half of their hashes, and of being a sentence at all."""
 
     def __init__(self, words: np.ndarray, weights: np.ndarray, bias: float):
         self.words, self.weights, self.bias = words, weights, bias
@@ -101,6 +101,7 @@ class SentenceModel:
     def weigh(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.words):
             return np.zeros(len(hashes))
+        hashes = (hashes >> np.uint64(32)).astype(np.uint32)
         place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[place] == hashes, self.weights[place], 0.0)
 
@@ -109,10 +110,10 @@ class SentenceModel:
         """Maximise the likelihood of the labels by full-batch gradient steps (Adam) with a penalty on large weights."""
         toxic = rows["toxic"].to_numpy().astype(float)
         if not len(toxic) or toxic.min() == toxic.max():  # nothing to tell apart
-            return cls(np.zeros(0, np.uint64), np.zeros(0), 5.0 if len(toxic) and toxic[0] else -5.0)
+            return cls(np.zeros(0, np.uint32), np.zeros(0), 5.0 if len(toxic) and toxic[0] else -5.0)
         rows = rows.group_by(["words", "sentences"]).aggregate([("toxic", "max")]).rename_columns(["words", "sentences", "toxic"])  # copies count once
         toxic = rows["toxic"].to_numpy().astype(float)
-        words = [np.frombuffer(x.as_py(), np.uint64) for x in rows["words"]]
+        words = [np.frombuffer(x.as_py(), np.uint32) for x in rows["words"]]
         places = [np.frombuffer(x.as_py(), np.int32) for x in rows["sentences"]]
         known = _telling_words(words, toxic)
         feature, sentence, first, n = [], [], [], 0
