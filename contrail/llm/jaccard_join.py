@@ -15,10 +15,11 @@ one global order (rare shingles first) and works in four steps:
    found so far, and last, only where several groups are left, every part against every part.
 4. Links become groups by star contraction.
 
-The global order puts shingles of many documents last.  Their document frequencies are counted
-over the whole corpus, and the most frequent ones are sent to the tasks as a table of bounded
-size.  Any such table gives the same links; a good one keeps common passages out of the
-prefixes, and so families small.
+The global order puts shingles of one document first, then those of few, then those of many.
+Document frequencies are counted over the whole corpus and sent to the tasks in tables of
+bounded size: one bit per shingle hash for "in several documents", and the most frequent
+shingles by name.  Any such tables give the same links; good ones keep shared passages out of
+the prefixes, and so families small.
 """
 
 from __future__ import annotations
@@ -30,19 +31,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.frequencies import Frequencies, count_frequencies, gathered
 from contrail.llm.sources import read_table
 from contrail.llm.words import mix, read_words
 from contrail.operators.graph import component_roots
 from contrail.session import shared_dir
 
-#: Entries of the table of frequent shingles (nine bytes each) at most.
-FREQUENT_SHINGLES = 1_000_000
-#: A shingle of fewer documents is not frequent.
-FREQUENT_FROM = 8
 #: Shingles that one task's prefix tree holds at once, about.
 TREE_SHINGLES = 1_500_000
-#: Values that a task gathers before it passes them on.
-_FLUSH = 4_000_000
 _ID_BITS = np.uint64((1 << 56) - 1)
 
 
@@ -58,7 +54,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     shared_dir(spark)
     docs = docs.select("doc_id", "text")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = spark.sparkContext.broadcast(_frequent(docs, words, parts))
+    order = spark.sparkContext.broadcast(count_frequencies(docs, lambda batch: (x for _, x in _sets(batch, words)), parts))
     sets = docs.mapInArrow(lambda batches: _fingerprints(batches, words),
                            "doc_id long, n_shingles long, node long").checkpoint(eager=True)
     edges = (docs.mapInArrow(lambda batches: _prefix_stars(batches, words, percent, order.value, parts),
@@ -73,7 +69,8 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("found", "node")).alias("place"))
     placed = placed.checkpoint(eager=True)
     several = (placed.where("place IS NOT NULL").groupBy("place")
-               .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size")).where("size > 1").drop("size"))
+               .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size")).where("size > 1").drop("size")
+               .checkpoint(eager=True))  # a plain table, so that the join may split a large group
     return placed.join(several, "place", "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("component_id"))
 
@@ -91,7 +88,7 @@ def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- sets and their order -------------------------------------------------------------------
 
-def _sets(batch: pa.RecordBatch, words: int, order: tuple[np.ndarray, np.ndarray, int] | None = None) -> Iterator[tuple[int, np.ndarray]]:
+def _sets(batch: pa.RecordBatch, words: int, order: Frequencies | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct shingles) of every text that has words.
 
     A shingle is a 56-bit number.  With `order`, its frequency class stands above it, so that
@@ -100,11 +97,8 @@ def _sets(batch: pa.RecordBatch, words: int, order: tuple[np.ndarray, np.ndarray
     for lo, _, found in read_words(batch["text"], lower=True):
         hashes, at = found.windows(words, short=True)
         hashes &= _ID_BITS
-        if order is not None and len(order[0]):
-            frequent, classes, shift = order
-            cut = hashes >> np.uint64(shift)
-            place = np.minimum(np.searchsorted(frequent, cut), len(frequent) - 1)
-            hashes |= np.where(frequent[place] == cut, classes[place], 0).astype(np.uint64) << np.uint64(56)
+        if order is not None:
+            hashes |= order.classes(hashes) << np.uint64(56)
         bounds = np.searchsorted(at, found.first)
         for i in np.flatnonzero(np.diff(bounds)):
             one = np.sort(hashes[bounds[i]:bounds[i + 1]])
@@ -127,57 +121,6 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
                                          ["doc_id", "n_shingles", "node"])
 
 
-def _frequent(docs: DataFrame, words: int, parts: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The most frequent shingles, sorted, with the class (number of binary digits) of each one's frequency.
-
-    Shingles are told apart by their first 32 bits after those that name one of `parts` ranges, and
-    returned without the bits after these, whose number comes last.
-    """
-    digits = (parts - 1).bit_length()
-    shift = 24 - digits
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The sorted shingles of many documents, by range, each as the step from the one before."""
-        for all_ids in _gathered(shingles for batch in batches for _, shingles in _sets(batch, words)):
-            ids = np.sort(all_ids) >> np.uint64(shift)
-            cuts = np.searchsorted(ids, np.arange((1 << digits) + 1, dtype=np.uint64) << np.uint64(32))
-            steps = [np.diff(ids[a:b].astype(np.uint32), prepend=np.uint32(0)).tobytes() for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(1 << digits, dtype=np.int32)), pa.array(steps, pa.binary())],
-                                             ["part", "steps"])
-
-    def count(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        ids = np.sort(np.concatenate([np.cumsum(np.frombuffer(x.as_py(), np.uint32), dtype=np.uint32) for x in rows["steps"]]))
-        first = np.flatnonzero(np.diff(ids, prepend=ids[:1] + np.uint32(1)))
-        times = np.diff(first, append=len(ids))
-        many = times >= FREQUENT_FROM
-        found = ids[first[many]].astype(np.int64) | (key[0].as_py() << 32)
-        return pa.table({"shingle": found, "class": np.frexp(times[many])[1].astype(np.int32)})
-
-    counted = (docs.mapInArrow(deal, "part int, steps binary").groupBy("part")
-               .applyInArrow(count, "shingle long, class int").checkpoint(eager=True))
-    least, total = 64, 0
-    for row in counted.groupBy("class").count().orderBy(F.desc("class")).collect():
-        total += row["count"]
-        if total > FREQUENT_SHINGLES:
-            break
-        least = row["class"]
-    table = counted.where(F.col("class") >= least).toArrow().sort_by("shingle")
-    return table["shingle"].to_numpy().astype(np.uint64), table["class"].to_numpy().astype(np.uint8), shift
-
-
-def _gathered(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """The arrays joined into ones of about _FLUSH values."""
-    held, size = [], 0
-    for x in arrays:
-        held.append(x)
-        size += len(x)
-        if size >= _FLUSH:
-            yield np.concatenate(held)
-            held, size = [], 0
-    if held:
-        yield np.concatenate(held)
-
-
 # --- families -------------------------------------------------------------------------------
 
 def _stars(shingles: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,7 +133,7 @@ def _stars(shingles: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return shingles[first], nodes[first], links
 
 
-def _prefix_stars(batches: Iterator[pa.RecordBatch], words: int, percent: int, order: tuple, parts: int) -> Iterator[pa.RecordBatch]:
+def _prefix_stars(batches: Iterator[pa.RecordBatch], words: int, percent: int, order: Frequencies, parts: int) -> Iterator[pa.RecordBatch]:
     """Link the nodes of each prefix shingle within the task, and pass on one node per shingle.
 
     So a shingle that very many sets share sends one value per task.  Rows hold either shingles of one
@@ -206,7 +149,7 @@ def _prefix_stars(batches: Iterator[pa.RecordBatch], words: int, percent: int, o
                     few = shingles[:len(shingles) - -(-percent * len(shingles) // 100) + 1]
                     yield np.stack([few & _ID_BITS, np.full(len(few), node).astype(np.uint64)], axis=1)
 
-    for pairs in _gathered(prefixes()):
+    for pairs in gathered(prefixes()):
         shingles, nodes, links = _stars(pairs[:, 0], pairs[:, 1].view(np.int64))
         cuts = np.searchsorted(shingles, np.array([(i << 56) // parts for i in range(parts)] + [1 << 56], np.uint64))
         yield pa.RecordBatch.from_arrays([
@@ -231,7 +174,7 @@ def _join_stars(rows: pa.Table) -> pa.Table:
 
 # --- links within families ------------------------------------------------------------------
 
-def _ordered_sets(batches: Iterator[pa.RecordBatch], words: int, order: tuple) -> Iterator[pa.RecordBatch]:
+def _ordered_sets(batches: Iterator[pa.RecordBatch], words: int, order: Frequencies) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = list(_sets(batch, words, order))
         rows = pa.array([i for i, _ in found], pa.int64())

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.sources import read_table
+from contrail.operators.lookups import bounded_broadcast
 from contrail.session import shared_dir
 
 #: Distinct sites from which on a line is boilerplate.
@@ -36,7 +37,8 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", min_sites: int = MI
               .where(F.col("estimate") >= min_sites * (1 - SKETCH_ERROR)).checkpoint(eager=True))
     sure = F.col("estimate") > min_sites * (1 + SKETCH_ERROR)
     # The pairs of line and site are made distinct before they are counted, so a frequent line isn't one task's work.
-    exact = (hashed.join(spread.where(~sure).select("line_hash"), "line_hash", "left_semi").distinct()
+    near = bounded_broadcast(spread.where(~sure).select("line_hash"))
+    exact = (hashed.join(near, "line_hash", "left_semi").distinct()
              .groupBy("line_hash").count().where(F.col("count") >= min_sites).select("line_hash"))
     return spread.where(sure).select("line_hash").unionByName(exact)
 
@@ -47,7 +49,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     `docs` has a unique `doc_id` and `text`.  Null and empty texts stay as they are.
     """
     shared_dir(docs.sparkSession)
-    bad = boilerplate_lines(docs, site, min_sites)
+    bad = bounded_broadcast(boilerplate_lines(docs, site, min_sites).checkpoint(eager=True))
     lines = docs.select("doc_id", F.char_length("text").alias("length"), F.explode(F.split("text", "\n")).alias("line")).select(
         "doc_id", "length", _key(F.col("line")).alias("line_hash"), (F.char_length("line") + 1).alias("characters"))
     going = (lines.join(bad, "line_hash").groupBy("doc_id")
@@ -69,5 +71,5 @@ def clean_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _key(line):
     """The hash of a line; null for a blank one."""
-    text = F.trim(F.translate(line, "\t\r\x0b\x0c", "    "))
+    text = F.btrim(line, F.lit(" \t\r\x0b\x0c"))
     return F.when(text != "", F.xxhash64(text))
