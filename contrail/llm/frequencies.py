@@ -83,13 +83,13 @@ def count_frequencies(docs: DataFrame, values: Callable[[pa.RecordBatch], Iterat
     return Frequencies(shift, counted.toArrow().sort_by("part"))
 
 
-def gathered(arrays: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    """The arrays joined into ones of about _FLUSH values."""
+def gathered(arrays: Iterator[np.ndarray], length: int = _FLUSH) -> Iterator[np.ndarray]:
+    """The arrays joined into ones of about `length` rows."""
     held, size = [], 0
     for x in arrays:
         held.append(x)
         size += len(x)
-        if size >= _FLUSH:
+        if size >= length:
             yield np.concatenate(held)
             held, size = [], 0
     if held:

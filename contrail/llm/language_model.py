@@ -37,7 +37,9 @@ VOCABULARY = 1 << 19
 #: Share of a word's chance that doesn't depend on the word before.
 BACKOFF = 0.9
 #: Word pairs that one part of the model takes, about.
-PART_PAIRS = 5_000_000
+PART_PAIRS = 3_000_000
+#: Tokens that a task deals out at once.
+_DEALT = 1_500_000
 _BLOCK = 1 << 14
 
 
@@ -157,7 +159,7 @@ def _deal_pairs(batches: Iterator[pa.RecordBatch], model: WordCounts, parts: int
                 before = np.concatenate([[model.end], number[:-1]])
                 yield np.stack([hashes, ((before << 32) | number).astype(np.uint64), ids[text].astype(np.uint64), training[text].astype(np.uint64)], axis=1)
 
-    for some in gathered(rows()):
+    for some in gathered(rows(), _DEALT):
         documents, which = np.unique(some[:, 2].view(np.int64), return_inverse=True)
         training = np.zeros(len(documents), bool)
         training[which] = some[:, 3] > 0
