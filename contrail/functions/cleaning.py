@@ -69,9 +69,14 @@ def combine_date_time(date: Column, time_text: Column) -> Column:
     )
 
 
+def number(col: Column) -> Column:
+    """Numeric text as a double; NULL for anything else, also for numbers with a type suffix such as `15d`."""
+    return F.when(col.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), F.trim(col).try_cast("double"))
+
+
 def whole_minutes(col: Column) -> Column:
     """Numeric text truncated toward zero to an int; NULL or non-numeric text gives 0."""
-    as_double = col.try_cast("double")
+    as_double = number(col)
     finite = as_double.isNotNull() & ~F.isnan(as_double)
     return F.coalesce(F.when(finite, as_double.try_cast("int")), F.lit(0))
 
@@ -83,11 +88,11 @@ def cancel_flag(col: Column) -> Column:
     other numbers are true unless zero; any other text is true.
     """
     word = F.lower(F.trim(col))
-    number = F.trim(col).try_cast("double")
+    value = number(col)
     return (F.when(col.isNull(), F.lit(False))
             .when(word.isin(*TRUE_WORDS), F.lit(True))
             .when(word.isin(*FALSE_WORDS), F.lit(False))
-            .when(number.isNotNull(), number != 0)
+            .when(value.isNotNull(), value != 0)
             .otherwise(F.lit(True)))
 
 

@@ -38,7 +38,12 @@ def plain_decimal_text(x: Column, max_digits: int = 17) -> Column:
     for digits in range(max_digits + 1):
         text = F.format_string(f"%.{digits}f", x)
         candidates.append(F.when(text.try_cast("double") == x, text))
-    return F.coalesce(*candidates, x.cast("string"))
+    # Smaller numbers need more digits: write out the exponent of d.dddE-n.
+    text = F.abs(x).cast("string")
+    zeros = F.repeat(F.lit("0"), F.substring_index(text, "E-", -1).try_cast("int") - 1)
+    small = F.concat(F.when(x < 0, "-").otherwise(""), F.lit("0."), zeros,
+                     F.regexp_replace(F.translate(F.substring_index(text, "E-", 1), ".", ""), "0+$", ""))
+    return F.coalesce(*candidates, small)
 
 
 def request_url(lat: Column, lon: Column) -> Column:
@@ -55,7 +60,9 @@ def request_url(lat: Column, lon: Column) -> Column:
 
 def parse_current(body: Column) -> Column:
     """The reply's "current" object as a struct, NULL unless the body is valid JSON with an object current."""
-    current_text = F.from_json(body, "current string")["current"]
+    # As the only element of a list: text after the object makes the list invalid, or longer.
+    replies = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<current: string>>")
+    current_text = F.when(F.size(replies) == 1, F.get(replies, 0)["current"])
     return F.when(current_text.startswith("{"), F.from_json(current_text, _CURRENT_SCHEMA))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.config import FEED_TEXT_LIMITS, WEATHER_DECIMAL_LIMITS
-from contrail.functions.cleaning import trim_unicode
+from contrail.functions.cleaning import number, trim_unicode
 from contrail.schemas import FOREIGN_KEYS, REQUIRED_COLUMNS, UNIQUE_KEYS
 
 
@@ -66,7 +66,8 @@ def type_conformance(lines: DataFrame) -> DataFrame:
                                                                F.lit("too_long").alias("problem"))))
     for col, bound in WEATHER_DECIMAL_LIMITS.items():
         rounded = F.round(F.col(col).try_cast("decimal(38,18)"), 2)
-        checks.append(F.when(F.abs(rounded) >= bound, F.struct(F.lit(col).alias("column_name"),
+        # Text beyond the range of decimals is still a number, and too large.
+        checks.append(F.when(F.coalesce(F.abs(rounded), F.abs(number(F.col(col)))) >= bound, F.struct(F.lit(col).alias("column_name"),
                                                                F.lit("overflow").alias("problem"))))
     found = lines.select("source_file", "line_no", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("p"))
     return found.select("source_file", "line_no", "p.column_name", "p.problem")

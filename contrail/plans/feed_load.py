@@ -10,6 +10,7 @@ unit in file-name order, exactly as if the files had been loaded one by one.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -21,7 +22,7 @@ from contrail.functions.calendar import date_key
 from contrail.operators import dimensions as D
 from contrail.operators import facts as X
 from contrail.operators.keys import assign_dense_keys, max_key, row_count
-from contrail.plans.warehouse import UNIT, Warehouse
+from contrail.plans.warehouse import UNIT, Warehouse, path_exists
 from contrail.session import shared_dir
 from contrail.sources.feed import clean_feed
 
@@ -42,6 +43,7 @@ class LoadPlan:
     staged: DataFrame | None
     facts: DataFrame | None
     counts: dict = field(default_factory=dict)
+    dimension_unit: str | None = None  # under which its dimension rows are stored, the batch unless named
 
     @property
     def dimension_rows(self) -> int:
@@ -102,11 +104,31 @@ def _reason() -> F.Column:
                   F.lit("no_route")))
 
 
-def warehouse_state(wh: Warehouse, exclude_units: list[str]) -> dict[str, DataFrame]:
-    """The warehouse tables without the rows of the units being (re)loaded."""
-    state = {name: wh.table(name, exclude_units) for name in DIMENSIONS}
-    state["fact_flight"] = wh.table("fact_flight", exclude_units)
-    return state
+def warehouse_state(wh: Warehouse, batch: str) -> tuple[dict[str, DataFrame], str]:
+    """The warehouse tables as `batch` is planned on them, and the unit under which to store its new dimension rows.
+
+    Facts of an earlier, stopped attempt at the batch are left out, to be replaced.  So are its dimension rows
+    while nothing refers to them: the new attempt writes them again.  Once another load uses their keys
+    they stay, and the attempt adds only what is missing, under a name of its own.
+    """
+    kept = _in_use(wh, batch)
+    state = {name: wh.table(name, [] if kept else [batch]) for name in DIMENSIONS}
+    state["fact_flight"] = wh.table("fact_flight", [batch])
+    return state, f"{batch}-{uuid.uuid4().hex[:8]}" if kept else batch
+
+
+def _in_use(wh: Warehouse, batch: str) -> bool:
+    """Whether rows of other loads refer to dimension rows that a stopped attempt at `batch` wrote."""
+    references = [("dim_airline", "airline_key", "fact_flight", "airline_key"), ("dim_route", "route_key", "fact_flight", "route_key"),
+                  ("dim_weather", "weather_key", "fact_flight", "weather_key"),
+                  ("dim_airport", "airport_key", "dim_route", "origin_airport_key"),
+                  ("dim_airport", "airport_key", "dim_route", "destination_airport_key")]
+    for parent, key, child, reference in references:
+        if path_exists(wh.spark, f"{wh.path(parent)}/{UNIT}={batch}"):
+            own = wh.stored(parent).where(F.col(UNIT) == batch).select(F.col(key).alias("_key"))
+            if not wh.stored(child, [batch]).join(own, F.col(reference) == F.col("_key"), "left_semi").isEmpty():
+                return True
+    return False
 
 
 def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str] | DataFrame, batch: str,
@@ -117,7 +139,7 @@ def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str] | DataFrame
     that batch, so re-planning an interrupted batch reproduces it exactly.
     """
     shared_dir(wh.spark)
-    state = warehouse_state(wh, [batch])
+    state, dimension_unit = warehouse_state(wh, batch)
     extracted = lines.count()
     if extracted == 0:
         return LoadPlan(source, units, batch, {}, {}, None, None,
@@ -143,21 +165,21 @@ def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str] | DataFrame
             F.lit(None).cast("long").alias("flight_id"), UNIT),
         "flight_key", [F.col(UNIT).asc(), F.col("flight_number").asc_nulls_first()], start_after=start, key_type="long")
     counts["dimension_rows"] = sum(row_count(d) for d in deltas.values())
-    return LoadPlan(source, units, batch, deltas, after, staged, facts, counts)
+    return LoadPlan(source, units, batch, deltas, after, staged, facts, counts, dimension_unit)
 
 
 def write_plan(wh: Warehouse, plan: LoadPlan, stop_before_facts: bool = False) -> None:
     """Write a computed plan: dimensions (parents first), quarantine, then facts, then the log entry.
 
-    Every written row is stored under the plan's batch, which is what a re-planned batch replaces.
+    Facts are stored under the plan's batch, which is what a re-planned batch replaces.
     """
-    def put(name, rows):
-        wh.write(name, rows.withColumn(UNIT, F.lit(plan.batch)))
+    def put(name, rows, unit=plan.batch):
+        wh.write(name, rows.withColumn(UNIT, F.lit(unit)))
 
     def put_dim(name):
         delta = plan.deltas.get(name)
         if delta is not None and row_count(delta) > 0:
-            put(name, delta)
+            put(name, delta, plan.dimension_unit or plan.batch)
 
     def put_rejected():
         rejected = plan.quarantine()

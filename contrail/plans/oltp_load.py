@@ -57,7 +57,7 @@ def _reason() -> F.Column:
 def plan_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], unit: str, source: str = "oltp") -> LoadPlan:
     """Compute an operational load into `wh` as one unit; nothing is written."""
     shared_dir(wh.spark)
-    state = warehouse_state(wh, [unit])
+    state, dimension_unit = warehouse_state(wh, unit)
     extract = oltp_flight_extract(tables).withColumn(UNIT, F.lit(unit)).checkpoint(eager=True)
     extracted = extract.count()
     if extracted == 0:
@@ -87,7 +87,7 @@ def plan_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], unit: str, sourc
             F.lit(None).cast("long").alias("line_no"), "flight_id", UNIT),
         "flight_key", [F.col("flight_number").asc_nulls_first()], start_after=start, key_type="long")
     counts["dimension_rows"] = sum(row_count(d) for d in deltas.values())
-    return LoadPlan(source, [unit], unit, deltas, after, staged, facts, counts)
+    return LoadPlan(source, [unit], unit, deltas, after, staged, facts, counts, dimension_unit)
 
 
 def run_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], source: str = "oltp") -> LoadPlan:

@@ -1,26 +1,26 @@
--- Operational extract: one row per flight whose airline and both airports exist.
+-- What delay reports, bookings and cancellations say about each flight, as one list of events.
+flight_events AS (
+  SELECT flight_id, delay_minutes AS late, NULL AS seat, NULL AS cancelled FROM flight_delays
+  UNION ALL BY NAME
+  SELECT flight_id, 1 AS seat FROM bookings WHERE lower(booking_status) = 'confirmed'
+  UNION ALL BY NAME
+  SELECT flight_id, cancellation_id AS cancelled FROM flight_cancellations
+),
+-- Flights of a known airline between known airports; the events of other flights don't matter.
 oltp_extract AS (
-  SELECT f.flight_id, f.flight_number, al.airline_code, o.airport_code AS origin_code,
-    d.airport_code AS destination_code, f.scheduled_departure, f.actual_departure, f.actual_arrival,
-    f.status AS flight_status,
-    CAST(COALESCE(md.delay_minutes,
-                  trunc((epoch_us(f.actual_departure) - epoch_us(f.scheduled_departure)) / 60000000.0), 0) AS INTEGER)
-      AS delay_minutes,
-    CAST(COALESCE(trunc((epoch_us(f.actual_arrival) - epoch_us(f.actual_departure)) / 60000000.0), 0) AS INTEGER)
-      AS calculated_duration,
-    CAST(COALESCE(cp.passenger_count, 0) AS BIGINT) AS passenger_count,
-    lc.cancellation_id
-  FROM flights f
-  JOIN airlines al ON al.airline_id = f.airline_id
-  JOIN airports o ON o.airport_id = f.departure_airport_id
-  JOIN airports d ON d.airport_id = f.arrival_airport_id
-  LEFT JOIN (SELECT flight_id, max(delay_minutes) AS delay_minutes FROM flight_delays GROUP BY flight_id) md
-    ON md.flight_id = f.flight_id
-  LEFT JOIN (SELECT flight_id, max(cancellation_id) AS cancellation_id FROM flight_cancellations GROUP BY flight_id) lc
-    ON lc.flight_id = f.flight_id
-  LEFT JOIN (SELECT flight_id, count(*) AS passenger_count FROM bookings
-             WHERE upper(booking_status) = 'CONFIRMED' GROUP BY flight_id) cp
-    ON cp.flight_id = f.flight_id
+  SELECT flight_id, any_value(flight_number) AS flight_number,
+    (SELECT airline_code FROM airlines WHERE airline_id = any_value(flights.airline_id)) AS airline_code,
+    (SELECT airport_code FROM airports WHERE airport_id = any_value(departure_airport_id)) AS origin_code,
+    (SELECT airport_code FROM airports WHERE airport_id = any_value(arrival_airport_id)) AS destination_code,
+    any_value(scheduled_departure) AS scheduled_departure, any_value(actual_departure) AS actual_departure,
+    any_value(actual_arrival) AS actual_arrival, any_value(status) AS flight_status,
+    CAST(coalesce(max(late), any_value(date_sub('minute', scheduled_departure, actual_departure)), 0) AS INTEGER) AS delay_minutes,
+    CAST(coalesce(any_value(date_sub('minute', actual_departure, actual_arrival)), 0) AS INTEGER) AS calculated_duration,
+    count(seat) AS passenger_count, max(cancelled) AS cancellation_id
+  FROM flights LEFT JOIN flight_events USING (flight_id)
+  WHERE flights.airline_id IN (FROM airlines SELECT airline_id)
+    AND departure_airport_id IN (FROM airports SELECT airport_id) AND arrival_airport_id IN (FROM airports SELECT airport_id)
+  GROUP BY flight_id
 ),
 oltp_trimmed AS (
   SELECT * REPLACE (regexp_replace(flight_number, '^[\s\x{85}\p{Z}\x0B]+|[\s\x{85}\p{Z}\x0B]+$', '', 'g')

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from contrail.config import WEATHER_FIELDS
 from contrail.operators import dimensions as D
 from contrail.operators.keys import row_count
-from contrail.plans.feed_load import LoadPlan
+from contrail.plans.feed_load import LoadPlan, warehouse_state
 from contrail.plans.warehouse import UNIT, Warehouse
 from contrail.sources.weather import parse_replies
 
 
 def plan_weather_load(wh: Warehouse, replies: DataFrame, unit: str, source: str = "weather") -> LoadPlan:
     """Compute the dim_weather delta and audit of a reply batch; nothing is written."""
-    existing = wh.table("dim_weather", [unit])
+    state, dimension_unit = warehouse_state(wh, unit)
+    existing = state["dim_weather"]
     readings = parse_replies(replies).select(*WEATHER_FIELDS).withColumn(UNIT, F.lit(unit))
     totals = replies.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     parsed = readings.agg(F.count(F.lit(1)).alias("n")).first()["n"]
@@ -33,7 +34,7 @@ def plan_weather_load(wh: Warehouse, replies: DataFrame, unit: str, source: str
     delta = D.weather_delta(existing, readings, null_safe=True)
     loaded = row_count(delta)
     counts.update(skipped_existing=int(distinct - loaded), rows_loaded=int(loaded), dimension_rows=int(loaded))
-    return LoadPlan(source, [unit], unit, {"dim_weather": delta}, {}, None, None, counts)
+    return LoadPlan(source, [unit], unit, {"dim_weather": delta}, {}, None, None, counts, dimension_unit)
 
 
 def run_weather_load(wh: Warehouse, replies: DataFrame, source: str = "weather") -> LoadPlan:
@@ -43,6 +44,6 @@ def run_weather_load(wh: Warehouse, replies: DataFrame, source: str = "weather")
     if plan.deltas:
         delta = plan.deltas["dim_weather"]
         if row_count(delta) > 0:
-            wh.write("dim_weather", delta)
+            wh.write("dim_weather", delta.withColumn(UNIT, F.lit(plan.dimension_unit)))
         wh.record(source, [unit], "ok", plan.counts)
     return plan

@@ -19,6 +19,7 @@ from contrail.plans.feed_load import run_feed_load
 from contrail.plans.warehouse import Warehouse
 from contrail.schemas import FEED_TEXT_SCHEMA
 from contrail.sources.feed import resolve_null_tokens
+from contrail.streaming.progress import batch_name
 
 
 class BatchInterrupted(RuntimeError):
@@ -39,7 +40,8 @@ class FeedStream:
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
         lines = resolve_null_tokens(batch.select(*FEED_TEXT_SCHEMA.fieldNames()))
         stop = self.interrupt_batch is not None and batch_id == self.interrupt_batch
-        run_feed_load(self.wh, lines, per_file=True, stop_before_facts=stop, batch=f"stream-{batch_id:08d}")
+        run_feed_load(self.wh, lines, per_file=True, stop_before_facts=stop, 
+                      batch=batch_name(self.spark, self.checkpoint, "stream", batch_id))
         if stop:
             self.interrupt_batch = None
             raise BatchInterrupted(f"batch {batch_id} stopped after its dimensions were written")

@@ -20,6 +20,7 @@ from contrail.plans.warehouse import UNIT, Warehouse
 from contrail.plans.weather_load import plan_weather_load
 from contrail.operators.keys import row_count
 from contrail.sources.weather import REPLY_SCHEMA, parse_replies
+from contrail.streaming.progress import batch_name
 
 
 @dataclass
@@ -31,11 +32,11 @@ class WeatherDimensionStream:
     files_per_batch: int = 200
 
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
-        unit = f"weather-stream-{batch_id:08d}"
+        unit = batch_name(self.spark, self.checkpoint, "weather-stream", batch_id)
         plan = plan_weather_load(self.wh, batch, unit)
         delta = plan.deltas.get("dim_weather")
         if delta is not None and row_count(delta) > 0:
-            self.wh.write("dim_weather", delta.withColumn(UNIT, F.lit(unit)))
+            self.wh.write("dim_weather", delta.withColumn(UNIT, F.lit(plan.dimension_unit)))
         self.wh.record("weather-stream", [unit], "ok", plan.counts)
 
     def run(self) -> None:
