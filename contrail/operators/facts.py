@@ -1,16 +1,19 @@
 """Fact staging: key lookups, keep-first per flight number, outcome tagging.
 
 A flight is identified by its trimmed flight number alone (NULL is one
-number), so a number loads once ever.  Within a load, each unit offers the
-first row of every number it carries; a number loads from the earliest unit
+number), so a number loads once ever; a caller may name more fact columns, such as
+`date_key`, to tell flights apart.  Within a load, each unit offers the
+first row of every flight it carries; a flight loads from the earliest unit
 whose candidate has every required key, later units then skip it as existing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.config import WEATHER_FIELDS
@@ -19,17 +22,21 @@ from contrail.operators.keys import row_count
 from contrail.operators.lookups import bounded_broadcast
 from contrail.plans.warehouse import UNIT
 
+#: Fact columns that tell flights apart unless a load names others.
+FLIGHT_IDENTITY = ("flight_number",)
 
-def known_numbers(facts: DataFrame) -> DataFrame:
-    """Distinct flight numbers already loaded (NULL included when loaded)."""
-    return facts.select(F.col("flight_number").alias("_known")).distinct()
 
+def same_flight(rows: DataFrame, others: DataFrame, identity: Sequence[str], prefix: str) -> Column:
+    """Whether a row of `rows` is the flight that `others` names in its prefixed columns; NULL equals NULL."""
+    return reduce(and_, [rows[c].eqNullSafe(others[prefix + c]) for c in identity])
 
-def mark_known(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """Add `_known`: whether the candidate's flight_number (null-safe) is already a fact."""
-    flagged = known.select(F.col("_known").alias("_kn"), F.lit(True).alias("_known"))
-    joined = candidates.join(bounded_broadcast(flagged), candidates["flight_number"].eqNullSafe(flagged["_kn"]), "left")
-    return joined.drop("_kn").withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
+
+def mark_known(candidates: DataFrame, facts: DataFrame, identity: Sequence[str] = FLIGHT_IDENTITY) -> DataFrame:
+    """Add `_known`: whether the candidate's flight is already a fact."""
+    known = (facts.select(*[F.col(c).alias(f"_k_{c}") for c in identity]).distinct()
+             .withColumn("_known", F.lit(True)).checkpoint(eager=True))
+    joined = candidates.join(bounded_broadcast(known), same_flight(candidates, known, identity, "_k_"), "left")
+    return joined.drop(*[f"_k_{c}" for c in identity]).withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
 
 
 def attach_airline_key(df: DataFrame, airlines_after: DataFrame) -> DataFrame:
@@ -74,24 +81,26 @@ def attach_weather_key(df: DataFrame, weather_after: DataFrame) -> DataFrame:
     return keyed.unionByName(blank.withColumn("weather_key", F.lit(None).cast("int")))
 
 
-def first_candidates(rows: DataFrame, order: Sequence[str], payload: Sequence[str]) -> DataFrame:
-    """The first row of every (flight_number, load_unit) in `order`, with `_lines`, the rows it stands for."""
-    return first_per_key(rows, ["flight_number", UNIT], order, payload, count_as="_lines")
+def first_candidates(rows: DataFrame, order: Sequence[str], payload: Sequence[str],
+                     identity: Sequence[str] = FLIGHT_IDENTITY) -> DataFrame:
+    """The first row of every flight and load_unit in `order`, with `_lines`, the rows it stands for."""
+    return first_per_key(rows, [*identity, UNIT], order, [*payload, "flight_number"], count_as="_lines")
 
 
-def tag_outcomes(candidates: DataFrame, single_unit: bool = False) -> DataFrame:
-    """Mark each candidate loaded (earliest valid unit of its number), rejected, or later (skipped as existing).
+def tag_outcomes(candidates: DataFrame, single_unit: bool = False, identity: Sequence[str] = FLIGHT_IDENTITY) -> DataFrame:
+    """Mark each candidate loaded (earliest valid unit of its flight), rejected, or later (skipped as existing).
 
     Candidates carry `reason` (NULL when valid).  A rejected candidate is one
-    whose unit comes before the number's loading unit, or whose number never loads.
-    With a single unit every number has one candidate, so validity decides alone.
+    whose unit comes before the flight's loading unit, or whose flight never loads.
+    With a single unit every flight has one candidate, so validity decides alone.
     """
     if single_unit:
         return candidates.withColumn(
             "outcome", F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected")))
     loads = (candidates.where(F.col("reason").isNull())
-             .groupBy(F.col("flight_number").alias("_ln")).agg(F.min(UNIT).alias("_load_unit")))
-    joined = candidates.join(loads, candidates["flight_number"].eqNullSafe(loads["_ln"]), "left").drop("_ln")
+             .groupBy(*[F.col(c).alias(f"_l_{c}") for c in identity]).agg(F.min(UNIT).alias("_load_unit")))
+    joined = (candidates.join(loads, same_flight(candidates, loads, identity, "_l_"), "left")
+              .drop(*[f"_l_{c}" for c in identity]))
     outcome = (F.when(F.col("_load_unit").isNotNull() & (F.col(UNIT) > F.col("_load_unit")), F.lit("later"))
                .when(F.col(UNIT) == F.col("_load_unit"), F.lit("loaded"))
                .otherwise(F.lit("rejected")))

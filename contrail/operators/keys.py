@@ -5,7 +5,7 @@ range-partitioned on the ordering columns and sorted within partitions; the
 position inside a partition comes from `monotonically_increasing_id()` (whose
 upper bits are the partition index), and each partition's starting offset is
 the running total of the partition sizes -- one number per partition, so the
-offsets travel to the tasks as a small literal map.  The range bounds are
+offsets travel to the tasks as a small literal array.  The range bounds are
 sampled, so the numbered frame is checkpointed to the shared folder before it
 is counted and reused: every later use sees the same numbering, and a lost
 executor recomputes nothing from an unstable plan.
@@ -47,15 +47,12 @@ def assign_dense_keys(
               .withColumn("_key_rid", F.monotonically_increasing_id()))
     ranged = ranged.checkpoint(eager=True)
     pid = F.shiftright("_key_rid", _ROW_BITS)
-    sizes = sorted((int(r[0]), int(r[1])) for r in ranged.groupBy(pid.alias("p")).count().collect())
+    sizes = {int(r[0]): int(r[1]) for r in ranged.groupBy(pid.alias("p")).count().collect()}
     offsets, running = [], 0
-    for p, n in sizes:
-        offsets += [F.lit(p), F.lit(running)]
-        running += n
-    if offsets:
-        offset = F.element_at(F.create_map(*offsets), pid)
-    else:
-        offset = F.lit(0)
+    for p in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(p, 0)
+    offset = F.get(F.lit(offsets), pid) if offsets else F.lit(0)
     idx = F.col("_key_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     numbered = ranged.withColumn(key, (F.lit(start_after) + offset + idx + F.lit(1)).cast(key_type)).drop("_key_rid")
     numbered.row_count = running

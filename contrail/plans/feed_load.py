@@ -11,6 +11,7 @@ unit in file-name order, exactly as if the files had been loaded one by one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -23,8 +24,8 @@ from contrail.operators import dimensions as D
 from contrail.operators import facts as X
 from contrail.operators.keys import assign_dense_keys, max_key, row_count
 from contrail.plans.warehouse import UNIT, Warehouse, path_exists
-from contrail.session import shared_dir
-from contrail.sources.feed import clean_feed
+from contrail.session import scratch_path, shared_dir
+from contrail.sources.feed import clean_feed, read_feed_csv
 
 DIMENSIONS = ("dim_date", "dim_airline", "dim_airport", "dim_route", "dim_weather")
 _FACT_PAYLOAD = ("flight_date", "airline_code", "origin_airport", "destination_airport", "departure_time",
@@ -68,8 +69,7 @@ def feed_dimension_deltas(state: dict[str, DataFrame], lines: DataFrame) -> tupl
     Date, airline, airport and weather deltas are independent and computed concurrently;
     routes follow, because they need the airport keys.
     """
-    codes = (lines.select(F.col("origin_airport").alias("airport_code"), UNIT)
-             .unionByName(lines.select(F.col("destination_airport").alias("airport_code"), UNIT)))
+    codes = lines.select(F.explode(F.array("origin_airport", "destination_airport")).alias("airport_code"), UNIT)
     deltas = concurrently({
         "dim_date": lambda: D.date_delta(
             state["dim_date"], lines.select(F.col("flight_date").alias("full_date"), UNIT)).checkpoint(eager=True),
@@ -132,7 +132,7 @@ def _in_use(wh: Warehouse, batch: str) -> bool:
 
 
 def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str] | DataFrame, batch: str,
-                   source: str = "csv") -> LoadPlan:
+                   source: str = "csv", identity: Sequence[str] = X.FLIGHT_IDENTITY) -> LoadPlan:
     """Compute a feed load of cleaned `lines` (each tagged with its load_unit) into `wh`; nothing is written.
 
     `batch` names the write: the warehouse is read without any earlier rows of
@@ -146,13 +146,14 @@ def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str] | DataFrame
                         {"rows_extracted": 0, "skipped_existing": 0, "skipped_duplicate": 0, "rejected": 0,
                          "rows_loaded": 0, "dimension_rows": 0})
     deltas, after = feed_dimension_deltas(state, lines)
-    # Reduce to one candidate per (number, unit) first, then drop numbers already loaded:
-    # the join moves distinct numbers, not lines, so a hot number costs one row per task.
-    candidates = X.first_candidates(lines, FEED_ORDER, _FACT_PAYLOAD)
-    candidates = X.mark_known(candidates, X.known_numbers(state["fact_flight"]))
+    # Reduce to one candidate per flight and unit first, then drop flights already loaded:
+    # the join moves distinct flights, not lines, so a hot number costs one row per task.
+    dated = lines.withColumn("date_key", F.when(F.col("flight_date").isNotNull(), date_key(F.col("flight_date"))))
+    candidates = X.first_candidates(dated, FEED_ORDER, _FACT_PAYLOAD, identity)
+    candidates = X.mark_known(candidates, state["fact_flight"], identity)
     fresh = candidates.where(~F.col("_known"))
     single = isinstance(units, list) and len(units) == 1
-    staged = X.tag_outcomes(feed_line_keys(fresh, after).withColumn("reason", _reason()), single_unit=single)
+    staged = X.tag_outcomes(feed_line_keys(fresh, after).withColumn("reason", _reason()), single, identity)
     staged = staged.unionByName(candidates.where(F.col("_known")).withColumn("outcome", F.lit("known")),
                                 allowMissingColumns=True).checkpoint(eager=True)
     counts = X.outcome_counts(staged, extracted)
@@ -163,16 +164,22 @@ def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str] | DataFrame
             "delay_minutes", "flight_duration_minutes", F.lit(None).cast("int").alias("passenger_count"),
             "cancelled_flag", F.lit("csv").alias("source"), "source_file", "line_no",
             F.lit(None).cast("long").alias("flight_id"), UNIT),
-        "flight_key", [F.col(UNIT).asc(), F.col("flight_number").asc_nulls_first()], start_after=start, key_type="long")
+        "flight_key", [F.col(UNIT).asc(), *[F.col(c).asc_nulls_first() for c in identity]], start_after=start, key_type="long")
     counts["dimension_rows"] = sum(row_count(d) for d in deltas.values())
     return LoadPlan(source, units, batch, deltas, after, staged, facts, counts, dimension_unit)
 
 
-def write_plan(wh: Warehouse, plan: LoadPlan, stop_before_facts: bool = False) -> None:
+def write_plan(wh: Warehouse, plan: LoadPlan, stop_before_facts: bool = False, on_missing_key: str = "quarantine") -> None:
     """Write a computed plan: dimensions (parents first), quarantine, then facts, then the log entry.
 
-    Facts are stored under the plan's batch, which is what a re-planned batch replaces.
+    Facts are stored under the plan's batch, which is what a re-planned batch replaces.  Flights without a
+    date, airline or route go to the quarantine, or with on_missing_key="fail" raise an error before any write.
     """
+    if on_missing_key not in ("quarantine", "fail"):
+        raise ValueError(f"on_missing_key is 'quarantine' or 'fail', not {on_missing_key!r}")
+    if on_missing_key == "fail" and plan.counts["rejected"]:
+        raise ValueError(f"{plan.counts['rejected']} flights of {plan.source} lack a date, airline or route; nothing was written")
+
     def put(name, rows, unit=plan.batch):
         wh.write(name, rows.withColumn(UNIT, F.lit(unit)))
 
@@ -200,32 +207,34 @@ def write_plan(wh: Warehouse, plan: LoadPlan, stop_before_facts: bool = False) -
 
 
 def run_feed_load(wh: Warehouse, raw_lines: DataFrame, per_file: bool = False,
-                  stop_before_facts: bool = False, source: str = "csv", batch: str | None = None) -> LoadPlan:
+                  stop_before_facts: bool = False, source: str = "csv", batch: str | None = None,
+                  identity: Sequence[str] = X.FLIGHT_IDENTITY, on_missing_key: str = "quarantine") -> LoadPlan:
     """Load feed lines (null tokens resolved) into `wh`.
 
     With per_file, each landing file is its own load unit, applied in file-name
     order; files already loaded are skipped.  Otherwise the whole input is one run.
+    `identity` names the fact columns that tell flights apart: a flight number loads once ever,
+    with ("flight_number", "date_key") once a day.
     """
     lines = clean_feed(raw_lines)
     batch = batch or wh.next_run(source)
     if per_file:
         done = wh.finished_units(source)
-        lines = lines.join(done, lines["source_file"] == done["unit"], "left_anti")
-        lines = lines.withColumn(UNIT, F.col("source_file"))
-        # One row per landing file, fixed before the load log that it was filtered by is appended to.
-        units = lines.select(F.col(UNIT).alias("unit")).distinct().checkpoint(eager=True)
+        lines = lines.join(done, lines["source_file"] == done["unit"], "left_anti").withColumn(UNIT, F.col("source_file"))
     else:
         lines = lines.withColumn(UNIT, F.lit(batch))
-        units = [batch]
-    plan = plan_feed_load(wh, lines, units, batch, source)
+    # The source is read and cleaned once; each step of the load then reads the columns it needs.
+    path = scratch_path(wh.spark, "feed-lines")
+    lines.write.parquet(path)
+    lines = wh.spark.read.schema(lines.schema).parquet(path)
+    units = lines.select(F.col(UNIT).alias("unit")).distinct() if per_file else [batch]
+    plan = plan_feed_load(wh, lines, units, batch, source, identity)
     if plan.counts["rows_extracted"] == 0:
         return plan
-    write_plan(wh, plan, stop_before_facts)
+    write_plan(wh, plan, stop_before_facts, on_missing_key)
     return plan
 
 
-def run_feed_csv_load(wh: Warehouse, paths: str | list[str], per_file: bool = False, source: str = "csv") -> LoadPlan:
-    """Load raw landing CSV files (header-bound text fields) straight into `wh`."""
-    from contrail.sources.feed import read_feed_csv
-
-    return run_feed_load(wh, read_feed_csv(wh.spark, paths), per_file=per_file, source=source)
+def run_feed_csv_load(wh: Warehouse, paths: str | list[str], **options) -> LoadPlan:
+    """Load raw landing CSV files straight into `wh`, with the options of `run_feed_load`."""
+    return run_feed_load(wh, read_feed_csv(wh.spark, paths), **options)

@@ -9,6 +9,8 @@ candidates missing a date, airline or route key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +56,8 @@ def _reason() -> F.Column:
             .when(F.col("route_key").isNull(), F.lit("no_route")))
 
 
-def plan_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], unit: str, source: str = "oltp") -> LoadPlan:
+def plan_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], unit: str, source: str = "oltp",
+                   identity: Sequence[str] = X.FLIGHT_IDENTITY) -> LoadPlan:
     """Compute an operational load into `wh` as one unit; nothing is written."""
     shared_dir(wh.spark)
     state, dimension_unit = warehouse_state(wh, unit)
@@ -65,11 +68,11 @@ def plan_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], unit: str, sourc
                         {"rows_extracted": 0, "skipped_existing": 0, "skipped_duplicate": 0, "rejected": 0,
                          "rows_loaded": 0, "dimension_rows": 0})
     deltas, after = oltp_dimension_deltas(state, tables, extract, unit)
-    rows = extract.withColumn("flight_number", trim_unicode(F.col("flight_number")))
-    candidates = X.mark_known(X.first_candidates(rows, ["flight_id"], _PAYLOAD), X.known_numbers(state["fact_flight"]))
-    keyed = candidates.where(~F.col("_known")).withColumn(
+    rows = extract.withColumn("flight_number", trim_unicode(F.col("flight_number"))).withColumn(
         "date_key", F.when(F.col("scheduled_departure").isNotNull(), date_key(F.to_date("scheduled_departure"))))
-    keyed = X.attach_airline_key(keyed, after["dim_airline"])
+    candidates = X.first_candidates(rows, ["flight_id"], [*_PAYLOAD, "date_key"], identity)
+    candidates = X.mark_known(candidates, state["fact_flight"], identity)
+    keyed = X.attach_airline_key(candidates.where(~F.col("_known")), after["dim_airline"])
     keyed = X.attach_route_keys(keyed, after["dim_airport"], after["dim_route"], "origin_code", "destination_code")
     staged = X.tag_outcomes(keyed.withColumn("reason", _reason()), single_unit=True)
     staged = staged.unionByName(candidates.where(F.col("_known")).withColumn("outcome", F.lit("known")),
@@ -85,15 +88,16 @@ def plan_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], unit: str, sourc
             F.col("passenger_count").cast("int").alias("passenger_count"), cancelled.alias("cancelled_flag"),
             F.lit("oltp").alias("source"), F.lit(None).cast("string").alias("source_file"),
             F.lit(None).cast("long").alias("line_no"), "flight_id", UNIT),
-        "flight_key", [F.col("flight_number").asc_nulls_first()], start_after=start, key_type="long")
+        "flight_key", [F.col(c).asc_nulls_first() for c in identity], start_after=start, key_type="long")
     counts["dimension_rows"] = sum(row_count(d) for d in deltas.values())
     return LoadPlan(source, [unit], unit, deltas, after, staged, facts, counts, dimension_unit)
 
 
-def run_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], source: str = "oltp") -> LoadPlan:
+def run_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], source: str = "oltp",
+                  identity: Sequence[str] = X.FLIGHT_IDENTITY, on_missing_key: str = "quarantine") -> LoadPlan:
     """Load the operational flights into `wh`; stops before any write when nothing is extracted."""
-    plan = plan_oltp_load(wh, tables, wh.next_run(source), source)
+    plan = plan_oltp_load(wh, tables, wh.next_run(source), source, identity)
     if plan.counts["rows_extracted"] == 0:
         return plan
-    write_plan(wh, plan)
+    write_plan(wh, plan, on_missing_key=on_missing_key)
     return plan

@@ -10,7 +10,6 @@ FEED_TEXT_SCHEMA = T.StructType(
 )
 
 # The raw CSV header binds these fields by name; every value is read as text.
-FEED_CSV_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FEED_FIELDS])
 
 SOURCE_SCHEMAS = {
     "flight_csv": FEED_TEXT_SCHEMA,

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from contrail.config import FEED_FIELDS, FEED_ORDER
 from contrail.functions import cleaning as C
 from contrail.operators.keys import assign_dense_keys
-from contrail.schemas import FEED_CSV_SCHEMA, FEED_TEXT_SCHEMA
+from contrail.operators.lookups import bounded_broadcast
+from contrail.session import shared_dir
 from contrail.sources.tables import read_source
 
 
@@ -31,25 +32,48 @@ def read_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_feed_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read raw landing CSV files into the landing-table shape.
+    """Read raw landing CSV files into the landing-table shape, as `parse_feed_text` describes."""
+    return parse_feed_text(text_lines(spark.read.text(paths)))
 
-    Fields are bound by header name and read as text.  line_no is the physical
-    line within its file (the header is line 1), derived from the file split and
-    the row's position inside it, so numbering is distributed: one small row per
-    file split carries the running offsets.
+
+def text_lines(files: DataFrame) -> DataFrame:
+    """Lines of text files, read at once or as a stream, with the file and file split they come from."""
+    return files.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("source_file"),
+                        F.col("_metadata.file_block_start").alias("block"))
+
+
+def parse_feed_text(lines: DataFrame) -> DataFrame:
+    """Feed lines (source_file, line_no and 17 text fields) of raw CSV lines, null tokens resolved.
+
+    The header of each file names its fields, so files may order them differently and have
+    more of them; a file without one of the feed's fields is an error.  line_no is the physical
+    line within its file, blank ones counted, derived from the file split and the row's position
+    inside it, so numbering is distributed: one small row per file split carries the running offsets.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-           .option("enforceSchema", False).schema(FEED_CSV_SCHEMA).csv(paths)
-           .select("*", F.col("_metadata.file_name").alias("source_file"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_rid")))
-    raw = raw.checkpoint(eager=True)
-    splits = raw.groupBy("source_file", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    lines = raw.join(splits, ["source_file", "_block"]).withColumn(
-        "line_no", (F.col("_off") + F.col("_rid") - F.col("_first") + F.lit(2)).cast("long"))
-    return resolve_null_tokens(lines.select(*[f.name for f in FEED_TEXT_SCHEMA.fields]))
+    shared_dir(lines.sparkSession)
+    raw = lines.withColumn("rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (raw.groupBy("path", "block").agg(F.min("rid").alias("first"), F.count("*").alias("n"))
+              .select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
+    numbered = (raw.where(F.trim("value") != "").join(bounded_broadcast(splits), ["path", "block"])
+                .select("path", "source_file", "value", (F.col("rid") + F.col("shift")).alias("line_no")))
+    headers = (numbered.groupBy("path").agg(F.min(F.struct("line_no", "value")).alias("header"))
+               .select("path", "header.*").checkpoint(eager=True))
+    cells = [f"c{i}" for i in range(1 + (headers.agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0))]
+
+    def with_cells(rows: DataFrame) -> DataFrame:
+        split = F.from_csv("value", ", ".join(f"{c} string" for c in cells), {"escape": '"'})
+        return rows.withColumn("split", split).withColumn("cells", F.array(*[F.col("split")[c] for c in cells]))
+
+    def place(field: str):
+        at = F.array_position("cells", F.lit(field))
+        missing = F.raise_error(F.concat("path", F.lit(f" has no field {field}")))
+        return F.when(at > 0, at - 1).otherwise(missing).alias(f"at_{field}")
+
+    places = with_cells(headers).select("path", F.col("line_no").alias("header_no"), *[place(f) for f in FEED_FIELDS])
+    rows = numbered.join(bounded_broadcast(places), "path").where("line_no > header_no")
+    return resolve_null_tokens(with_cells(rows).select(
+        "source_file", "line_no", *[F.get("cells", F.col(f"at_{f}")).alias(f) for f in FEED_FIELDS]))
 
 
 def with_feed_pos(lines: DataFrame) -> DataFrame:

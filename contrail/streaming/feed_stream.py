@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.plans.feed_load import run_feed_load
 from contrail.plans.warehouse import Warehouse
 from contrail.schemas import FEED_TEXT_SCHEMA
-from contrail.sources.feed import resolve_null_tokens
+from contrail.sources.feed import parse_feed_text, resolve_null_tokens, text_lines
 from contrail.streaming.progress import batch_name
 
 
@@ -36,11 +36,12 @@ class FeedStream:
     checkpoint: str
     files_per_batch: int = 250
     interrupt_batch: int | None = None
+    file_format: str = "parquet"  # or csv, for raw landing files
 
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
-        lines = resolve_null_tokens(batch.select(*FEED_TEXT_SCHEMA.fieldNames()))
+        lines = parse_feed_text(batch) if self.file_format == "csv" else resolve_null_tokens(batch)
         stop = self.interrupt_batch is not None and batch_id == self.interrupt_batch
-        run_feed_load(self.wh, lines, per_file=True, stop_before_facts=stop, 
+        run_feed_load(self.wh, lines, per_file=True, stop_before_facts=stop,
                       batch=batch_name(self.spark, self.checkpoint, "stream", batch_id))
         if stop:
             self.interrupt_batch = None
@@ -48,8 +49,11 @@ class FeedStream:
 
     def run(self) -> None:
         """Consume every landing file available now, then stop (re-run to continue after new arrivals)."""
-        stream = (self.spark.readStream.schema(FEED_TEXT_SCHEMA)
-                  .option("maxFilesPerTrigger", self.files_per_batch).parquet(self.landing_dir))
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.file_format == "csv":
+            stream = text_lines(reader.text(self.landing_dir))
+        else:
+            stream = reader.schema(FEED_TEXT_SCHEMA).parquet(self.landing_dir)
         query = (stream.writeStream.foreachBatch(self._load_batch)
                  .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()

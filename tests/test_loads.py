@@ -97,6 +97,27 @@ def test_per_file_load_equals_one_run_per_file(spark, feed):
     assert again["rows_extracted"] == 0
 
 
+def test_flights_told_apart_by_number_and_date_load_once_a_day(spark, feed):
+    by_day = ("flight_number", "date_key")
+    for per_file in (False, True):
+        wh = new_wh(spark)
+        run_feed_load(wh, feed, per_file=per_file, identity=by_day)
+        loaded = {(r["flight_number"], r["date_key"]) for r in wh.table("fact_flight").collect()}
+        # Airline BB has no name, so no key, before the second file: by itself the first file can't load its flight.
+        assert loaded == {(None, 20240402), (None, 20240403), ("AA1", 20240131), ("AA1", 20240401), ("AA2", 20240229),
+                          ("BB1", 20240401), ("CC1", 20240403), ("EE1", 20240403)} | (set() if per_file else {("BB1", 20240229)})
+        assert per_file or run_feed_load(wh, feed, identity=by_day).counts["rows_loaded"] == 0
+
+
+def test_missing_keys_can_stop_a_load_before_any_write(spark, feed):
+    wh = new_wh(spark)
+    with pytest.raises(ValueError, match="nothing was written"):
+        run_feed_load(wh, feed, on_missing_key="fail")
+    assert all(wh.table(t).isEmpty() for t in WAREHOUSE_TABLES) and wh.log().isEmpty()
+    run_feed_load(wh, feed.where("flight_number != 'CC1'"), on_missing_key="fail")
+    assert not wh.table("fact_flight").isEmpty()
+
+
 def test_partition_count_does_not_change_keys(spark, feed):
     a, b = new_wh(spark), new_wh(spark)
     run_feed_load(a, feed.repartition(1))

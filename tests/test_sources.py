@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 
 from contrail.config import FEED_FIELDS
 from contrail.sources.feed import read_feed_csv
@@ -35,6 +36,25 @@ def test_csv_files_read_back_with_file_and_line(spark):
     assert rows[2]["cancelled_flag"] is None and rows[2]["arrival_time"] == "25:00"
 
 
+def test_each_csv_file_is_read_by_its_own_header(spark):
+    """Other column orders, columns besides the feed's and blank lines; a missing column is an error."""
+    folder = tempfile.mkdtemp(prefix="landing-")
+    fields = list(FEED_FIELDS)
+    values = {f: f"value of {f}" for f in fields}
+    orders = {"a.csv": fields, "b.csv": ["note, internal", *reversed(fields), "extra"]}
+    for name, order in orders.items():
+        line = ",".join(values.get(f, '"x, y"') for f in order)
+        with open(os.path.join(folder, name), "w") as out:
+            out.write("\n".join([",".join(f'"{f}"' for f in order), line, "", line]) + "\n")
+    rows = read_feed_csv(spark, folder).orderBy("source_file", "line_no").collect()
+    assert [(r["source_file"], r["line_no"]) for r in rows] == [("a.csv", 2), ("a.csv", 4), ("b.csv", 2), ("b.csv", 4)]
+    assert all(r[f] == values[f] for r in rows for f in fields)
+    with open(os.path.join(folder, "c.csv"), "w") as out:
+        out.write(",".join(fields[1:]) + "\n" + ",".join(fields[1:]) + "\n")
+    with pytest.raises(Exception, match=f"c.csv has no field {fields[0]}"):
+        read_feed_csv(spark, folder).collect()
+
+
 def test_fetch_uses_transport_per_station_and_keeps_failures(spark):
     stations = spark.createDataFrame([("CMB", 6.9271, 79.8612), ("LHR", 51.47, -0.4543), ("XXX", None, 1.0)],
                                      "airport_code string, lat double, lon double")
@@ -86,6 +106,7 @@ def test_loading_csv_files_equals_loading_the_landing_table(spark, root):
     from contrail.plans.warehouse import Warehouse
     from contrail.schemas import WAREHOUSE_TABLES
     from contrail.sources.feed import read_feed
+    from contrail.streaming.feed_stream import FeedStream
 
     source = os.path.join(root, "sf0.001")
     folder = tempfile.mkdtemp(prefix="landing-")
@@ -96,6 +117,9 @@ def test_loading_csv_files_equals_loading_the_landing_table(spark, root):
             writer.writerow(FEED_FIELDS)
             writer.writerows([["" if v is None else v for v in r[2:]] for r in rows if r[0] == name])
     from_files = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    streamed = FeedStream(spark, folder, Warehouse(spark, tempfile.mkdtemp(prefix="wh-")), tempfile.mkdtemp(prefix="ckpt-"),
+                          file_format="csv")
+    by_file = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     from_table = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     run_feed_csv_load(from_files, folder)
     run_feed_load(from_table, read_feed(spark, source))
@@ -103,3 +127,6 @@ def test_loading_csv_files_equals_loading_the_landing_table(spark, root):
         a = sorted((tuple(r) for r in from_files.table(name).collect()), key=repr)
         b = sorted((tuple(r) for r in from_table.table(name).collect()), key=repr)
         assert a == b, name
+    streamed.run()
+    run_feed_load(by_file, read_feed(spark, source), per_file=True)
+    assert sorted(map(repr, streamed.wh.table("fact_flight").collect())) == sorted(map(repr, by_file.table("fact_flight").collect()))
