@@ -3,7 +3,8 @@
 Two histograms of each document are compared with its language's by Jensen-Shannon distance (0: equal,
 1: nothing in common): kinds of characters, and common words.  The languages' own histograms are
 summed over all documents that pass the counting rules, so they describe this corpus, not a
-chosen sample.  Short documents are judged by the counting rules only, since their histograms
+chosen sample.  How far a document's common words may be off follows from how far a text without any is
+from its language.  Short documents are judged by the counting rules only, since their histograms
 say little.
 
 Everything is expressed in column functions.  The counts of each document are computed in one pass and
@@ -13,6 +14,8 @@ language.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +36,10 @@ MAX_REPEAT_PERCENT = 50
 #: Words that a document needs before its histograms are compared.
 MIN_COMPARED_WORDS = 100
 MAX_CHARACTER_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.5
+#: Most of the word distance that a text without common words has, after what chance adds.
+MAX_WORD_DISTANCE_SHARE = 0.65
+#: Chance alone puts n words of usual text at a squared distance of about this / n: one term per degree of freedom.
+CHANCE_DISTANCE = 12 / (8 * math.log(2))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -53,12 +59,15 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     characters = _reference({r.language: r.characters for r in usual if r.language}, everything)
     common = _reference({r.language: r.common for r in usual if r.language}, None)
     compared = F.col("n_words") >= MIN_COMPARED_WORDS
+    # Where the language's own documents have no common words, nothing can be told from them.
+    without = F.nullif(jensen_shannon(F.array(*map(F.lit, [0] * 12 + [1])), common), F.lit(0.0))
+    usual_words = F.pow("word_distance", F.lit(2)) <= F.pow(MAX_WORD_DISTANCE_SHARE * without, F.lit(2)) + CHANCE_DISTANCE / F.col("n_words")
     return (counts.withColumn("base_failed", base_failed)
             .withColumn("character_distance", F.when(compared, jensen_shannon(F.col("characters"), characters)))
             .withColumn("word_distance", F.when(compared, jensen_shannon(F.col("common"), common)))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & (F.coalesce("character_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE)
-                     & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)).alias("kept"),
+                     & F.coalesce(usual_words, F.lit(True))).alias("kept"),
                     "character_distance", "word_distance"))
 
 

@@ -40,6 +40,19 @@ def test_counts_match_loops_and_odd_documents_go(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if r.kept}
 
 
+def test_texts_without_common_words_go(spark):
+    """Invented texts in which a sixth of the words are common, as in prose, and lists of other words."""
+    rnd = random.Random(8)
+    vocabulary = ["".join(rnd.choices("abcde", k=rnd.randint(3, 7))) for _ in range(3000)]
+    prose = [" ".join(rnd.choice(Q.COMMON_WORDS["en"]) if rnd.random() < 1 / 6 else rnd.choice(vocabulary) for _ in range(n))
+             for n in [100, 120, 200, 1000] * 25]
+    lists = [" ".join(rnd.choices(vocabulary, k=n)) for n in (100, 150, 400, 2000)]
+    docs = documents(spark, prose + lists).withColumn("lang", F.lit("en"))
+    assert {r.doc_id for r in Q.quality_verdicts(docs).where("kept").collect()} == set(range(len(prose)))
+    only_lists = docs.where(F.col("doc_id") >= len(prose))  # nothing tells them from their language
+    assert Q.quality_verdicts(only_lists).where("kept").count() == len(lists)
+
+
 def test_distance_is_that_of_the_formula(spark):
     def distance(p, q):
         p = [x / sum(p) for x in p]
