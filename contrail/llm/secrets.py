@@ -22,10 +22,13 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 MIN_ASSIGNED = 6
 WINDOW = 20
-#: Least entropy in bits of some stretch, by kind of string; random ones of 20 characters have about 3.4 and 4.1.
-MIN_ENTROPY = {"hex": 3.1, "mixed": 3.8}
-#: Harmless forms: only letters and joints (words), only digits and joints (dates, numbers), UUIDs, and paths of words.
-ALLOWED = (r"^([A-Za-z+/_=-]+|[0-9+/_=-]+|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|/?([A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4})$")
+#: Least entropy in bits of some stretch, by kind of string: 99 of 100 random strings of WINDOW characters have more.
+#: They are drawn from 16 hexadecimal digits, 32 capitals and digits (base32), 36 small letters and digits, or all 62.
+MIN_ENTROPY = {"hex": 2.9, "upper": 3.34, "lower": 3.4, "mixed": 3.64}
+#: Harmless forms: only letters and joints (words), only digits and joints (dates, numbers), UUIDs, a word with a number, and
+#: paths of words and numbers.
+ALLOWED = (r"^([A-Za-z+/_=-]+|[0-9+/_=-]+|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[A-Z]?[a-z]+[0-9]{1,4}"
+           r"|/?(([A-Za-z]+[0-9]{0,4}|[0-9]{1,4})[/_=-]+)+[A-Za-z]*[0-9]{0,4})$")
 KINDS = ("assign", "access", "hex", "entropy")
 
 
@@ -88,7 +91,8 @@ def _matches(pattern: str) -> Column:
 
 
 def _suspicious(text: Column) -> Column:
-    least = F.when(text.rlike("^[0-9a-fA-F]+$"), MIN_ENTROPY["hex"]).otherwise(MIN_ENTROPY["mixed"])
+    least = (F.when(text.rlike("^[0-9a-fA-F]+$"), MIN_ENTROPY["hex"]).when(~text.rlike("[a-z]"), MIN_ENTROPY["upper"])
+             .when(~text.rlike("[A-Z]"), MIN_ENTROPY["lower"]).otherwise(MIN_ENTROPY["mixed"]))
     return ~text.rlike(ALLOWED) & (window_entropy(text) >= least)
 
 
