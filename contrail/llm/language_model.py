@@ -1,18 +1,17 @@
 """Score text with a bigram language model kept as an Elias-Fano trie.
 
-The vocabulary holds the most frequent words by name, and one class for all rarer words, whose
-chance is divided among them by their own counts.  The chance of a word after another mixes how often it
-followed that word with how frequent it is at all:
+The chance of a word after another mixes how often it followed that word with how frequent it is at all:
 
     P(w | u) = (1 - BACKOFF) * count(u, w) / count(u) + BACKOFF * count(w) / N      (counts of w smoothed)
 
-Scoring is a shuffle of the corpus' word pairs to the parts of the model, not of the model to the
-documents, so both may grow.  A part gets the pairs that hash to it, from training documents
-and from others, builds its trie from the former and looks all of them up.  Pairs are spread
-by both words: the successors of a very frequent word lie on all parts.
+Every word of the corpus has its own counts and successors, and no task holds them all.  Documents
+are gathered into blocks.  A block asks the parts of the model for the counts of its distinct words
+and word pairs, and scores its documents with the answers, so both corpus and model may grow.  A part adds up
+what all blocks counted for the words and pairs that hash to it.  Pairs are spread by both words: the
+successors of a very frequent word lie on all parts, and a block sends a frequent pair once.
 
 A trie has two levels, each a sorted sequence in Elias-Fano form, in a memory-mapped file: the
-words u, and for each its successors w with an eight-bit code for the probability.  Successors are made
+words u, and for each its successors w with an eight-bit code for the pair's count.  Successors are made
 increasing over the whole level by the position of their u, and are found by searching the range that
 the pointers of u (Elias-Fano too) give.
 """
@@ -32,40 +31,41 @@ from contrail.llm.sources import read_table
 from contrail.llm.words import read_words
 from contrail.session import shared_dir
 
-#: Words known by name, at most (sixteen bytes each in every task).
-VOCABULARY = 1 << 19
 #: Share of a word's chance that doesn't depend on the word before.
 BACKOFF = 0.9
-#: Word pairs that one part of the model takes, about.
+#: Tokens of the corpus for each part of the model, about.
 PART_PAIRS = 3_000_000
-#: Tokens that a task deals out at once.
-_DEALT = 1_500_000
+#: Tokens of a block, about.
+BLOCK_TOKENS = 1_500_000
+#: Stands for the end of a document in place of a word's hash, and as a word before for the start of one.
+END = 0
 _BLOCK = 1 << 14
 
 
-def score_texts(docs: DataFrame, training: Column, vocabulary: int = VOCABULARY) -> tuple[DataFrame, int]:
+def score_texts(docs: DataFrame, training: Column) -> tuple[DataFrame, int]:
     """Per document (doc_id, n_tokens, n_known, base_score, score), and the number of training tokens.
 
     `docs` has a unique `doc_id` and `text`; other columns are ignored.  Tokens are words, with A-Z read as a-z, and one end per document;
     a null or empty text is an end only.  The model learns from documents where `training` holds.  n_known counts the tokens that
     these have; base_score is the log10 probability by smoothed counts of single tokens, score the model's.
     """
-    spark = docs.sparkSession
-    shared_dir(spark)
+    shared_dir(docs.sparkSession)
     own = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(training, F.lit(False)).alias("training"))
-    words = spark.sparkContext.broadcast(_count_words(own, vocabulary, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    model = words.value
-    parts = 1 + model.all_tokens // PART_PAIRS
-    found = (own.mapInArrow(lambda batches: _deal_pairs(batches, words.value, parts),
-                            "part int, pairs binary, pair_documents binary, rare binary, rare_documents binary, documents binary, training binary")
-             .groupBy("part").applyInArrow(lambda rows: _score_part(rows, words.value),
-                                           "doc_id long, tokens long, known long, rare long, base double, score double")
-             .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("tokens", "known", "rare", "base", "score"))))
-    single = float(np.log10(model.tokens + 0.5 * (model.distinct + 1)))
-    rare = float(np.log10(model.rare_tokens + 0.5 * (model.rare_distinct + 1)))
-    return found.select("doc_id", F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),
-                        (F.col("base") - F.col("tokens") * single).alias("base_score"),
-                        (F.col("score") - F.col("rare") * rare).alias("score")), model.tokens
+    size = BLOCK_TOKENS
+    # Blocks are kept, since answers fit only the very block that asked.
+    blocks = (own.mapInArrow(lambda batches: _gather_blocks(batches, size), "words binary, tokens binary, documents binary, training binary, n long, n_training long")
+              .withColumn("block", F.monotonically_increasing_id()).checkpoint(eager=True))
+    n, n_training = (x or 0 for x in blocks.agg(F.sum("n"), F.sum("n_training")).first())
+    parts, scale = 1 + n // PART_PAIRS, count_scale(n_training)
+    answers = (blocks.mapInArrow(lambda batches: _ask(batches, parts),
+                                 "part int, block long, words binary, word_counts binary, pairs binary, pair_counts binary")
+               .groupBy("part").applyInArrow(lambda rows: _answer(rows, scale),
+                                             "part int, block long, word_counts binary, pair_codes binary, distinct long").checkpoint(eager=True))
+    smoothed = n_training + 0.5 * ((answers.agg(F.sum("distinct")).first()[0] or 0) + 1)
+    scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        lambda block, found: _score_block(block, found, parts, scale, smoothed),
+        "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    return scores, n_training
 
 
 def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,148 +76,120 @@ def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
                          "base_score", "score")
 
 
-class WordCounts:
-    """Training counts: of the words known by name, of all tokens, and of the rarer words together.
+def count_scale(largest: int) -> np.ndarray:
+    """The counts that the codes 0 to 255 stand for: none, and equal steps of the logarithm from 1 on."""
+    return np.append(0.0, np.logspace(0, np.log10(max(largest, 2)), 255))
+
+
+def chances(pair: np.ndarray, before: np.ndarray, word: np.ndarray, smoothed: float) -> np.ndarray:
+    """P(w | u) from the counts of the pair, of u and of w, and the smoothed number of all tokens."""
+    return (1 - BACKOFF) * np.minimum(pair, before) / np.maximum(before, 1) + BACKOFF * (word + 0.5) / smoothed
 
-    Known words have numbers from 0 in the order of their hashes; after them come the class of rarer words and the end of a
-    document, which as a word before stands for the start of one.
-    """
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, tokens: int, distinct: int, documents: int, all_tokens: int):
-        self.words = words
-        self.rare, self.end = len(words), len(words) + 1
-        self.tokens, self.distinct, self.all_tokens = tokens + documents, distinct + (documents > 0), all_tokens
-        self.rare_tokens, self.rare_distinct = tokens - int(counts.sum()), distinct - len(words)
-        self.counts = np.concatenate([counts, [self.rare_tokens, documents]]).astype(np.int64)
-        self.chance = (self.counts + 0.5) / (self.tokens + 0.5 * len(self.counts))
-
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        if not self.rare:
-            return np.zeros(len(hashes), np.int64)
-        place = np.minimum(np.searchsorted(self.words, hashes), self.rare - 1)
-        return np.where(self.words[place] == hashes, place, self.rare)
-
-
-def _count_words(docs: DataFrame, vocabulary: int, parts: int) -> WordCounts:
-    bounds = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Distinct words of many training documents with their counts, by range of hashes; part -1: documents and all tokens."""
-        documents = tokens = 0
-
-        def hashes() -> Iterator[np.ndarray]:
-            nonlocal documents, tokens
-            for batch in batches:
-                training = batch["training"].to_numpy(zero_copy_only=False)
-                documents += int(training.sum())
-                for lo, hi, found in read_words(batch["text"], lower=True):
-                    tokens += len(found.hash) + hi - lo
-                    yield found.hash[np.repeat(training[lo:hi], np.diff(found.first))]
-
-        for some in gathered(hashes()):
-            words, counts = np.unique(some, return_counts=True)
-            cuts = np.append(np.searchsorted(words, bounds), len(words))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)),
-                                              *(pa.array([x[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
-                                                for x in (words, counts.astype(np.uint32)))], ["part", "words", "counts"])
-        yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([np.array([documents, tokens]).tobytes()], pa.binary()),
-                                          pa.array([None], pa.binary())], ["part", "words", "counts"])
-
-    def add(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        if key[0].as_py() < 0:
-            documents, tokens = np.sum([np.frombuffer(x, np.int64) for x in rows["words"].to_pylist()], axis=0)
-            return pa.table({"documents": [int(documents)], "tokens": [int(tokens)], "distinct": [0], "words": [b""], "counts": [b""]})
-        words, which = np.unique(np.concatenate([np.frombuffer(x, np.uint64) for x in rows["words"].to_pylist()]), return_inverse=True)
-        counts = np.bincount(which, weights=np.concatenate([np.frombuffer(x, np.uint32) for x in rows["counts"].to_pylist()]),
-                             minlength=len(words)).astype(np.int64)
-        # Hashes are spread evenly, so each range holds its share of the most frequent words.
-        top = np.sort(np.argsort(-counts, kind="stable")[:-(-vocabulary // parts)])
-        return pa.table({"documents": [0], "tokens": [int(counts.sum())], "distinct": [len(words)],
-                         "words": [words[top].tobytes()], "counts": [counts[top].tobytes()]})
-
-    rows = (docs.mapInArrow(deal, "part int, words binary, counts binary").groupBy("part")
-            .applyInArrow(add, "documents long, tokens long, distinct long, words binary, counts binary").toArrow().to_pylist())
-    words = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(r["words"], np.uint64) for r in rows)])
-    counts = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(r["counts"], np.int64) for r in rows)])
-    by = np.argsort(words)
-    totals = [r for r in rows if not r["distinct"]]  # sums over the documents, not over words
-    return WordCounts(words[by], counts[by], sum(r["tokens"] for r in rows if r["distinct"]), sum(r["distinct"] for r in rows),
-                      sum(r["documents"] for r in totals), sum(r["tokens"] for r in totals))
-
-
-def _deal_pairs(batches: Iterator[pa.RecordBatch], model: WordCounts, parts: int) -> Iterator[pa.RecordBatch]:
-    """Every word pair and every rarer word of many documents, by part, with the document's position in `documents`."""
+def _gather_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Whole documents as positions in the sorted hashes of their distinct words."""
     def rows() -> Iterator[np.ndarray]:
-        """Hash (0: end), number, number of the word before, document, training."""
+        """Hash, document, training."""
         for batch in batches:
             ids, training = batch["doc_id"].to_numpy(), batch["training"].to_numpy(zero_copy_only=False)
             for lo, hi, found in read_words(batch["text"], lower=True):
-                ends = found.first[1:] + np.arange(hi - lo)
-                hashes = np.insert(found.hash, found.first[1:], 0)
-                number = np.insert(model.number(found.hash), found.first[1:], model.end)
-                text = np.repeat(np.arange(lo, hi), np.diff(ends, prepend=-1))
-                before = np.concatenate([[model.end], number[:-1]])
-                yield np.stack([hashes, ((before << 32) | number).astype(np.uint64), ids[text].astype(np.uint64), training[text].astype(np.uint64)], axis=1)
-
-    for some in gathered(rows(), _DEALT):
-        documents, which = np.unique(some[:, 2].view(np.int64), return_inverse=True)
-        training = np.zeros(len(documents), bool)
-        training[which] = some[:, 3] > 0
-        which = which.astype(np.uint32)
-        rare = np.flatnonzero((some[:, 1] & np.uint64(0xFFFFFFFF)) == model.rare)
-        columns = []
-        for values, own in ((some[:, 1], which), (some[rare, 0], which[rare])):
-            part = (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
-            by = np.lexsort((values, part))
-            cuts = np.searchsorted(part[by], np.arange(parts + 1, dtype=np.uint64))
-            # Sorted values are sent as steps, which compress well.
-            columns.append([np.diff(values[by[a:b]], prepend=np.uint64(0)).tobytes() for a, b in zip(cuts, cuts[1:])])
-            columns.append([own[by[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])])
+                text = np.repeat(np.arange(lo, hi), np.diff(found.first) + 1)
+                yield np.stack([np.insert(found.hash, found.first[1:], END), ids[text].astype(np.uint64), training[text].astype(np.uint64)], axis=1)
+
+    for some in gathered(rows(), size):
+        words, tokens = np.unique(some[:, 0], return_inverse=True)
+        last = some[some[:, 0] == END]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(parts, dtype=np.int32)), *(pa.array(x, pa.binary()) for x in columns),
-             pa.array([documents.tobytes()] * parts, pa.binary()), pa.array([training.tobytes()] * parts, pa.binary())],
-            ["part", "pairs", "pair_documents", "rare", "rare_documents", "documents", "training"])
-
-
-def _score_part(rows: pa.Table, model: WordCounts) -> pa.Table:
-    """Sums over the tokens that came to this part, per document."""
-    def column(name: str, kind: type) -> list[np.ndarray]:
-        return [np.frombuffer(x, kind) for x in rows[name].to_pylist()]
-
-    documents, training = column("documents", np.int64), np.concatenate(column("training", bool))
-    shift = np.cumsum([0, *map(len, documents)])
-    documents = np.concatenate(documents)
-
-    def occurrences(values: str, places: str) -> tuple[np.ndarray, np.ndarray]:
-        return (np.concatenate([np.cumsum(x, dtype=np.uint64) for x in column(values, np.uint64)]),
-                np.concatenate([x + s for x, s in zip(column(places, np.uint32), shift)]))
-
-    def per_document(places: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(places, weights=values, minlength=len(documents)).astype(float)
-
-    rare, at = occurrences("rare", "rare_documents")
-    words, which = np.unique(rare, return_inverse=True)
-    count = np.bincount(which[training[at]], minlength=len(words))[which]
-    logs = np.log10(count + 0.5)
-    n_rare, known, base = per_document(at), per_document(at, count > 0), per_document(at, logs)
-    score = base.copy()
-
-    pairs, at = occurrences("pairs", "pair_documents")
-    distinct, which = np.unique(pairs, return_inverse=True)
-    count = np.bincount(which[training[at]], minlength=len(distinct))
-    word = (distinct & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            [*(pa.array([_pack(x)], pa.binary()) for x in (words, tokens.astype(np.uint32), last[:, 1].copy(), last[:, 2] > 0)),
+             pa.array([len(some)]), pa.array([int(some[:, 2].sum())])], ["words", "tokens", "documents", "training", "n", "n_training"])
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """The array compressed, its numbers' first bytes before all second ones, so that the mostly empty bytes lie together."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size // width).T).view(kind).reshape(-1)
+
+
+class Block:
+    """The tokens of some documents, with the word before each, and their distinct words and pairs, sorted."""
+
+    def __init__(self, row: dict):
+        self.words, self.tokens = _unpack(row["words"], np.uint64), _unpack(row["tokens"], np.uint32)
+        self.documents = _unpack(row["documents"], np.int64)
+        ends = np.flatnonzero(self.tokens == 0)  # no hash is below END
+        self.document = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
+        self.training = _unpack(row["training"], bool)[self.document]
+        self.before = np.append(np.uint32(0), self.tokens[:-1])
+        half = self.words >> np.uint64(32)
+        self.pairs, self.pair = np.unique((half[self.before] << np.uint64(32)) | half[self.tokens], return_inverse=True)
+
+
+def _deal(values: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of sorted values by part, and where each part begins in it."""
+    part = (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
+    by = np.argsort(part, kind="stable")
+    return by, np.searchsorted(part[by], np.arange(parts + 1, dtype=np.uint64))
+
+
+def _ask(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """The distinct words and pairs of every block with their counts in its training documents, by part."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            block, columns = Block(row), []
+            for values, which in ((block.words, block.tokens), (block.pairs, block.pair)):
+                counts = np.bincount(which[block.training], minlength=len(values)).astype(np.uint32)
+                by, cuts = _deal(values, parts)
+                # Sorted values are sent as steps, which compress well.
+                columns.append([_pack(np.diff(values[by[a:b]], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])])
+                columns.append([_pack(counts[by[a:b]]) for a, b in zip(cuts, cuts[1:])])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), pa.array([row["block"]] * parts, pa.int64()),
+                                              *(pa.array(x, pa.binary()) for x in columns)],
+                                             ["part", "block", "words", "word_counts", "pairs", "pair_counts"])
+
+
+def _answer(rows: pa.Table, scale: np.ndarray) -> pa.Table:
+    """Counts over all blocks of what each block asked for, in its order; and once, how many distinct training words there are."""
+    def added(values: str, counts: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct values, their counts, each asked value's place among them, and where each block's end."""
+        asked = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in rows[values].to_pylist()]
+        distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
+        own = np.concatenate([_unpack(x, np.uint32) for x in rows[counts].to_pylist()])
+        return distinct, np.bincount(place, weights=own, minlength=len(distinct)).astype(np.int64), place, np.cumsum([len(x) for x in asked])[:-1]
+
+    _, counts, place, ends = added("words", "word_counts")
+    word_counts, known = [_pack(x) for x in np.split(counts[place], ends)], int((counts > 0).sum())
+    pairs, counts, place, ends = added("pairs", "pair_counts")
     with tempfile.TemporaryFile() as file:
-        trie = PairTrie.build(file, distinct[count > 0], count[count > 0], model)
-        chance = trie.look_up(distinct)
-    logs = np.where(np.isnan(chance), np.log10(BACKOFF * model.chance[word]), chance)
-    score += per_document(at, logs[which])
-    named = np.where(word == model.rare, 0.0, np.log10(model.counts[word] + 0.5))
-    base += per_document(at, named[which])
-    known += per_document(at, ((word != model.rare) & (model.counts[word] > 0))[which])
-    tokens = per_document(at)
-    use = np.flatnonzero(tokens + n_rare)
-    return pa.table({"doc_id": documents[use], "tokens": tokens[use].astype(np.int64), "known": known[use].astype(np.int64),
-                     "rare": n_rare[use].astype(np.int64), "base": base[use], "score": score[use]})
+        codes = PairTrie(file, pairs[counts > 0], counts[counts > 0], scale).look_up(pairs)
+    return pa.table({"part": rows["part"], "block": rows["block"], "word_counts": pa.array(word_counts, pa.binary()),
+                     "pair_codes": pa.array([_pack(x) for x in np.split(codes[place], ends)], pa.binary()),
+                     "distinct": [known] + [0] * (len(rows) - 1)})
+
+
+def _score_block(rows: pa.Table, answers: pa.Table, parts: int, scale: np.ndarray, smoothed: float) -> pa.Table:
+    """The scores of a block's documents."""
+    block, answers = Block(rows.to_pylist()[0]), answers.sort_by("part")
+
+    def answered(values: np.ndarray, name: str, kind: type) -> np.ndarray:
+        out = np.zeros(len(values), kind)
+        out[_deal(values, parts)[0]] = np.concatenate([_unpack(x, kind) for x in answers[name].to_pylist()])
+        return out
+
+    def per_document(values: np.ndarray | None = None) -> np.ndarray:
+        return np.bincount(block.document, weights=values, minlength=len(block.documents))
+
+    counts, pair = answered(block.words, "word_counts", np.int64), scale[answered(block.pairs, "pair_codes", np.uint8)]
+    word = counts[block.tokens]
+    return pa.table({"doc_id": block.documents, "n_tokens": per_document(), "n_known": per_document(word > 0).astype(np.int64),
+                     "base_score": per_document(np.log10((word + 0.5) / smoothed)),
+                     "score": per_document(np.log10(chances(pair[block.pair], counts[block.before], word, smoothed)))})
 
 
 class EliasFano:
@@ -283,29 +255,23 @@ def _mapped(file, values: np.ndarray) -> np.ndarray:
 
 
 class PairTrie:
-    """Words, and under each its successors with coded log10 probabilities."""
-
-    @classmethod
-    def build(cls, file, pairs: np.ndarray, counts: np.ndarray, model: WordCounts) -> PairTrie:
-        """`pairs` are sorted, each the number of a word in the upper half and of its successor in the lower."""
-        self = cls()
-        before, word = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        self.span = np.uint64(len(model.counts))
-        first = np.flatnonzero(np.diff(before, prepend=-1))
-        self.words = EliasFano(file, before[first].astype(np.uint64))
+    """Words, and under each its successors with coded counts."""
+
+    def __init__(self, file, pairs: np.ndarray, counts: np.ndarray, scale: np.ndarray):
+        """`pairs` are sorted, each half the hash of a word in the upper half and of its successor in the lower; no count is 0."""
+        before, word = pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
+        self.span = np.uint64(1 << 32)
+        first = np.flatnonzero(np.diff(before.astype(np.int64), prepend=-1))
+        self.words = EliasFano(file, before[first])
         self.pointers = EliasFano(file, np.append(first, len(pairs)).astype(np.uint64))
         parent = np.repeat(np.arange(len(first)), np.diff(first, append=len(pairs))).astype(np.uint64)
-        self.successors = EliasFano(file, parent * self.span + word.astype(np.uint64))
-        chance = np.log10((1 - BACKOFF) * counts / model.counts[before] + BACKOFF * model.chance[word])
-        # 256 codes at equal steps between the least and the greatest value: each is at most 0.02 off.
-        low, high = (chance.min(), chance.max()) if len(chance) else (0.0, 0.0)
-        self.values = np.linspace(low, high, 256)
-        self.codes = _mapped(file, np.rint((chance - low) * (255 / max(high - low, 1e-9))).astype(np.uint8))
-        return self
+        self.successors = EliasFano(file, parent * self.span + word)
+        # The nearest code by logarithm.
+        self.codes = _mapped(file, (1 + np.searchsorted(np.sqrt(scale[1:-1] * scale[2:]), counts)).astype(np.uint8))
 
     def look_up(self, pairs: np.ndarray) -> np.ndarray:
-        """log10 probability of each of the sorted pairs; not a number for those that the trie lacks."""
-        out = np.full(len(pairs), np.nan)
+        """The code of each of the sorted pairs; 0 for those that the trie lacks."""
+        out = np.zeros(len(pairs), np.uint8)
         before, start = np.unique(pairs >> np.uint64(32), return_index=True)
         parent, known = self.words.successors(before)
         count = np.diff(start, append=len(pairs))
@@ -316,5 +282,5 @@ class PairTrie:
             at, equal = self.successors.successors(own * self.span + (pairs[place] & np.uint64(0xFFFFFFFF)))
             ends = np.repeat(self.pointers.get(parent[known] + 1), count[known])
             equal &= at < ends.astype(np.int64)
-            out[place[equal]] = self.values[self.codes[at[equal]]]
+            out[place[equal]] = self.codes[at[equal]]
         return out

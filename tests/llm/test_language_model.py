@@ -12,11 +12,12 @@ from contrail.llm import language_model as M
 from tests.llm.corpus import documents, near_copies, words
 
 
-@pytest.mark.parametrize("vocabulary", [1 << 16, 40])
-def test_scores_match_loops_over_tokens(spark, monkeypatch, vocabulary):
+@pytest.mark.parametrize("block", [1 << 20, 500])
+def test_scores_match_loops_over_tokens(spark, monkeypatch, block):
     monkeypatch.setattr(M, "PART_PAIRS", 2000)
+    monkeypatch.setattr(M, "BLOCK_TOKENS", block)
     texts = near_copies(11)
-    scores, train_tokens = M.score_texts(documents(spark, texts), ~(M.F.col("doc_id") % 5 == 1), vocabulary)
+    scores, train_tokens = M.score_texts(documents(spark, texts), ~(M.F.col("doc_id") % 5 == 1))
     got = {r.doc_id: r for r in scores.collect()}
     tokens = [[*words(t, lower=True), None] for t in texts]
     counts = Counter(w for i, own in enumerate(tokens) if i % 5 != 1 for w in own)
@@ -25,24 +26,37 @@ def test_scores_match_loops_over_tokens(spark, monkeypatch, vocabulary):
     for i, own in enumerate(tokens):
         assert got[i].n_tokens == len(own) and got[i].n_known == sum(w in counts for w in own)
         assert got[i].base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in own), rel=1e-9)
-    if vocabulary > v:  # all words are known by name
-        pairs = Counter(p for i, own in enumerate(tokens) if i % 5 != 1 for p in zip([None, *own], own))
-        for i, own in enumerate(tokens):
-            want = 0.0
-            for u, w in zip([None, *own], own):
-                single = (counts[w] + 0.5) / (n + 0.5 * (v + 1))
-                want += math.log10((1 - M.BACKOFF) * (pairs[u, w] / counts[u] if pairs[u, w] else 0) + M.BACKOFF * single)
-            assert got[i].score == pytest.approx(want, abs=0.02 * len(own) + 0.01 * abs(want))
+    pairs = Counter(p for i, own in enumerate(tokens) if i % 5 != 1 for p in zip([None, *own], own))
+    for i, own in enumerate(tokens):
+        want = 0.0
+        for u, w in zip([None, *own], own):
+            single = (counts[w] + 0.5) / (n + 0.5 * (v + 1))
+            want += math.log10((1 - M.BACKOFF) * (pairs[u, w] / counts[u] if pairs[u, w] else 0) + M.BACKOFF * single)
+        assert got[i].score == pytest.approx(want, abs=0.02 * len(own) + 0.01 * abs(want))
+
+
+def test_rare_words_keep_their_successors(spark):
+    """More than half a million invented words occur twice; the successors of rarer ones still count."""
+    texts = [" ".join(f"w{i % 540_000}" for i in range(k, k + 120_000)) for k in range(0, 1_080_000, 120_000)]
+    texts.append(" ".join(f"w{i}" for i in range(598_000, 600_000)))
+    texts += ["w599000 w599001 w599002 w599003", "w599003 w599001 w599000 w599002"]
+    scores, _ = M.score_texts(documents(spark, texts), M.F.col("doc_id") < 10)
+    known, mixed = (r.score for r in scores.where("doc_id >= 10").orderBy("doc_id").collect())
+    assert known > mixed + 3 * 4  # three pairs of the training texts against none
 
 
 def test_chances_after_a_word_add_up_to_one():
-    counts = np.array([5, 3, 2])
-    model = M.WordCounts(np.arange(3, dtype=np.uint64), counts, 14, 5, 4, 18)
-    pairs = np.array([(0 << 32) | w for w in (0, 2, 3, 4)], np.uint64)
+    words, pairs = np.array([5, 3, 2, 4, 0]), np.array([1, 0, 1, 3, 0])  # the last: words never seen
+    assert M.chances(pairs, np.full(5, 5), words, 14 + 0.5 * 5).sum() == pytest.approx(1)
+
+
+def test_trie_returns_codes_near_the_counts():
+    rnd = np.random.default_rng(1)
+    pairs = np.unique(rnd.integers(0, 40, 500).astype(np.uint64) << np.uint64(32) | rnd.integers(0, 1 << 32, 500).astype(np.uint64))
+    counts, scale = rnd.integers(1, 100_000, len(pairs)), M.count_scale(100_000)
     with tempfile.TemporaryFile() as file:
-        found = M.PairTrie.build(file, pairs, np.array([1, 1, 2, 1]), model).look_up(np.arange(5, dtype=np.uint64))
-    total = sum(M.BACKOFF * model.chance[w] if np.isnan(x) else 10 ** x for w, x in enumerate(found))
-    assert np.isnan(found).tolist() == [False, True, False, False, False] and total == pytest.approx(1, abs=0.01)
+        found = scale[M.PairTrie(file, pairs[::2], counts[::2], scale).look_up(pairs)]
+    assert not found[1::2].any() and abs(np.log10(found[::2] / counts[::2])).max() < 0.02
 
 
 def test_elias_fano_finds_and_returns_numbers(monkeypatch):
