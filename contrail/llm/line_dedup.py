@@ -3,8 +3,11 @@
 How many sites a line appears on is first estimated: a HyperLogLog sketch of the sites per line
 hash, built within each task and merged by aggregation, so that a line that a third of all
 documents carry moves one small sketch per task.  Lines whose estimate is too near the threshold to trust are
-counted exactly.  A document that consists mostly of such lines is a copy of a document, not a
-document with boilerplate around it; it is left whole, for near-duplicate removal to judge.
+counted exactly.
+
+Such lines also come from documents that many sites copy.  A copied line has the same lines around it
+wherever it stands, boilerplate has many different ones.  A document that consists mostly of copied lines is
+left whole, for near-duplicate removal to judge; from all others boilerplate goes, however much of them it is.
 """
 
 from __future__ import annotations
@@ -18,8 +21,10 @@ from contrail.session import shared_dir
 
 #: Distinct sites from which on a line is boilerplate.
 MIN_SITES = 10
-#: Most of a document's characters that may go, in percent.
-MAX_REMOVED_PERCENT = 50
+#: A document with a larger share of its characters in copied lines, in percent, is a copy.
+MAX_COPIED_PERCENT = 50
+#: A line is copied if, on either side, it has at most so many different neighbours per 100 times that it appears.
+MAX_NEIGHBOURS_PERCENT = 33
 #: Sketches of 2**11 registers have a standard error of 2.3 %; estimates within four of them are counted exactly.
 SKETCH_BITS = 11
 SKETCH_ERROR = 0.1
@@ -50,12 +55,20 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = M
     """
     shared_dir(docs.sparkSession)
     bad = bounded_broadcast(boilerplate_lines(docs, site, min_sites).checkpoint(eager=True))
-    lines = docs.select("doc_id", F.char_length("text").alias("length"), F.explode(F.split("text", "\n")).alias("line")).select(
-        "doc_id", "length", _key(F.col("line")).alias("line_hash"), (F.char_length("line") + 1).alias("characters"))
-    going = (lines.join(bad, "line_hash").groupBy("doc_id")
-             .agg(F.collect_set("line_hash").alias("_going"), F.count("*").cast("int").alias("_lines"), F.sum("characters").alias("characters"),
-                  F.first("length").alias("length"))
-             .where(100 * F.col("characters") <= MAX_REMOVED_PERCENT * F.col("length")).select("doc_id", "_going", "_lines"))
+    keyed = docs.select("doc_id", F.char_length("text").alias("length"), F.filter(F.transform(F.split("text", "\n"), lambda x: F.struct(
+        _key(x).alias("line_hash"), (F.char_length(x) + 1).alias("characters"))), lambda x: x["line_hash"].isNotNull()).alias("lines"))
+    placed = keyed.select("doc_id", "length", F.explode(F.transform("lines", lambda x, i: F.struct(
+        x["line_hash"].alias("line_hash"), x["characters"].alias("characters"),
+        F.coalesce(F.get("lines", i - 1)["line_hash"], F.lit(0)).alias("before"),
+        F.coalesce(F.get("lines", i + 1)["line_hash"], F.lit(0)).alias("after")))).alias("at")).select("doc_id", "length", "at.*")
+    found = placed.join(bad, "line_hash").checkpoint(eager=True)
+    neighbours = F.greatest(*(F.hll_sketch_estimate(F.hll_sketch_agg(side, SKETCH_BITS)) for side in ("before", "after")))
+    copied = bounded_broadcast(found.groupBy("line_hash").agg((100 * neighbours <= MAX_NEIGHBOURS_PERCENT * F.count("*")).alias("copied"))
+                               .where("copied").checkpoint(eager=True))
+    going = (found.join(copied, "line_hash", "left").groupBy("doc_id")
+             .agg(F.collect_set("line_hash").alias("_going"), F.count("*").cast("int").alias("_lines"),
+                  F.sum(F.when(F.col("copied"), F.col("characters")).otherwise(0)).alias("characters"), F.first("length").alias("length"))
+             .where(100 * F.col("characters") <= MAX_COPIED_PERCENT * F.col("length")).select("doc_id", "_going", "_lines"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains(going["_going"], _key(x)), F.lit(False))), "\n")
     others = [docs[c] for c in docs.columns if c not in ("text", "removed_lines")]
     cleaned = docs.join(going, "doc_id", "left").select(

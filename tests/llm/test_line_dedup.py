@@ -34,7 +34,7 @@ def test_lines_of_many_sites_go(spark):
     for i, text, site, _ in rows:
         lines = (text or "").split("\n")
         gone = [x for x in lines if x.strip() in bad]
-        if text is not None and 100 * sum(len(x) + 1 for x in gone) <= 50 * len(text) and gone:
+        if gone and text != copy:
             cleaned += 1
             assert got[i].text == "\n".join(x for x in lines if x.strip() not in bad) and got[i].removed_lines == len(gone)
         else:  # nothing to remove, or a copy of a document
@@ -42,6 +42,17 @@ def test_lines_of_many_sites_go(spark):
     assert cleaned > 300
 
 
+def test_short_pages_lose_their_boilerplate_and_copies_stay(spark):
+    """Invented pages of 20 sites with one line of their own in a frame of three lines; and an article that each site heads its own way."""
+    frame = "All rights reserved by the owners of these pages", "Terms of use and privacy", "Write to us if anything is amiss"
+    article = "\n".join(f"sentence {j} of an article that many sites print" for j in range(8))
+    pages = [(i, "\n".join([f"own {i}", *frame, f"end {i}"]), f"site{i % 20}") for i in range(60)]
+    prints = [(100 + i, f"printed by {i}\n{article}", f"site{i}") for i in range(20)]
+    docs = spark.createDataFrame(pages + prints, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in L.remove_boilerplate(docs).collect()}
+    assert got == {**{i: f"own {i}\nend {i}" for i, _, _ in pages}, **{i: text for i, text, _ in prints}}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert L.remove_boilerplate(docs).collect() == []
