@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every contrail job expects: a fixed session zone, adaptive execution that sizes
 # shuffle partitions at run time (about 128 MB each, so they fit executor memory without
@@ -58,3 +60,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the shared folder for one run's tables."""
     base = shared_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+@contextmanager
+def scratch_table(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """`rows` written once to a new folder under the shared one and read from there; the folder goes at the end.
+
+    Whatever is computed from the table must be complete by then.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
