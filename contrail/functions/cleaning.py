@@ -7,6 +7,8 @@ job under ANSI mode.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ _CLOCK_12 = r"^(\d{1,2}):(\d{2}) ?([AaPp][Mm])$"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
-def null_tokens(col: Column) -> Column:
-    """NULL when the text is exactly one of the feed's null tokens."""
-    return F.when(col.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(col)
+def null_tokens(col: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """NULL when the text is exactly one of the null tokens."""
+    return F.when(col.isin(*tokens), F.lit(None).cast("string")).otherwise(col)
 
 
 def trim_unicode(col: Column) -> Column:

@@ -7,22 +7,24 @@ so later steps never depend on the physical order of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.config import FEED_FIELDS, FEED_ORDER
+from contrail.config import FEED_FIELDS, FEED_ORDER, NULL_TOKENS
 from contrail.functions import cleaning as C
 from contrail.operators.keys import assign_dense_keys
 from contrail.operators.lookups import bounded_broadcast
-from contrail.session import shared_dir
+from contrail.sources.csv_records import csv_records, text_lines
 from contrail.sources.tables import read_source
 
 
-def resolve_null_tokens(lines: DataFrame) -> DataFrame:
+def resolve_null_tokens(lines: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Replace null tokens in the 17 data fields by NULL; position columns are kept."""
     return lines.select(
         *[F.col(c) for c in lines.columns if c not in FEED_FIELDS],
-        *[C.null_tokens(F.col(f)).alias(f) for f in FEED_FIELDS],
+        *[C.null_tokens(F.col(f), tokens).alias(f) for f in FEED_FIELDS],
     )
 
 
@@ -31,38 +33,25 @@ def read_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return resolve_null_tokens(read_source(spark, source_dir, "flight_csv"))
 
 
-def read_feed_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_feed_csv(spark: SparkSession, paths: str | list[str], null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Read raw landing CSV files into the landing-table shape, as `parse_feed_text` describes."""
-    return parse_feed_text(text_lines(spark.read.text(paths)))
-
-
-def text_lines(files: DataFrame) -> DataFrame:
-    """Lines of text files, read at once or as a stream, with the file and file split they come from."""
-    return files.select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("source_file"),
-                        F.col("_metadata.file_block_start").alias("block"))
+    return parse_feed_text(text_lines(spark.read.text(paths, lineSep="\n")), null_tokens)
 
 
-def parse_feed_text(lines: DataFrame) -> DataFrame:
-    """Feed lines (source_file, line_no and 17 text fields) of raw CSV lines, null tokens resolved.
+def parse_feed_text(lines: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """Feed lines (source_file, line_no and 17 text fields) of the lines of CSV files, `null_tokens` resolved.
 
     The header of each file names its fields, so files may order them differently and have
-    more of them; a file without one of the feed's fields is an error.  line_no is the physical
-    line within its file, blank ones counted, derived from the file split and the row's position
-    inside it, so numbering is distributed: one small row per file split carries the running offsets.
+    more of them; a file without one of the feed's fields is an error.  Quoted values may hold commas, quotes and
+    line breaks.  line_no is the physical line on which a record begins, blank ones counted.
     """
-    shared_dir(lines.sparkSession)
-    raw = lines.withColumn("rid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (raw.groupBy("path", "block").agg(F.min("rid").alias("first"), F.count("*").alias("n"))
-              .select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
-    numbered = (raw.where(F.trim("value") != "").join(bounded_broadcast(splits), ["path", "block"])
-                .select("path", "source_file", "value", (F.col("rid") + F.col("shift")).alias("line_no")))
-    headers = (numbered.groupBy("path").agg(F.min(F.struct("line_no", "value")).alias("header"))
+    records = csv_records(lines)
+    headers = (records.groupBy("path").agg(F.min(F.struct("line_no", "value")).alias("header"))
                .select("path", "header.*").checkpoint(eager=True))
     cells = [f"c{i}" for i in range(1 + (headers.agg(F.max(F.regexp_count("value", F.lit(",")))).first()[0] or 0))]
 
     def with_cells(rows: DataFrame) -> DataFrame:
-        split = F.from_csv("value", ", ".join(f"{c} string" for c in cells), {"escape": '"'})
+        split = F.from_csv("value", ", ".join(f"{c} string" for c in cells), {"escape": '"', "multiLine": "true"})
         return rows.withColumn("split", split).withColumn("cells", F.array(*[F.col("split")[c] for c in cells]))
 
     def place(field: str):
@@ -71,9 +60,9 @@ def parse_feed_text(lines: DataFrame) -> DataFrame:
         return F.when(at > 0, at - 1).otherwise(missing).alias(f"at_{field}")
 
     places = with_cells(headers).select("path", F.col("line_no").alias("header_no"), *[place(f) for f in FEED_FIELDS])
-    rows = numbered.join(bounded_broadcast(places), "path").where("line_no > header_no")
+    rows = records.join(bounded_broadcast(places), "path").where("line_no > header_no")
     return resolve_null_tokens(with_cells(rows).select(
-        "source_file", "line_no", *[F.get("cells", F.col(f"at_{f}")).alias(f) for f in FEED_FIELDS]))
+        "source_file", "line_no", *[F.get("cells", F.col(f"at_{f}")).alias(f) for f in FEED_FIELDS]), null_tokens)
 
 
 def with_feed_pos(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.plans.feed_load import run_feed_load
 from contrail.plans.warehouse import Warehouse
 from contrail.schemas import FEED_TEXT_SCHEMA
-from contrail.sources.feed import parse_feed_text, resolve_null_tokens, text_lines
+from contrail.sources.csv_records import text_lines
+from contrail.sources.feed import parse_feed_text, resolve_null_tokens
 from contrail.streaming.progress import batch_name
 
 
@@ -51,7 +52,7 @@ class FeedStream:
         """Consume every landing file available now, then stop (re-run to continue after new arrivals)."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
         if self.file_format == "csv":
-            stream = text_lines(reader.text(self.landing_dir))
+            stream = text_lines(reader.text(self.landing_dir, lineSep="\n"))
         else:
             stream = reader.schema(FEED_TEXT_SCHEMA).parquet(self.landing_dir)
         query = (stream.writeStream.foreachBatch(self._load_batch)
