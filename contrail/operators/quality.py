@@ -21,8 +21,6 @@ def not_null_violations(spark: SparkSession, tables: dict[str, DataFrame]) -> Da
     """One row per required column: how many of its values are NULL."""
     parts = []
     for table, cols in REQUIRED_COLUMNS.items():
-        if not cols:
-            continue
         counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         parts.append(counts.select(F.explode(F.array(*[
             F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("violations"))

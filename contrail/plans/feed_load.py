@@ -23,8 +23,9 @@ from contrail.functions.calendar import date_key
 from contrail.operators import dimensions as D
 from contrail.operators import facts as X
 from contrail.operators.keys import assign_dense_keys, max_key, row_count
-from contrail.plans.warehouse import UNIT, Warehouse, path_exists
-from contrail.session import scratch_path, shared_dir
+from contrail.plans.versions import path_exists
+from contrail.plans.warehouse import UNIT, Warehouse
+from contrail.session import scratch_table, shared_dir
 from contrail.sources.feed import clean_feed, read_feed_csv
 
 DIMENSIONS = ("dim_date", "dim_airline", "dim_airport", "dim_route", "dim_weather")
@@ -37,7 +38,6 @@ class LoadPlan:
     """A computed, not yet written load."""
 
     source: str
-    units: list[str] | DataFrame
     batch: str
     deltas: dict[str, DataFrame]
     after: dict[str, DataFrame]
@@ -45,6 +45,7 @@ class LoadPlan:
     facts: DataFrame | None
     counts: dict = field(default_factory=dict)
     dimension_unit: str | None = None  # under which its dimension rows are stored, the batch unless named
+    files: DataFrame | None = None  # (unit) the landing files that it applies one by one
 
     @property
     def dimension_rows(self) -> int:
@@ -131,18 +132,19 @@ def _in_use(wh: Warehouse, batch: str) -> bool:
     return False
 
 
-def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str] | DataFrame, batch: str,
-                   source: str = "csv", identity: Sequence[str] = X.FLIGHT_IDENTITY) -> LoadPlan:
+def plan_feed_load(wh: Warehouse, lines: DataFrame, batch: str, source: str = "csv",
+                   identity: Sequence[str] = X.FLIGHT_IDENTITY, files: DataFrame | None = None) -> LoadPlan:
     """Compute a feed load of cleaned `lines` (each tagged with its load_unit) into `wh`; nothing is written.
 
     `batch` names the write: the warehouse is read without any earlier rows of
-    that batch, so re-planning an interrupted batch reproduces it exactly.
+    that batch, so re-planning an interrupted batch reproduces it exactly.  `files` names
+    the load units when there are several.
     """
     shared_dir(wh.spark)
     state, dimension_unit = warehouse_state(wh, batch)
     extracted = lines.count()
     if extracted == 0:
-        return LoadPlan(source, units, batch, {}, {}, None, None,
+        return LoadPlan(source, batch, {}, {}, None, None,
                         {"rows_extracted": 0, "skipped_existing": 0, "skipped_duplicate": 0, "rejected": 0,
                          "rows_loaded": 0, "dimension_rows": 0})
     deltas, after = feed_dimension_deltas(state, lines)
@@ -152,8 +154,7 @@ def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str] | DataFrame
     candidates = X.first_candidates(dated, FEED_ORDER, _FACT_PAYLOAD, identity)
     candidates = X.mark_known(candidates, state["fact_flight"], identity)
     fresh = candidates.where(~F.col("_known"))
-    single = isinstance(units, list) and len(units) == 1
-    staged = X.tag_outcomes(feed_line_keys(fresh, after).withColumn("reason", _reason()), single, identity)
+    staged = X.tag_outcomes(feed_line_keys(fresh, after).withColumn("reason", _reason()), files is None, identity)
     staged = staged.unionByName(candidates.where(F.col("_known")).withColumn("outcome", F.lit("known")),
                                 allowMissingColumns=True).checkpoint(eager=True)
     counts = X.outcome_counts(staged, extracted)
@@ -166,7 +167,7 @@ def plan_feed_load(wh: Warehouse, lines: DataFrame, units: list[str] | DataFrame
             F.lit(None).cast("long").alias("flight_id"), UNIT),
         "flight_key", [F.col(UNIT).asc(), *[F.col(c).asc_nulls_first() for c in identity]], start_after=start, key_type="long")
     counts["dimension_rows"] = sum(row_count(d) for d in deltas.values())
-    return LoadPlan(source, units, batch, deltas, after, staged, facts, counts, dimension_unit)
+    return LoadPlan(source, batch, deltas, after, staged, facts, counts, dimension_unit, files)
 
 
 def write_plan(wh: Warehouse, plan: LoadPlan, stop_before_facts: bool = False, on_missing_key: str = "quarantine") -> None:
@@ -203,7 +204,7 @@ def write_plan(wh: Warehouse, plan: LoadPlan, stop_before_facts: bool = False, o
         return
     if plan.facts is not None and row_count(plan.facts) > 0:
         put("fact_flight", plan.facts)
-    wh.record(plan.source, plan.units, "ok", plan.counts)
+    wh.record(plan.source, plan.batch, "ok", plan.counts, files=plan.files)
 
 
 def run_feed_load(wh: Warehouse, raw_lines: DataFrame, per_file: bool = False,
@@ -219,19 +220,16 @@ def run_feed_load(wh: Warehouse, raw_lines: DataFrame, per_file: bool = False,
     lines = clean_feed(raw_lines)
     batch = batch or wh.next_run(source)
     if per_file:
-        done = wh.finished_units(source)
+        done = wh.finished_files(source)
         lines = lines.join(done, lines["source_file"] == done["unit"], "left_anti").withColumn(UNIT, F.col("source_file"))
     else:
         lines = lines.withColumn(UNIT, F.lit(batch))
     # The source is read and cleaned once; each step of the load then reads the columns it needs.
-    path = scratch_path(wh.spark, "feed-lines")
-    lines.write.parquet(path)
-    lines = wh.spark.read.schema(lines.schema).parquet(path)
-    units = lines.select(F.col(UNIT).alias("unit")).distinct() if per_file else [batch]
-    plan = plan_feed_load(wh, lines, units, batch, source, identity)
-    if plan.counts["rows_extracted"] == 0:
-        return plan
-    write_plan(wh, plan, stop_before_facts, on_missing_key)
+    with scratch_table(lines, "feed-lines") as lines:
+        files = lines.select(F.col(UNIT).alias("unit")).distinct() if per_file else None
+        plan = plan_feed_load(wh, lines, batch, source, identity, files)
+        if plan.counts["rows_extracted"]:
+            write_plan(wh, plan, stop_before_facts, on_missing_key)
     return plan
 
 

@@ -449,15 +449,15 @@ def warehouse_orphan_check(spark, source_dir):
     return Q.orphan_violations(spark, _tables(wh))
 
 
-# An example of a caller's statement: what each source brought for each year.
-FACTS_BY_SOURCE_AND_YEAR = """
-SELECT source, date_key DIV 10000 AS year, count(*) AS facts, count(weather_key) AS with_weather
+# An example of a caller's statement: how many flights of each year were cancelled or have recorded weather.
+FACTS_BY_YEAR = """
+SELECT date_key DIV 10000 AS year, count(*) AS flights, count_if(cancelled_flag) AS cancelled, count(weather_key) AS with_weather
 FROM fact_flight
 GROUP BY ALL
 """
 
 
-def sql_report(spark, source_dir, statement: str = FACTS_BY_SOURCE_AND_YEAR):
+def sql_report(spark, source_dir, statement: str = FACTS_BY_YEAR):
     return R.sql_report(master_warehouse(spark, source_dir)[0], statement)
 
 

@@ -61,7 +61,7 @@ def run_master_load(spark: SparkSession, wh: Warehouse, source_dir: str, loaders
             message = "".join(traceback.format_exception_only(type(err), err)).strip()
             outcomes.append(SourceOutcome(name, "failed", {}, message))
             try:
-                wh.record(name, [f"{name}-failed"], "failed", {}, message)
+                wh.record(name, f"{name}-failed", "failed", {}, message)
             except Exception:
                 pass
     return outcomes

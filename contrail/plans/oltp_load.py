@@ -64,7 +64,7 @@ def plan_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], unit: str, sourc
     extract = oltp_flight_extract(tables).withColumn(UNIT, F.lit(unit)).checkpoint(eager=True)
     extracted = extract.count()
     if extracted == 0:
-        return LoadPlan(source, [unit], unit, {}, {}, None, None,
+        return LoadPlan(source, unit, {}, {}, None, None,
                         {"rows_extracted": 0, "skipped_existing": 0, "skipped_duplicate": 0, "rejected": 0,
                          "rows_loaded": 0, "dimension_rows": 0})
     deltas, after = oltp_dimension_deltas(state, tables, extract, unit)
@@ -90,7 +90,7 @@ def plan_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], unit: str, sourc
             F.lit(None).cast("long").alias("line_no"), "flight_id", UNIT),
         "flight_key", [F.col(c).asc_nulls_first() for c in identity], start_after=start, key_type="long")
     counts["dimension_rows"] = sum(row_count(d) for d in deltas.values())
-    return LoadPlan(source, [unit], unit, deltas, after, staged, facts, counts, dimension_unit)
+    return LoadPlan(source, unit, deltas, after, staged, facts, counts, dimension_unit)
 
 
 def run_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], source: str = "oltp",

@@ -5,8 +5,11 @@ landing file) that wrote the rows.  A load computes its complete delta first,
 then writes parents before children and facts last, each with dynamic partition
 overwrite.  Writing a unit therefore replaces exactly that unit's rows: a unit
 interrupted mid-write is recomputed against the warehouse without its own
-partial rows and written again, never twice.  A load log records finished
-units, so restarted streams and per-file runs skip them.
+partial rows and written again, never twice.  A load log holds one row per load,
+written last, so a load counts as finished as a whole or not at all; restarted streams and
+per-file runs skip the landing files of finished loads.
+
+Stored rows change only by replacing their table with a new version, in one step.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.plans.versions import current_path, path_exists, replace_table
 from contrail.schemas import WAREHOUSE_SCHEMAS
 
 UNIT = "load_unit"
@@ -33,7 +37,7 @@ FACT_LINEAGE = T.StructType([
 
 LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
-    T.StructField("unit", T.StringType()),
+    T.StructField("batch", T.StringType()),
     T.StructField("status", T.StringType()),
     T.StructField("rows_extracted", T.LongType()),
     T.StructField("skipped_existing", T.LongType()),
@@ -43,6 +47,9 @@ LOAD_LOG_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+# Landing files that a load applied one by one; they count once the load is logged.
+FILES_SCHEMA = T.StructType([T.StructField("unit", T.StringType())])
+
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -52,19 +59,14 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` exists on its file system (local, HDFS or an object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def stored_schema(name: str) -> T.StructType:
     """Columns as stored: the declared ones, fact lineage, and the load unit partition."""
     if name == "fact_flight":
         fields = WAREHOUSE_SCHEMAS[name].fields + FACT_LINEAGE.fields
     elif name == "_quarantine":
         fields = QUARANTINE_SCHEMA.fields
+    elif name == "_files":
+        fields = FILES_SCHEMA.fields
     else:
         fields = WAREHOUSE_SCHEMAS[name].fields
     return T.StructType(list(fields) + [T.StructField(UNIT, T.StringType())])
@@ -80,13 +82,14 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 @dataclass
 class Warehouse:
-    """Six warehouse tables, a quarantine table and a load log at `location`."""
+    """Six warehouse tables, a quarantine table, a load log and the landing files loaded, at `location`."""
 
     spark: SparkSession
     location: str
 
     def path(self, table: str) -> str:
-        return os.path.join(self.location, table)
+        """The folder of the table's current version."""
+        return current_path(self.spark, os.path.join(self.location, table))
 
     def create(self) -> "Warehouse":
         """Create the six tables (empty, with their declared columns) where they do not exist yet."""
@@ -96,11 +99,14 @@ class Warehouse:
         return self
 
     def register(self, database: str | None = None) -> None:
-        """Expose the six tables to SQL: as catalog tables of `database`, or as temporary views."""
-        for name in WAREHOUSE_SCHEMAS:
+        """Expose the six tables to SQL as views, temporary ones or those of `database`, with their declared columns.
+
+        Views show the tables as they are now; register again after a table was replaced.
+        """
+        for name, schema in WAREHOUSE_SCHEMAS.items():
             if database:
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION '{self.path(name)}'")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {', '.join(schema.fieldNames())} FROM parquet.`{self.path(name)}`")
             else:
                 self.table(name).createOrReplaceTempView(name)
 
@@ -130,38 +136,42 @@ class Warehouse:
         (rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(UNIT).parquet(self.path(name)))
 
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Let `rows`, all stored columns of a whole table, take the place of the stored ones, in one step."""
+        replace_table(rows.select(*stored_schema(name).fieldNames()), os.path.join(self.location, name), [UNIT])
+
+    def copy(self, location: str) -> "Warehouse":
+        """A warehouse at `location` with the same rows, which can be changed without touching this one."""
+        other = Warehouse(self.spark, location).create()
+        for name in (*WAREHOUSE_SCHEMAS, "_quarantine", "_files"):
+            if path_exists(self.spark, self.path(name)):
+                self.stored(name).write.mode("append").partitionBy(UNIT).parquet(other.path(name))
+        self.log().write.parquet(other.path("_load_log"))
+        return other
+
     def log(self) -> DataFrame:
+        """One row per finished or failed load, with its counts."""
         if not path_exists(self.spark, self.path("_load_log")):
             return self.spark.createDataFrame([], LOAD_LOG_SCHEMA)
         return self.spark.read.schema(LOAD_LOG_SCHEMA).parquet(self.path("_load_log"))
 
-    def record(self, source: str, units: Iterable[str] | DataFrame, status: str, counts: dict | None = None,
-               error: str | None = None) -> None:
-        """Mark load units (names, or a frame with column `unit`) as finished or failed.
+    def record(self, source: str, batch: str, status: str, counts: dict | None = None, error: str | None = None,
+               files: DataFrame | None = None) -> None:
+        """Log the load `batch` as finished or failed, in one row.
 
-        The run's audit counts are stored on a separate summary row whose unit is NULL.
+        `files` (column `unit`) names the landing files that it applied one by one.  They are written first: without the
+        row in the log they don't count.
         """
-        counts = counts or {}
-        summary = [(source, None, status, *[int(counts.get(c, 0)) for c in (
-            "rows_extracted", "skipped_existing", "skipped_duplicate", "rejected", "rows_loaded")], error)]
-        rows = self.spark.createDataFrame(summary, LOAD_LOG_SCHEMA)
-        if isinstance(units, DataFrame):
-            named = units.select(F.col("unit").cast("string").alias("unit"))
-        else:
-            named = self.spark.createDataFrame([(u,) for u in units], "unit string")
-        rows = rows.unionByName(named.select(
-            F.lit(source).alias("source"), "unit", F.lit(status).alias("status"),
-            *[F.lit(0).cast("long").alias(c) for c in ("rows_extracted", "skipped_existing", "skipped_duplicate",
-                                                       "rejected", "rows_loaded")],
-            F.lit(error).cast("string").alias("error")))
-        rows.write.mode("append").parquet(self.path("_load_log"))
-
-    def finished_units(self, source: str) -> DataFrame:
-        """Units of a source already loaded, as a frame with column `unit`."""
-        done = self.log().where((F.col("source") == source) & (F.col("status") == "ok") & F.col("unit").isNotNull())
-        return done.select("unit").distinct()
+        if files is not None:
+            self.write("_files", files.withColumn(UNIT, F.lit(batch)))
+        numbers = [int((counts or {}).get(c, 0)) for c in ("rows_extracted", "skipped_existing", "skipped_duplicate", "rejected", "rows_loaded")]
+        self.spark.createDataFrame([(source, batch, status, *numbers, error)], LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("_load_log"))
+
+    def finished_files(self, source: str) -> DataFrame:
+        """Landing files that finished loads of a source applied one by one, as a frame with column `unit`."""
+        done = self.log().where((F.col("source") == source) & (F.col("status") == "ok")).select(F.col("batch").alias(UNIT))
+        return self.stored("_files").join(done, UNIT, "left_semi").select("unit").distinct()
 
     def next_run(self, source: str) -> str:
-        """A new unit name for a whole-source run: source-1, source-2, ..."""
-        count = self.log().where((F.col("source") == source) & F.col("unit").isNotNull()).select("unit").distinct().count()
-        return f"{source}-{count + 1:06d}"
+        """A new name for a whole-source run: source-1, source-2, ..."""
+        return f"{source}-{self.log().where(F.col('source') == source).select('batch').distinct().count() + 1:06d}"

@@ -30,11 +30,11 @@ def plan_weather_load(wh: Warehouse, replies: DataFrame, unit: str, source: str
               "skipped_duplicate": int(parsed - distinct)}
     if parsed == 0:
         counts.update(skipped_existing=0, rows_loaded=0, dimension_rows=0)
-        return LoadPlan(source, [unit], unit, {}, {}, None, None, counts)
+        return LoadPlan(source, unit, {}, {}, None, None, counts)
     delta = D.weather_delta(existing, readings, null_safe=True)
     loaded = row_count(delta)
     counts.update(skipped_existing=int(distinct - loaded), rows_loaded=int(loaded), dimension_rows=int(loaded))
-    return LoadPlan(source, [unit], unit, {"dim_weather": delta}, {}, None, None, counts, dimension_unit)
+    return LoadPlan(source, unit, {"dim_weather": delta}, {}, None, None, counts, dimension_unit)
 
 
 def run_weather_load(wh: Warehouse, replies: DataFrame, source: str = "weather") -> LoadPlan:
@@ -45,5 +45,5 @@ def run_weather_load(wh: Warehouse, replies: DataFrame, source: str = "weather")
         delta = plan.deltas["dim_weather"]
         if row_count(delta) > 0:
             wh.write("dim_weather", delta.withColumn(UNIT, F.lit(plan.dimension_unit)))
-        wh.record(source, [unit], "ok", plan.counts)
+        wh.record(source, unit, "ok", plan.counts)
     return plan

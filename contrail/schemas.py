@@ -141,16 +141,28 @@ SURROGATE_KEYS = {
     "fact_flight": "flight_key",
 }
 
-# Columns the warehouse declares NOT NULL.
+# Columns that hold a value in every row: the primary keys, and those declared NOT NULL.
 REQUIRED_COLUMNS = {
-    "dim_date": ("full_date",),
-    "dim_airline": ("airline_code", "airline_name"),
-    "dim_airport": ("airport_code", "airport_name"),
-    "dim_route": ("origin_airport_key", "destination_airport_key"),
-    "dim_weather": (),
-    "fact_flight": ("date_key", "airline_key", "route_key"),
+    "dim_date": ("date_key", "full_date"),
+    "dim_airline": ("airline_key", "airline_code", "airline_name"),
+    "dim_airport": ("airport_key", "airport_code", "airport_name"),
+    "dim_route": ("route_key", "origin_airport_key", "destination_airport_key"),
+    "dim_weather": ("weather_key",),
+    "fact_flight": ("flight_key", "date_key", "airline_key", "route_key"),
 }
 
+# Character limits of the warehouse text columns; columns of the same name have the same limit in every table.
+TEXT_LIMITS = {
+    "airline_code": 10, "airport_code": 10,
+    "flight_number": 20, "month_name": 20, "day_name": 20,
+    "weather_condition": 50,
+    "airline_name": 100, "city": 100, "country": 100,
+    "airport_name": 150,
+}
+
+# What an omitted value of a fact counts as.
+DEFAULT_VALUES = {"delay_minutes": "0", "cancelled_flag": "false"}
+
 # Primary and business keys that must be unique.
 UNIQUE_KEYS = (
     ("dim_date", ("date_key",)),

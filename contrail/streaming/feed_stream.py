@@ -1,8 +1,9 @@
 """Continuous feed load: landing files are applied in name order as they arrive.
 
-The file source reads new landing files (oldest first) into micro-batches;
-each batch is loaded with `foreachBatch` as per-file units in file-name order,
-stored under the batch's id.  Spark's checkpoint records which files each
+Each micro-batch holds all landing files that are there and not yet read, and is
+loaded with `foreachBatch` as per-file units in file-name order, stored under the
+batch's id.  There is no limit of files per batch: with one, the file source would choose by time of
+arrival, and among files that arrived together take later names first.  Spark's checkpoint records which files each
 batch held; the warehouse's load log records which files finished.  On
 restart, a batch that was interrupted mid-write is planned again against the
 warehouse without its own partial rows and rewritten; finished files are
@@ -35,7 +36,6 @@ class FeedStream:
     landing_dir: str
     wh: Warehouse
     checkpoint: str
-    files_per_batch: int = 250
     interrupt_batch: int | None = None
     file_format: str = "parquet"  # or csv, for raw landing files
 
@@ -50,7 +50,7 @@ class FeedStream:
 
     def run(self) -> None:
         """Consume every landing file available now, then stop (re-run to continue after new arrivals)."""
-        reader = self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.spark.readStream
         if self.file_format == "csv":
             stream = text_lines(reader.text(self.landing_dir, lineSep="\n"))
         else:

@@ -2,20 +2,22 @@
 
 A streaming aggregate keeps, per hour, the flight count, the departed count
 and the sum of whole-minute delays; its state lives in the checkpoint, so a
-record arriving long after its hour still updates that hour.  Each batch
-upserts the changed hours as a new version; readers take each hour's newest
-version and compute the rounded mean from the exact sums.
+record arriving long after its hour still updates that hour.  Each batch puts the
+changed hours in the place of the stored ones; readers compute the rounded mean
+from the exact sums.  A stream that begins anew, without its checkpoint, counts
+every hour again from the landing files.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.metrics import exact_ratio
 from contrail.operators.extract import minutes_between
+from contrail.plans.versions import CurrentTable
 from contrail.schemas import SOURCE_SCHEMAS
 
 
@@ -26,10 +28,13 @@ class HourlyDelayStream:
     table_dir: str
     checkpoint: str
     files_per_batch: int = 5
+    _table: CurrentTable | None = None
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("version", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self.table_dir))
+        """Put the batch's hours into the table: one current row per hour, replaced as a whole."""
+        self._table = self._table or CurrentTable(self.spark, self.table_dir)
+        stored = self._table.read()
+        self._table.replace(batch if stored is None else stored.join(batch, "hour_start", "left_anti").unionByName(batch))
 
     def run(self) -> None:
         flights = (self.spark.readStream.schema(SOURCE_SCHEMAS["flights"])
@@ -45,8 +50,6 @@ class HourlyDelayStream:
          .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start().awaitTermination())
 
     def table(self) -> DataFrame:
-        rows = self.spark.read.parquet(self.table_dir)
-        newest = Window.partitionBy("hour_start").orderBy(F.desc("version"))
-        latest = rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1")
-        return latest.select("hour_start", "flights", "departed",
-                             exact_ratio(F.col("delay_sum"), F.col("departed")).alias("avg_delay_mins"))
+        """Flights, departed flights and their mean delay per scheduled hour."""
+        return CurrentTable(self.spark, self.table_dir).read().select(
+            "hour_start", "flights", "departed", exact_ratio(F.col("delay_sum"), F.col("departed")).alias("avg_delay_mins"))

@@ -4,18 +4,19 @@
 micro-batch.  `StationLatestStream` keeps, per station, the newest reading as a
 streaming aggregate whose state lives in the checkpoint: the per-station best
 row is a `min` over a struct ordered so that the latest observation wins, so a
-late reply with an older observation can never replace a newer one.  Each
-batch upserts the changed stations into a table of per-batch versions; readers
-take the newest version of every station.
+late reply with an older observation can never replace a newer one.  The same holds where a
+batch meets the table of current readings, so that a stream that begins anew, without its
+checkpoint, changes nothing for the worse.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.plans.versions import CurrentTable
 from contrail.plans.warehouse import UNIT, Warehouse
 from contrail.plans.weather_load import plan_weather_load
 from contrail.operators.keys import row_count
@@ -37,7 +38,7 @@ class WeatherDimensionStream:
         delta = plan.deltas.get("dim_weather")
         if delta is not None and row_count(delta) > 0:
             self.wh.write("dim_weather", delta.withColumn(UNIT, F.lit(plan.dimension_unit)))
-        self.wh.record("weather-stream", [unit], "ok", plan.counts)
+        self.wh.record("weather-stream", unit, "ok", plan.counts)
 
     def run(self) -> None:
         stream = (self.spark.readStream.schema(REPLY_SCHEMA)
@@ -60,6 +61,13 @@ def _best_first(df: DataFrame) -> F.Column:
         "observed_at", "requested_at", "visibility")
 
 
+def _newest(readings: DataFrame) -> DataFrame:
+    """The best reading of every station."""
+    best = readings.groupBy("airport_code").agg(F.min(_best_first(readings)).alias("b"))
+    return best.select("airport_code", "b.observed_at", "b.requested_at", "b.temperature", "b.rainfall", "b.wind_speed",
+                       "b.visibility", "b.weather_condition")
+
+
 @dataclass
 class StationLatestStream:
     spark: SparkSession
@@ -67,25 +75,22 @@ class StationLatestStream:
     table_dir: str
     checkpoint: str
     files_per_batch: int = 200
+    _table: CurrentTable | None = None
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("version", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self.table_dir))
+        """Merge a batch into the table: one current row per station, replaced as a whole."""
+        self._table = self._table or CurrentTable(self.spark, self.table_dir)
+        stored = self._table.read()
+        self._table.replace(_newest(batch if stored is None else stored.unionByName(batch)))
 
     def run(self) -> None:
         replies = (self.spark.readStream.schema(REPLY_SCHEMA)
                    .option("maxFilesPerTrigger", self.files_per_batch).parquet(self.landing_dir))
         readings = parse_replies(replies).where(F.col("observed_at").isNotNull())
-        best = readings.groupBy("airport_code").agg(F.min(_best_first(readings)).alias("b"))
-        out = best.select("airport_code", "b.observed_at", "b.requested_at", "b.temperature", "b.rainfall",
-                          "b.wind_speed", "b.visibility", "b.weather_condition")
+        out = _newest(readings)
         (out.writeStream.outputMode("update").foreachBatch(self._upsert)
          .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start().awaitTermination())
 
     def table(self) -> DataFrame:
-        """The newest version of every station's row."""
-        rows = self.spark.read.parquet(self.table_dir)
-        newest = Window.partitionBy("airport_code").orderBy(F.desc("version"))
-        return (rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1")
-                .select("airport_code", "observed_at", "requested_at", "temperature", "rainfall", "wind_speed",
-                        "visibility", "weather_condition"))
+        """The newest reading of every station."""
+        return CurrentTable(self.spark, self.table_dir).read()
