@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from contrail.config import ON_TIME_THRESHOLD_MINUTES
 
 
-def on_time(delay: Column, cancelled: Column) -> Column:
+def on_time(delay: Column, cancelled: Column, threshold: int = ON_TIME_THRESHOLD_MINUTES) -> Column:
     """A flight is on time when its delay is at most the threshold and it was not cancelled."""
-    return (delay <= ON_TIME_THRESHOLD_MINUTES) & ~cancelled
+    return (delay <= threshold) & ~cancelled
 
 
 def exact_ratio(numerator: Column, denominator: Column, scale_by: int = 1) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,11 +22,11 @@ _CURRENT_SCHEMA = (
 )
 
 
-def wmo_condition(code: Column) -> Column:
-    """Condition name of a WMO weather code; unlisted, absent or NULL codes read as Clear."""
-    mapping = F.create_map(*[x for k, v in WMO_CONDITIONS.items() for x in (F.lit(k), F.lit(v))])
+def wmo_condition(code: Column, conditions: Mapping[int, str] = WMO_CONDITIONS, default: str = WMO_DEFAULT_CONDITION) -> Column:
+    """Condition name of a WMO weather code; unlisted, absent or NULL codes have the `default` name."""
+    mapping = F.create_map(*[x for k, v in conditions.items() for x in (F.lit(k), F.lit(v))])
     whole = F.when(code == F.floor(code), code.try_cast("int"))
-    return F.coalesce(F.try_element_at(mapping, whole), F.lit(WMO_DEFAULT_CONDITION))
+    return F.coalesce(F.try_element_at(mapping, whole), F.lit(default))
 
 
 def plain_decimal_text(x: Column, max_digits: int = 17) -> Column:
@@ -66,7 +68,7 @@ def parse_current(body: Column) -> Column:
     return F.when(current_text.startswith("{"), F.from_json(current_text, _CURRENT_SCHEMA))
 
 
-def reading_columns(current: Column) -> list[Column]:
+def reading_columns(current: Column, conditions: Mapping[int, str] = WMO_CONDITIONS, default: str = WMO_DEFAULT_CONDITION) -> list[Column]:
     """Warehouse-typed weather reading from a parsed "current" struct.
 
     Absent or NULL readings count as 0; values are rounded half to even on the
@@ -80,5 +82,5 @@ def reading_columns(current: Column) -> list[Column]:
         measure("precipitation", 6).alias("rainfall"),
         measure("wind_speed_10m", 6).alias("wind_speed"),
         F.lit(API_VISIBILITY).cast("decimal(6,2)").alias("visibility"),
-        wmo_condition(current["weather_code"]).alias("weather_condition"),
+        wmo_condition(current["weather_code"], conditions, default).alias("weather_condition"),
     ]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.config import CONFIRMED_STATUS
+from contrail.config import CANCELLED_STATUS, CONFIRMED_STATUS
 from contrail.operators.lookups import bounded_broadcast
 
 
@@ -56,19 +56,32 @@ def minutes_between(start, end):
     return F.timestamp_diff("MINUTE", start, end).cast("int")
 
 
-def oltp_flight_extract(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per flight whose airline and airports exist, with effective delay, duration and passengers."""
+def is_cancelled():
+    """Whether an extracted flight's status says cancelled, exactly so, or a cancellation record exists."""
+    return F.col("flight_status").eqNullSafe(F.lit(CANCELLED_STATUS)) | F.col("cancellation_id").isNotNull()
+
+
+def flights_with_delay(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per flight whose airline and airports exist, with its effective delay.
+
+    This is the largest recorded delay, else the minutes from scheduled to actual departure, else 0.
+    """
     joined = flight_master_join(tables["flights"], tables["airlines"], tables["airports"])
     delays = max_delay_per_flight(tables["flight_delays"]).select("flight_id", F.col("delay_minutes").alias("_recorded"))
-    cancels = latest_cancellation_per_flight(tables["flight_cancellations"]).select("flight_id", "cancellation_id")
-    seats = confirmed_bookings(tables["bookings"])
-    out = joined.join(delays, "flight_id", "left").join(cancels, "flight_id", "left").join(seats, "flight_id", "left")
-    return out.select(
+    return joined.join(delays, "flight_id", "left").select(
         "flight_id", "flight_number", "airline_code", "origin_code", "destination_code",
-        "scheduled_departure", "actual_departure", "actual_arrival",
-        F.col("status").alias("flight_status"),
+        "scheduled_departure", "actual_departure", "actual_arrival", F.col("status").alias("flight_status"),
         F.coalesce(F.col("_recorded"), minutes_between(F.col("scheduled_departure"), F.col("actual_departure")),
-                   F.lit(0)).cast("int").alias("delay_minutes"),
+                   F.lit(0)).cast("int").alias("delay_minutes"))
+
+
+def oltp_flight_extract(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per flight whose airline and airports exist, with effective delay, duration and passengers."""
+    cancels = latest_cancellation_per_flight(tables["flight_cancellations"]).select("flight_id", "cancellation_id")
+    seats = confirmed_bookings(tables["bookings"])
+    out = flights_with_delay(tables)
+    return out.join(cancels, "flight_id", "left").join(seats, "flight_id", "left").select(
+        *out.columns,
         F.coalesce(minutes_between(F.col("actual_departure"), F.col("actual_arrival")), F.lit(0)).cast("int")
         .alias("calculated_duration"),
         F.coalesce(F.col("passenger_count"), F.lit(0)).cast("long").alias("passenger_count"),

@@ -23,9 +23,8 @@ from contrail.functions.calendar import date_key
 from contrail.operators import dimensions as D
 from contrail.operators import facts as X
 from contrail.operators.keys import assign_dense_keys, max_key, row_count
-from contrail.plans.versions import path_exists
 from contrail.plans.warehouse import UNIT, Warehouse
-from contrail.session import scratch_table, shared_dir
+from contrail.session import path_exists, scratch_table, shared_dir
 from contrail.sources.feed import clean_feed, read_feed_csv
 
 DIMENSIONS = ("dim_date", "dim_airline", "dim_airport", "dim_route", "dim_weather")
@@ -57,6 +56,16 @@ class LoadPlan:
         return self.staged.where(F.col("outcome") == "rejected")
 
 
+class MissingKeys(ValueError):
+    """A load stopped before its first write, because some of its flights lack a date, airline or route."""
+
+    def __init__(self, plan: LoadPlan, shown: int = 5):
+        self.counts = {**plan.counts, "rows_loaded": 0, "dimension_rows": 0}
+        self.rows = plan.quarantine().select(*[c for c in ("source_file", "line_no", "flight_id", "flight_number", "reason") if c in plan.staged.columns])
+        first = "; ".join(", ".join(f"{k} {v}" for k, v in r.asDict().items() if v is not None) for r in self.rows.limit(shown).collect())
+        super().__init__(f"{plan.counts['rejected']} flights of {plan.source} lack a key; nothing was written. The first: {first}")
+
+
 def concurrently(tasks: dict) -> dict:
     """Run independent Spark actions from driver threads, so small jobs share the cluster."""
     with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
@@ -179,7 +188,7 @@ def write_plan(wh: Warehouse, plan: LoadPlan, stop_before_facts: bool = False, o
     if on_missing_key not in ("quarantine", "fail"):
         raise ValueError(f"on_missing_key is 'quarantine' or 'fail', not {on_missing_key!r}")
     if on_missing_key == "fail" and plan.counts["rejected"]:
-        raise ValueError(f"{plan.counts['rejected']} flights of {plan.source} lack a date, airline or route; nothing was written")
+        raise MissingKeys(plan)
 
     def put(name, rows, unit=plan.batch):
         wh.write(name, rows.withColumn(UNIT, F.lit(unit)))

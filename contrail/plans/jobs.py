@@ -21,7 +21,9 @@ from contrail.operators import extract as E
 from contrail.operators import quality as Q
 from contrail.operators.dedup import first_per_key
 from contrail.plans import reports as R
+from contrail.plans.corrections import backfill_airports
 from contrail.plans.feed_load import feed_line_keys, run_feed_load
+from contrail.plans.flight_insights import departure_weather, reconcile_sources
 from contrail.plans.master import outcomes_frame, run_master_load
 from contrail.plans.oltp_load import run_oltp_load
 from contrail.plans.warehouse import UNIT, Warehouse
@@ -30,7 +32,7 @@ from contrail.schemas import OLTP_TABLES, SOURCE_TABLES, WAREHOUSE_TABLES
 from contrail.session import scratch_path
 from contrail.sources.feed import clean_feed, read_feed, with_feed_pos
 from contrail.sources.tables import read_oltp, read_source
-from contrail.sources.weather import parse_replies, read_replies, request_urls
+from contrail.sources.weather import code_conditions, fetch_once, from_recording, parse_replies, read_replies, request_urls
 
 _loaded: dict[tuple, tuple] = {}
 
@@ -79,6 +81,17 @@ def attempted_master_warehouse(spark: SparkSession, source_dir: str):
     return _memo(spark, source_dir, "master", build)
 
 
+def daily_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse after all three loads, in which a number that flies daily has a fact for every date."""
+    def build():
+        wh = fresh_warehouse(spark, "daily")
+        for outcome in run_master_load(spark, wh, source_dir, identity=("flight_number", "date_key")):
+            if outcome.status != "ok":
+                raise RuntimeError(f"the {outcome.source} load failed: {outcome.error}")
+        return wh
+    return _memo(spark, source_dir, "daily", build)
+
+
 def _clean_lines(spark, source_dir):
     return clean_feed(read_feed(spark, source_dir))
 
@@ -306,6 +319,30 @@ def weather_api_load(spark, source_dir):
         F.when(F.col(UNIT).startswith("weather"), F.lit("api")).otherwise(F.lit("csv")).alias("origin"))
 
 
+def weather_fetch_recorded(spark, source_dir):
+    """The reply of every station, fetched from the stored replies instead of the network."""
+    stations = read_source(spark, source_dir, "weather_stations")
+    return fetch_once(stations, from_recording(read_replies(spark, source_dir)), scratch_path(spark, "fetched"))
+
+
+# Names of reported weather codes that tell snow and thunderstorms apart, by ranges of codes.
+FULL_CONDITIONS = {code: name for name, codes in {
+    "Clear": (0, 1), "Cloudy": (2, 3), "Foggy": (45, 48), "Rain": (*range(51, 68), *range(80, 83)),
+    "Snow": (*range(71, 78), 85, 86), "Thunderstorm": (95, 96, 99)}.items() for code in codes}
+
+
+def weather_code_recode(spark, source_dir):
+    return code_conditions(read_replies(spark, source_dir), FULL_CONDITIONS, "Unknown")
+
+
+def flight_departure_weather(spark, source_dir):
+    return departure_weather(read_oltp(spark, source_dir), read_replies(spark, source_dir))
+
+
+def feed_operations_reconciliation(spark, source_dir):
+    return reconcile_sources(_clean_lines(spark, source_dir), read_oltp(spark, source_dir))
+
+
 # ---- loads ----
 
 def csv_flight_load(spark, source_dir):
@@ -324,6 +361,29 @@ def master_load(spark, source_dir):
     return outcomes_frame(spark, attempted_master_warehouse(spark, source_dir)[1])
 
 
+def strict_master_load(spark, source_dir):
+    """The three loads, each all or nothing: a flight that lacks a key stops its source before the first write."""
+    outcomes = run_master_load(spark, fresh_warehouse(spark, "strict"), source_dir, on_missing_key="fail")
+    return outcomes_frame(spark, outcomes, ["rows_extracted", "rejected", "rows_loaded", "dimension_rows"])
+
+
+def daily_flight_load(spark, source_dir):
+    return R.loaded_flights(daily_warehouse(spark, source_dir))
+
+
+def warehouse_create(spark, source_dir):
+    """The tables' columns and rows after creating them, a feed load, and creating them again, which changes nothing."""
+    wh = fresh_warehouse(spark, "created").create()
+    run_feed_load(wh, read_feed(spark, source_dir))
+    return wh.create().describe()
+
+
+def airport_backfill(spark, source_dir):
+    """dim_airport with real attributes for placeholders, corrected in a copy of the loaded warehouse."""
+    wh = master_warehouse(spark, source_dir)[0].copy(scratch_path(spark, "backfill"))
+    return backfill_airports(wh, read_source(spark, source_dir, "airports"))
+
+
 def _audit_frame(spark, counts):
     from contrail.schemas import AUDIT_SCHEMA
     return spark.createDataFrame([tuple(int(counts.get(f.name, 0)) for f in AUDIT_SCHEMA.fields)], AUDIT_SCHEMA)
@@ -424,6 +484,15 @@ monthly_airline_trend = _report(R.monthly_airline_trend)
 airline_monthly_rank = _report(R.airline_monthly_rank)
 weather_delay_impact = _report(R.weather_delay_impact)
 route_passenger_volume = _report(R.route_passenger_volume)
+fact_lineage = _report(R.fact_lineage)
+
+
+def airline_on_time_curve(spark, source_dir):
+    return R.airline_on_time_curve(daily_warehouse(spark, source_dir))
+
+
+def flight_mart_export(spark, source_dir):
+    return R.export_flight_mart(master_warehouse(spark, source_dir)[0], scratch_path(spark, "flight-mart"))
 
 
 def overnight_flights(spark, source_dir):

@@ -7,12 +7,14 @@ left.  A failing source is reported with its error and does not stop the next.
 from __future__ import annotations
 
 import traceback
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from contrail.plans.feed_load import run_feed_load
+from contrail.operators.facts import FLIGHT_IDENTITY
+from contrail.plans.feed_load import MissingKeys, run_feed_load
 from contrail.plans.oltp_load import run_oltp_load
 from contrail.plans.warehouse import Warehouse
 from contrail.plans.weather_load import run_weather_load
@@ -20,15 +22,7 @@ from contrail.sources.feed import read_feed
 from contrail.sources.tables import read_oltp
 from contrail.sources.weather import read_replies
 
-OUTCOME_SCHEMA = T.StructType([
-    T.StructField("source", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("rows_extracted", T.LongType()),
-    T.StructField("skipped_existing", T.LongType()),
-    T.StructField("skipped_duplicate", T.LongType()),
-    T.StructField("rejected", T.LongType()),
-    T.StructField("rows_loaded", T.LongType()),
-])
+OUTCOME_FIELDS = (T.StructField("source", T.StringType()), T.StructField("status", T.StringType()))
 
 _COUNTS = ("rows_extracted", "skipped_existing", "skipped_duplicate", "rejected", "rows_loaded")
 
@@ -40,16 +34,22 @@ class SourceOutcome:
     counts: dict
     error: str | None = None
 
-    def row(self) -> tuple:
-        return (self.source, self.status, *[int(self.counts.get(c, 0)) for c in _COUNTS])
+    def row(self, columns: Sequence[str] = _COUNTS) -> tuple:
+        return (self.source, self.status, *[int(self.counts.get(c, 0)) for c in columns])
 
 
-def run_master_load(spark: SparkSession, wh: Warehouse, source_dir: str, loaders: dict | None = None) -> list[SourceOutcome]:
-    """Run the three source loads in order; `loaders` may replace a source's load (name -> callable(wh))."""
+def run_master_load(spark: SparkSession, wh: Warehouse, source_dir: str, loaders: dict | None = None,
+                    identity: Sequence[str] = FLIGHT_IDENTITY, on_missing_key: str = "quarantine") -> list[SourceOutcome]:
+    """Run the three source loads in order; `loaders` may replace a source's load (name -> callable(wh)).
+
+    `identity` names the fact columns that tell flights apart.  With on_missing_key="fail" a flight source with a flight that lacks a
+    key is not loaded at all; its outcome then has the counts of what it would have loaded from.
+    """
+    options = {"identity": identity, "on_missing_key": on_missing_key}
     steps = {
-        "csv": lambda w: run_feed_load(w, read_feed(spark, source_dir)),
+        "csv": lambda w: run_feed_load(w, read_feed(spark, source_dir), **options),
         "weather": lambda w: run_weather_load(w, read_replies(spark, source_dir)),
-        "oltp": lambda w: run_oltp_load(w, read_oltp(spark, source_dir)),
+        "oltp": lambda w: run_oltp_load(w, read_oltp(spark, source_dir), **options),
     }
     steps.update(loaders or {})
     outcomes = []
@@ -59,7 +59,7 @@ def run_master_load(spark: SparkSession, wh: Warehouse, source_dir: str, loaders
             outcomes.append(SourceOutcome(name, "ok", plan.counts))
         except Exception as err:
             message = "".join(traceback.format_exception_only(type(err), err)).strip()
-            outcomes.append(SourceOutcome(name, "failed", {}, message))
+            outcomes.append(SourceOutcome(name, "failed", err.counts if isinstance(err, MissingKeys) else {}, message))
             try:
                 wh.record(name, f"{name}-failed", "failed", {}, message)
             except Exception:
@@ -67,6 +67,7 @@ def run_master_load(spark: SparkSession, wh: Warehouse, source_dir: str, loaders
     return outcomes
 
 
-def outcomes_frame(spark: SparkSession, outcomes: list[SourceOutcome]) -> DataFrame:
-    """One row per source: status and audit counts."""
-    return spark.createDataFrame([o.row() for o in outcomes], OUTCOME_SCHEMA)
+def outcomes_frame(spark: SparkSession, outcomes: list[SourceOutcome], columns: Sequence[str] = _COUNTS) -> DataFrame:
+    """One row per source: status and the counts named by `columns`."""
+    schema = T.StructType([*OUTCOME_FIELDS, *(T.StructField(c, T.LongType()) for c in columns)])
+    return spark.createDataFrame([o.row(columns) for o in outcomes], schema)

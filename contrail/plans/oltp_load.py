@@ -14,12 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.config import CANCELLED_STATUS
 from contrail.functions.calendar import date_key
 from contrail.functions.cleaning import trim_unicode
 from contrail.operators import dimensions as D
 from contrail.operators import facts as X
-from contrail.operators.extract import oltp_flight_extract
+from contrail.operators.extract import is_cancelled, oltp_flight_extract
 from contrail.operators.keys import assign_dense_keys, max_key, row_count
 from contrail.plans.feed_load import LoadPlan, concurrently, warehouse_state, write_plan
 from contrail.session import shared_dir
@@ -79,13 +78,12 @@ def plan_oltp_load(wh: Warehouse, tables: dict[str, DataFrame], unit: str, sourc
                                 allowMissingColumns=True).checkpoint(eager=True)
     counts = X.outcome_counts(staged, extracted)
     start = max_key(state["fact_flight"], "flight_key")
-    cancelled = F.col("flight_status").eqNullSafe(F.lit(CANCELLED_STATUS)) | F.col("cancellation_id").isNotNull()
     facts = assign_dense_keys(
         staged.where(F.col("outcome") == "loaded").select(
             "flight_number", "date_key", "airline_key", "route_key", F.lit(None).cast("int").alias("weather_key"),
             F.col("actual_departure").alias("departure_time"), F.col("actual_arrival").alias("arrival_time"),
             "delay_minutes", F.col("calculated_duration").alias("flight_duration_minutes"),
-            F.col("passenger_count").cast("int").alias("passenger_count"), cancelled.alias("cancelled_flag"),
+            F.col("passenger_count").cast("int").alias("passenger_count"), is_cancelled().alias("cancelled_flag"),
             F.lit("oltp").alias("source"), F.lit(None).cast("string").alias("source_file"),
             F.lit(None).cast("long").alias("line_no"), "flight_id", UNIT),
         "flight_key", [F.col(c).asc_nulls_first() for c in identity], start_after=start, key_type="long")

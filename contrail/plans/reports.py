@@ -7,12 +7,16 @@ moves fact rows more than once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.metrics import mean_2dp, on_time, on_time_rate_pct
+from contrail.config import WEATHER_FIELDS
+from contrail.functions.metrics import exact_ratio, mean_2dp, on_time, on_time_rate_pct
 from contrail.operators.lookups import bounded_broadcast
-from contrail.plans.warehouse import Warehouse
+from contrail.plans.versions import replace_table
+from contrail.plans.warehouse import FACT_LINEAGE, Warehouse
 
 
 def _facts(wh: Warehouse) -> DataFrame:
@@ -122,6 +126,61 @@ def route_passenger_volume(wh: Warehouse) -> DataFrame:
         F.coalesce(F.sum(F.col("passenger_count").cast("long")), F.lit(0)).alias("passengers"))
 
 
+def airline_on_time_curve(wh: Warehouse, thresholds: Sequence[int] = (0, 15, 30, 60)) -> DataFrame:
+    """On-time rate per airline code and delay that still counts as on time.
+
+    Facts are counted once, by airline and the smallest threshold that they keep; running sums over these few counts give every rate.
+    """
+    limits = sorted(set(thresholds))
+    place = F.when(F.col("cancelled_flag"), None)
+    for i, limit in enumerate(limits):
+        place = place.when(F.col("delay_minutes") <= limit, i)
+    airlines = bounded_broadcast(wh.table("dim_airline").select("airline_key", "airline_code"))
+    counts = _facts(wh).join(airlines, "airline_key").groupBy("airline_code", place.cast("int").alias("place")).agg(F.count(F.lit(1)).alias("n"))
+    every = counts.groupBy("airline_code").agg(F.sum("n").alias("flights")).select("*", F.posexplode(F.array(*map(F.lit, limits))).alias("place", "threshold_minutes"))
+    up_to = Window.partitionBy("airline_code").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    curve = every.join(counts, ["airline_code", "place"], "left").withColumn("on_time_flights", F.coalesce(F.sum("n").over(up_to), F.lit(0)))
+    return curve.select("airline_code", "threshold_minutes", "flights", "on_time_flights",
+                        exact_ratio(F.col("on_time_flights"), F.col("flights"), 100).alias("on_time_rate_pct"))
+
+
+def loaded_flights(wh: Warehouse) -> DataFrame:
+    """Every fact with its source, date, airline and airports by name instead of by key."""
+    dates = bounded_broadcast(wh.table("dim_date").select("date_key", F.col("full_date").alias("flight_date")))
+    airlines = bounded_broadcast(wh.table("dim_airline").select("airline_key", "airline_code"))
+    facts = wh.stored("fact_flight").join(dates, "date_key").join(airlines, "airline_key").join(bounded_broadcast(_route_codes(wh)), "route_key")
+    return facts.select("flight_number", "flight_date", "source", "airline_code", "origin_code", "destination_code", "departure_time",
+                        "arrival_time", "delay_minutes", "flight_duration_minutes", "passenger_count", "cancelled_flag")
+
+
+def fact_lineage(wh: Warehouse) -> DataFrame:
+    """Every fact with the landing file and line, or the operational flight, that it was loaded from."""
+    return wh.stored("fact_flight").select("flight_key", "flight_number", *FACT_LINEAGE.fieldNames())
+
+
+def flight_mart(wh: Warehouse) -> DataFrame:
+    """Every fact with the attributes of its date, airline, route, airports and weather in one wide row."""
+    def named(table: str, key: str, **columns: str) -> DataFrame:
+        return wh.table(table).select(F.col(key), *[F.col(c).alias(name) for name, c in columns.items()])
+
+    airports = {end: named("dim_airport", "airport_key", **{f"{end}_code": "airport_code", f"{end}_name": "airport_name", f"{end}_country": "country"})
+                .withColumnRenamed("airport_key", f"{end}_airport_key") for end in ("origin", "destination")}
+    routes = wh.table("dim_route").join(airports["origin"], "origin_airport_key").join(airports["destination"], "destination_airport_key")
+    return (_facts(wh).join(bounded_broadcast(named("dim_date", "date_key", full_date="full_date")), "date_key")
+            .join(bounded_broadcast(named("dim_airline", "airline_key", airline_code="airline_code", airline_name="airline_name", airline_country="country")), "airline_key")
+            .join(bounded_broadcast(routes), "route_key").join(bounded_broadcast(wh.table("dim_weather")), "weather_key", "left")
+            .select("flight_key", "flight_number", "full_date", "airline_code", "airline_name", "airline_country",
+                    "origin_code", "origin_name", "origin_country", "destination_code", "destination_name", "destination_country",
+                    *WEATHER_FIELDS, "departure_time", "arrival_time", "delay_minutes", "flight_duration_minutes", "passenger_count", "cancelled_flag"))
+
+
+def export_flight_mart(wh: Warehouse, path: str) -> DataFrame:
+    """Write the flight mart at `path`, divided by year and month, in place of an earlier one; returns the table as written."""
+    mart = flight_mart(wh)
+    written = replace_table(mart.select("*", F.year("full_date").alias("year"), F.month("full_date").alias("month")), path, ["year", "month"])
+    return wh.spark.read.schema(mart.schema).parquet(written).select(*mart.columns)
+
+
 def overnight_flights(wh: Warehouse) -> DataFrame:
     """Facts whose arrival is before departure (both on the flight date), with the arrival moved a day on."""
     facts = _facts(wh)

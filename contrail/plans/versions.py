@@ -12,23 +12,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-_DONE = "_SUCCESS"
-
-
-def _files(spark: SparkSession, path: str):
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return hadoop, hadoop(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+from contrail.session import file_system
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` exists on its file system (local, HDFS or an object store)."""
-    hadoop, files = _files(spark, path)
-    return files.exists(hadoop(path))
+_DONE = "_SUCCESS"
 
 
 def _versions(spark: SparkSession, path: str, mark: str = "") -> list[str]:
     """Folders of the replacements of the table at `path`, oldest first; with `mark`, of those that hold this file."""
-    hadoop, files = _files(spark, path)
+    hadoop, files = file_system(spark, path)
     found = files.globStatus(hadoop(f"{path}.v*{mark and '/' + mark}")) or []
     names = [(s.getPath().getParent() if mark else s.getPath()).getName() for s in found]
     return [f"{path.rsplit('/', 1)[0]}/{name}" for name in sorted(names)]
@@ -67,5 +58,5 @@ class CurrentTable:
         """
         self.written.append(replace_table(rows, self.path))
         while len(self.written) > 2:
-            hadoop, files = _files(self.spark, self.path)
+            hadoop, files = file_system(self.spark, self.path)
             files.delete(hadoop(self.written.pop(0)), True)

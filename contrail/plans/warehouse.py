@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.plans.versions import current_path, path_exists, replace_table
-from contrail.schemas import WAREHOUSE_SCHEMAS
+from contrail.plans.versions import current_path, replace_table
+from contrail.schemas import DEFAULT_VALUES, REQUIRED_COLUMNS, TEXT_LIMITS, WAREHOUSE_SCHEMAS
+from contrail.session import path_exists
 
 UNIT = "load_unit"
 
@@ -98,6 +99,13 @@ class Warehouse:
                 self.spark.createDataFrame([], stored_schema(name)).write.mode("overwrite").parquet(self.path(name))
         return self
 
+    def describe(self) -> DataFrame:
+        """One row per column of the six tables, with its type, text limit, whether it must have a value, default and the table's rows."""
+        columns = [(table, f.name, f.dataType.simpleString(), TEXT_LIMITS.get(f.name), f.name in REQUIRED_COLUMNS[table],
+                    DEFAULT_VALUES.get(f.name), self.stored(table).count()) for table, schema in WAREHOUSE_SCHEMAS.items() for f in self.table(table).schema]
+        return self.spark.createDataFrame(columns, "table_name string, column_name string, data_type string, max_length int, required boolean, "
+                                                   "default_value string, row_count long")
+
     def register(self, database: str | None = None) -> None:
         """Expose the six tables to SQL as views, temporary ones or those of `database`, with their declared columns.
 

@@ -62,6 +62,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's class of paths, and the file system that `path` is on (local, HDFS or an object store)."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return hadoop, hadoop(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when `path` exists on its file system."""
+    hadoop, files = file_system(spark, path)
+    return files.exists(hadoop(path))
+
+
 @contextmanager
 def scratch_table(rows: DataFrame, name: str) -> Iterator[DataFrame]:
     """`rows` written once to a new folder under the shared one and read from there; the folder goes at the end.
@@ -74,5 +86,5 @@ def scratch_table(rows: DataFrame, name: str) -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(rows.schema).parquet(path)
     finally:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        hadoop, files = file_system(spark, path)
+        files.delete(hadoop(path), True)

@@ -20,7 +20,7 @@ from contrail.plans.versions import CurrentTable
 from contrail.plans.warehouse import UNIT, Warehouse
 from contrail.plans.weather_load import plan_weather_load
 from contrail.operators.keys import row_count
-from contrail.sources.weather import REPLY_SCHEMA, parse_replies
+from contrail.sources.weather import REPLY_SCHEMA, newest_reading, parse_replies
 from contrail.streaming.progress import batch_name
 
 
@@ -51,23 +51,6 @@ class WeatherDimensionStream:
             "temperature", "rainfall", "wind_speed", "visibility", "weather_condition", "weather_key")
 
 
-def _best_first(df: DataFrame) -> F.Column:
-    """Ordering struct whose minimum is the newest observation, then newest request, then smallest reading."""
-    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
-    return F.struct(
-        (-F.timestamp_diff("MICROSECOND", epoch, F.col("observed_at"))).alias("o"),
-        (-F.timestamp_diff("MICROSECOND", epoch, F.col("requested_at"))).alias("r"),
-        "temperature", "rainfall", "wind_speed", "weather_condition",
-        "observed_at", "requested_at", "visibility")
-
-
-def _newest(readings: DataFrame) -> DataFrame:
-    """The best reading of every station."""
-    best = readings.groupBy("airport_code").agg(F.min(_best_first(readings)).alias("b"))
-    return best.select("airport_code", "b.observed_at", "b.requested_at", "b.temperature", "b.rainfall", "b.wind_speed",
-                       "b.visibility", "b.weather_condition")
-
-
 @dataclass
 class StationLatestStream:
     spark: SparkSession
@@ -81,13 +64,13 @@ class StationLatestStream:
         """Merge a batch into the table: one current row per station, replaced as a whole."""
         self._table = self._table or CurrentTable(self.spark, self.table_dir)
         stored = self._table.read()
-        self._table.replace(_newest(batch if stored is None else stored.unionByName(batch)))
+        self._table.replace(newest_reading(batch if stored is None else stored.unionByName(batch), ["airport_code"]))
 
     def run(self) -> None:
         replies = (self.spark.readStream.schema(REPLY_SCHEMA)
                    .option("maxFilesPerTrigger", self.files_per_batch).parquet(self.landing_dir))
         readings = parse_replies(replies).where(F.col("observed_at").isNotNull())
-        out = _newest(readings)
+        out = newest_reading(readings, ["airport_code"])
         (out.writeStream.outputMode("update").foreachBatch(self._upsert)
          .option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start().awaitTermination())
 
