@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.lookups import bounded_broadcast
+from contrail.operators.lookups import BROADCAST_ROW_LIMIT, bounded_broadcast
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -23,30 +23,39 @@ def component_roots(edges: DataFrame) -> DataFrame:
     very large star are joined, not collected, so one component may hold most nodes.  Nodes
     without an edge to another node have no row.
     """
-    now = _smaller_to_minimum(edges.where(F.col("src") != F.col("dst"))).checkpoint(eager=True)
+    now = edges.select("src", "dst").where(F.col("src") != F.col("dst")).checkpoint(eager=True)
+    now = _smaller_to_minimum(now, now.count()).checkpoint(eager=True)
     seen = None
     while True:
         state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
         if state == seen or not state[0]:
             break
         seen = state
-        now = _smaller_to_minimum(_larger_to_minimum(now)).checkpoint(eager=True)
+        now = _smaller_to_minimum(_larger_to_minimum(now, state[0]), 2 * state[0]).checkpoint(eager=True)
     roots = now.select(F.col("src").alias("id"), F.col("dst").alias("root"))
     return roots.unionByName(now.select(F.col("dst").alias("id"), F.col("dst").alias("root")).distinct())
 
 
-def _larger_to_minimum(edges: DataFrame) -> DataFrame:
+def _least_neighbour(edges: DataFrame, most: int) -> DataFrame:
+    """(node, least): the smallest `dst` of every `src`; at most `most` rows, which decides how it can be joined.
+
+    A small table is broadcast.  A larger one is stored first: joined as a plain table, it lets Spark split a node with very many edges.
+    """
+    least = edges.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("least"))
+    return bounded_broadcast(least if most <= BROADCAST_ROW_LIMIT else least.checkpoint(eager=True), rows=most)
+
+
+def _larger_to_minimum(edges: DataFrame, count: int) -> DataFrame:
     """Link every node's larger neighbours to the smallest among the node and its neighbours."""
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    least = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("least"))
-    return (both.where(F.col("dst") > F.col("src")).join(least, F.col("src") == F.col("node"))
+    return (both.where(F.col("dst") > F.col("src")).join(_least_neighbour(both, 2 * count), F.col("src") == F.col("node"))
             .select(F.col("dst").alias("src"), F.least("node", "least").alias("dst")))
 
 
-def _smaller_to_minimum(edges: DataFrame) -> DataFrame:
+def _smaller_to_minimum(edges: DataFrame, count: int) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them; edges point from larger to smaller."""
     down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-    least = down.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("least"))
+    least = _least_neighbour(down, count)
     moved = (down.join(least, F.col("src") == F.col("node")).where(F.col("dst") != F.col("least"))
              .select(F.col("dst").alias("src"), F.col("least").alias("dst")))
     return moved.unionByName(least.select(F.col("node").alias("src"), F.col("least").alias("dst"))).distinct()
