@@ -38,7 +38,8 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = 5, percent:
 
     `docs` has `doc_id` and `text`, `items` has `item_id` and `text`; other columns are ignored.  Words are runs of
     letters and digits, with A-Z read as a-z.  Items of fewer than `words` words, blank or null
-    have no shingle and are found nowhere.  Equal items are each found.
+    have no shingle and are found nowhere.  Equal items are each found, and
+    an item without an id is found under a null one.
     """
     items = items.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -70,7 +71,7 @@ class ItemIndex:
 
     def __init__(self, items: pa.Table, words: int):
         self.sets: list[np.ndarray] = []
-        self.ids: list[int] = []
+        self.ids: list[int | None] = []
         for batch in items.to_batches():
             for lo, _, found in read_words(batch["text"], lower=True, separators=PUNCTUATION):
                 hashes, at = found.windows(words)
@@ -107,9 +108,9 @@ def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex, words: int, per
                     want = index.sets[item]
                     shared = int((own[np.minimum(np.searchsorted(own, want), len(own) - 1)] == want).sum())
                     if 100 * shared >= percent * len(want):
-                        rows.append((lo + doc, index.ids[item], shared, len(want)))
-        at_row, item_id, n_shared, n_item = np.array(rows, np.int64).reshape(-1, 4).T
-        yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()).take(pa.array(at_row)), pa.array(item_id),
+                        rows.append((lo + doc, item, shared, len(want)))
+        at_row, item, n_shared, n_item = np.array(rows, np.int64).reshape(-1, 4).T
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()).take(pa.array(at_row)), pa.array(index.ids, pa.int64()).take(pa.array(item)),
                                           pa.array(n_shared), pa.array(n_item)], ["doc_id", "item_id", "n_shared", "n_item"])
 
 

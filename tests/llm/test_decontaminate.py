@@ -50,3 +50,10 @@ def test_empty_tables(spark):
     docs, items = documents(spark, ["a b c d e f"]), spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert D.contained_items(docs.limit(0), items).count() == 0
     assert D.contained_items(docs, items.limit(0)).count() == 0
+
+
+def test_an_item_without_an_id_is_found(spark):
+    items = spark.createDataFrame([(None, "one two three four five"), (7, "a b c d e")], "item_id long, text string")
+    docs = documents(spark, ["x one two three four five", "a b c d e", "nothing of all that here"])
+    assert {(r.doc_id, r.item_id) for r in D.contained_items(docs, items).collect()} == {(0, None), (1, 7)}
+    assert [r.doc_id for r in D.drop_contaminated(docs, items).collect()] == [2]
