@@ -11,6 +11,8 @@ All of it is column functions: no shuffle, and no row needs another one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             .withColumn("candidates", F.when(F.col("text").rlike(CANDIDATE), _matches(CANDIDATE))))
     named = [_spans(F.col(kind), i) for i, kind in enumerate(KINDS[:3])]
     known = base.select("doc_id", "candidates", F.concat(*named).alias("known"))
-    random = F.filter("candidates", lambda c: ~F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])) & _suspicious(c["match"]))
+    random = F.when(F.col("candidates").isNotNull(), F.filter(_apart("candidates", "known"), lambda c: _suspicious(c["match"])))
     return known.select("doc_id", F.array_sort(F.concat("known", _spans(random, 3))).alias("found"))
 
 
@@ -74,20 +76,47 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 _MATCHES = "array<struct<index: int, start: int, end: int, match: string>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """What `join` makes of the first 1, 2, 3 ... of some whole numbers from 0 on, by doubling the span that each place covers."""
+    spans = F.transform(F.sequence(F.lit(0), F.floor(F.log2(F.size(values))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+
+    def double(covered: Column, span: Column) -> Column:
+        return F.zip_with(covered, F.concat(F.array_repeat(F.lit(0), span), F.slice(covered, F.lit(1), F.size(covered) - span)), join)
+
+    return F.when(F.size(values) > 0, F.aggregate(spans, values, double)).otherwise(values)
+
+
 def _matches(pattern: str) -> Column:
     """All matches in `text` in order.  Positions follow from the lengths of the matches and of what lies between them."""
-    between = F.transform(F.split("text", pattern, -1), lambda x: F.char_length(x))
-    steps = F.zip_with(F.regexp_extract_all("text", F.lit(pattern), 0), between, lambda m, gap: F.struct(m.alias("match"), gap.alias("gap")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_MATCHES).alias("found"))
-
-    def add(a: Column, x: Column) -> Column:
-        begin = a["at"] + x["gap"]
-        end = begin + F.char_length(x["match"])
-        one = F.struct(F.size(a["found"]).alias("index"), begin.alias("start"), end.alias("end"), x["match"].alias("match"))
-        more = F.struct(end.alias("at"), F.concat(a["found"], F.array(one).cast(_MATCHES)).alias("found"))
-        return F.when(x["match"].isNull(), a).otherwise(more)  # after the last match
-
-    return F.aggregate(steps, start, add, lambda a: a["found"])
+    found = F.struct(F.regexp_extract_all("text", F.lit(pattern), 0).alias("matches"),
+                     F.transform(F.split("text", pattern, -1), lambda x: F.char_length(x)).alias("between"))
+
+    def placed(f: Column) -> Column:
+        steps = F.zip_with(f["matches"], F.slice(f["between"], F.lit(1), F.size(f["matches"])), lambda m, gap: F.char_length(m) + gap)
+        return _with(_running(steps, lambda a, b: a + b), lambda ends: F.transform(f["matches"], lambda m, i: F.struct(
+            i.alias("index"), (F.get(ends, i) - F.char_length(m)).alias("start"), F.get(ends, i).alias("end"), m.alias("match"))))
+
+    return _with(found, placed)
+
+
+def _apart(matches: str, spans: str) -> Column:
+    """The matches that overlap no span.  Matches don't overlap each other, so in order of their starts a look to both sides is enough."""
+    both = F.array_sort(F.concat(
+        F.transform(spans, lambda k: F.struct(k["start"].alias("start"), F.lit(False).alias("match"), k["end"].alias("end"), F.lit("").alias("text"))),
+        F.transform(matches, lambda m: F.struct(m["start"].alias("start"), F.lit(True).alias("match"), m["end"].alias("end"), m["match"].alias("text")))))
+
+    def free(all_: Column) -> Column:
+        reach = _running(F.transform(all_, lambda x: F.when(x["match"], 0).otherwise(x["end"])), lambda a, b: F.greatest(a, b))
+        return _with(reach, lambda ends: F.filter(F.transform(all_, lambda x, i: F.when(
+            x["match"] & (F.get(ends, i) <= x["start"]) & F.coalesce(F.get(all_, i + 1)["match"] | (F.get(all_, i + 1)["start"] >= x["end"]), F.lit(True)),
+            F.struct(i.alias("index"), x["start"].alias("start"), x["end"].alias("end"), x["text"].alias("match")))), lambda x: x.isNotNull()))
+
+    return _with(both, free)
 
 
 def _suspicious(text: Column) -> Column:
