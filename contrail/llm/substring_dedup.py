@@ -94,7 +94,7 @@ def _anchors(batch: pa.RecordBatch, length: int, seed: int) -> Iterator[np.ndarr
 
 
 def _extend(batches: Iterator[pa.RecordBatch], known: Frequencies, length: int, seed: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Windows around repeated anchors: the first of equal ones by part, and the starts of all others without one."""
+    """Windows around repeated anchors: the first of equal ones, dealt out by window, and the starts of all others."""
     def windows() -> Iterator[np.ndarray]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
@@ -108,12 +108,12 @@ def _extend(batches: Iterator[pa.RecordBatch], known: Frequencies, length: int,
 
     for rows in gathered(windows()):
         first, later = _first(rows[:, 0], rows[:, 1], rows[:, 2].view(np.int64), rows[:, 3])
-        part = first[0] % np.uint64(parts)
+        part = first[1] % np.uint64(parts)  # by window: an anchor may be common to very many different ones
         by = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[by], np.arange(parts + 1, dtype=np.uint64))
         sent = [[x[by[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])] for x in (*first[:3], first[3].astype(np.uint32))]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([*range(parts), int(first[0][0] if len(first[0]) else 0) % parts], pa.int32()),
+            [pa.array([*range(parts), int(first[1][0] if len(first[1]) else 0) % parts], pa.int32()),
              *(pa.array([*x, y], pa.binary()) for x, y in zip(sent, (None, None, later[0].tobytes(), later[1].astype(np.uint32).tobytes())))],
             ["part", "anchors", "windows", "documents", "starts"])
 

@@ -42,3 +42,29 @@ def test_repeats_go_and_first_occurrences_stay(spark):
 
 def test_empty_table(spark):
     assert D.remove_repeats(documents(spark, ["a"]).limit(0)).collect() == []
+
+
+def test_a_phrase_in_very_many_texts_is_spread_over_the_parts():
+    """All windows around one common anchor differ, so they are dealt out evenly."""
+    import numpy as np
+    import pyarrow as pa
+
+    phrase, rnd, parts = None, random.Random(1), 64
+    for i in range(10_000):  # find a phrase whose hash is so small that it is the anchor of most windows that hold it
+        words_ = [f"p{i}x{j}" for j in range(8)]
+        found = next(D.read_words(pa.array([" ".join(words_)])))[2].windows(8)[0][0]
+        if found < np.uint64(1 << 52):
+            phrase = words_
+            break
+    texts = [" ".join([*(f"w{rnd.random()}" for _ in range(12)), *phrase, *(f"w{rnd.random()}" for _ in range(12))]) for _ in range(2000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+
+    class All:
+        def classes(self, values):
+            return np.ones(len(values), np.uint64)
+
+    sizes = np.zeros(parts)
+    for rows in D._extend(iter([batch]), All(), 20, 8, parts):
+        for part, windows in zip(rows["part"].to_pylist()[:parts], rows["windows"].to_pylist()):
+            sizes[part] += len(windows) // 8
+    assert sizes.sum() == 2000 * 13 and sizes.max() < 2 * sizes.mean()
