@@ -179,8 +179,8 @@ def _ordered_sets(batches: Iterator[pa.RecordBatch], words: int, order: Frequenc
         found = list(_sets(batch, words, order))
         rows = pa.array([i for i, _ in found], pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [batch["node"].take(rows), batch["label"].take(rows), batch["tasks"].take(rows),
-             pa.array([x.tobytes() for _, x in found], pa.binary())], ["node", "label", "tasks", "shingles"])
+            [*(batch[c].take(rows) for c in ("family", "node", "label", "tasks")), pa.array([x.tobytes() for _, x in found], pa.binary())],
+            ["family", "node", "label", "tasks", "shingles"])
 
 
 def _family_links(docs: DataFrame, members: DataFrame, ordered, percent: int) -> DataFrame:
@@ -193,13 +193,13 @@ def _family_links(docs: DataFrame, members: DataFrame, ordered, percent: int) ->
 
     def link(chosen: DataFrame) -> DataFrame:
         """Links among the sets of each task in `tasks`; sets of equal `label` are known to be connected."""
-        texts = docs.join(chosen.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id")).select("text", "node", "label", "tasks")
-        sets = texts.mapInArrow(ordered, "node long, label long, tasks array<long>, shingles binary")
-        return (sets.select("node", "label", "shingles", F.explode("tasks").alias("task")).groupBy("task")
+        texts = docs.join(chosen.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id")).select("text", "family", "node", "label", "tasks")
+        sets = texts.mapInArrow(ordered, "family long, node long, label long, tasks array<long>, shingles binary")
+        return (sets.select("family", "node", "label", "shingles", F.explode("tasks").alias("task")).groupBy("task")
                 .applyInArrow(lambda rows: _tree_links(rows, percent), "src long, dst long").checkpoint(eager=True))
 
     own = F.when(small, F.pmod(F.xxhash64("family"), F.lit(tasks))).otherwise(F.xxhash64("family", part))
-    links = link(sized.select("doc_id", "node", F.col("node").alias("label"), F.array(own).alias("tasks")))
+    links = link(sized.select("doc_id", "family", "node", F.col("node").alias("label"), F.array(own).alias("tasks")))
     large = sized.where(~small)
     if large.isEmpty():
         return links
@@ -214,18 +214,22 @@ def _family_links(docs: DataFrame, members: DataFrame, ordered, percent: int) ->
     # One set of each group, so that groups that were dealt over several tasks meet.
     first = labelled().groupBy("family", "label").agg(F.min(F.struct("node", "doc_id", "n")).alias("x")).select("family", "label", "x.*")
     again = first.join(first.groupBy("family").agg(F.sum("n").alias("total")), "family")
-    links = links.unionByName(link(again.select("doc_id", "node", "label", F.array(F.xxhash64("family", part)).alias("tasks"))))
+    links = links.unionByName(link(again.select("doc_id", "family", "node", "label", F.array(F.xxhash64("family", part)).alias("tasks"))))
     # Whatever is left apart by then is compared in full: every part of the family with every part.
     other = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("total") / TREE_SHINGLES) - 1)
     pairs = F.transform(other, lambda x: F.xxhash64("family", F.least(x, part), F.greatest(x, part)))
-    return links.unionByName(link(labelled().select("doc_id", "node", "label", pairs.alias("tasks"))))
+    return links.unionByName(link(labelled().select("doc_id", "family", "node", "label", pairs.alias("tasks"))))
 
 
 def _tree_links(rows: pa.Table, percent: int) -> pa.Table:
-    """Links that join the linked sets of one task into their groups."""
-    nodes, labels = rows["node"].to_numpy(), np.unique(rows["label"].to_numpy(), return_inverse=True)[1]
-    found = tree_join([np.frombuffer(x.as_py(), np.uint64) for x in rows["shingles"]], percent, labels)
-    a, b = np.array(found, np.int64).reshape(-1, 2).T
+    """Links that join the linked sets of one task into their groups; each family has a tree of its own."""
+    nodes, labels, families = (rows[c].to_numpy() for c in ("node", "label", "family"))
+    sets, links = rows["shingles"].to_pylist(), [np.zeros((0, 2), np.int64)]
+    by = np.argsort(families, kind="stable")
+    for own in np.split(by, np.flatnonzero(np.diff(families[by])) + 1):
+        found = tree_join([np.frombuffer(sets[i], np.uint64) for i in own], percent, np.unique(labels[own], return_inverse=True)[1])
+        links.append(own[np.array(found, np.int64).reshape(-1, 2)])
+    a, b = np.concatenate(links).T
     return pa.table({"src": nodes[a], "dst": nodes[b]})
 
 
