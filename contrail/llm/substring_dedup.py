@@ -32,6 +32,8 @@ from contrail.session import shared_dir
 #: Words of a repeat at least, and of the sequences that anchors are chosen from.
 LENGTH = 20
 SEED = 8
+#: Anchors that occur 2**SPREAD_FROM times or more are settled in several parts, twice as many for twice as frequent ones.
+SPREAD_FROM = 8
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -94,7 +96,7 @@ def _anchors(batch: pa.RecordBatch, length: int, seed: int) -> Iterator[np.ndarr
 
 
 def _extend(batches: Iterator[pa.RecordBatch], known: Frequencies, length: int, seed: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Windows around repeated anchors: the first of equal ones, dealt out by window, and the starts of all others."""
+    """Windows around repeated anchors: the first of equal ones by part, and the starts of all others."""
     def windows() -> Iterator[np.ndarray]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
@@ -108,16 +110,22 @@ def _extend(batches: Iterator[pa.RecordBatch], known: Frequencies, length: int,
 
     for rows in gathered(windows()):
         first, later = _first(rows[:, 0], rows[:, 1], rows[:, 2].view(np.int64), rows[:, 3])
-        part = first[1] % np.uint64(parts)  # by window: an anchor may be common to very many different ones
+        part = _part(first[0], first[1], known.classes(first[0]), parts)
         by = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[by], np.arange(parts + 1, dtype=np.uint64))
         sent = [[x[by[a:b]].tobytes() for a, b in zip(cuts, cuts[1:])] for x in (*first[:3], first[3].astype(np.uint32))]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([*range(parts), int(first[1][0] if len(first[1]) else 0) % parts], pa.int32()),
+            [pa.array([*range(parts), int(part[0] if len(part) else 0)], pa.int32()),
              *(pa.array([*x, y], pa.binary()) for x, y in zip(sent, (None, None, later[0].tobytes(), later[1].astype(np.uint32).tobytes())))],
             ["part", "anchors", "windows", "documents", "starts"])
 
 
+def _part(anchors: np.ndarray, windows: np.ndarray, classes: np.ndarray, parts: int) -> np.ndarray:
+    """Which part settles each window: that of its anchor, or for a frequent anchor, which very many windows may have, one of several."""
+    spread = np.uint64(1) << np.clip(classes.astype(np.int64) - SPREAD_FROM, 0, 32).astype(np.uint64)
+    return (anchors + windows % spread) % np.uint64(parts)
+
+
 def _first(anchors: np.ndarray, windows: np.ndarray, documents: np.ndarray, starts: np.ndarray):
     """(The first of all equal windows), and (document, start) of the others."""
     by = np.lexsort((starts, documents, windows, anchors))

@@ -45,7 +45,7 @@ def test_empty_table(spark):
 
 
 def test_a_phrase_in_very_many_texts_is_spread_over_the_parts():
-    """All windows around one common anchor differ, so they are dealt out evenly."""
+    """All windows around one common anchor differ, and are dealt out evenly."""
     import numpy as np
     import pyarrow as pa
 
@@ -60,8 +60,8 @@ def test_a_phrase_in_very_many_texts_is_spread_over_the_parts():
     batch = pa.RecordBatch.from_arrays([pa.array(range(2000), pa.int64()), pa.array(texts)], ["doc_id", "text"])
 
     class All:
-        def classes(self, values):
-            return np.ones(len(values), np.uint64)
+        def classes(self, values):  # the number of binary digits of how often each occurs
+            return np.frexp(np.unique(values, return_counts=True)[1][np.unique(values, return_inverse=True)[1]])[1].astype(np.uint64)
 
     sizes = np.zeros(parts)
     for rows in D._extend(iter([batch]), All(), 20, 8, parts):
