@@ -23,12 +23,12 @@ from contrail.functions.calendar import date_key
 from contrail.operators import dimensions as D
 from contrail.operators import facts as X
 from contrail.operators.keys import assign_dense_keys, max_key, row_count
-from contrail.plans.warehouse import UNIT, Warehouse
+from contrail.plans.warehouse import UNIT, WITHDRAWN, Warehouse
 from contrail.session import path_exists, scratch_table, shared_dir
 from contrail.sources.feed import clean_feed, read_feed_csv
 
 DIMENSIONS = ("dim_date", "dim_airline", "dim_airport", "dim_route", "dim_weather")
-_FACT_PAYLOAD = ("flight_date", "airline_code", "origin_airport", "destination_airport", "departure_time",
+FACT_PAYLOAD = ("flight_date", "airline_code", "origin_airport", "destination_airport", "departure_time",
                  "arrival_time", "delay_minutes", "flight_duration_minutes", "cancelled_flag") + WEATHER_FIELDS
 
 
@@ -107,13 +107,23 @@ def feed_line_keys(rows: DataFrame, after: dict[str, DataFrame]) -> DataFrame:
     return X.attach_weather_key(keyed, after["dim_weather"])
 
 
-def _reason() -> F.Column:
+def missing_key() -> F.Column:
+    """Why a keyed feed line can't be a fact, NULL if it can."""
     return (F.when(F.col("flight_date").isNull(), F.lit("no_date"))
             .when(F.col("airline_key").isNull(), F.lit("no_airline"))
             .when(F.col("origin_airport").isNull() | F.col("destination_airport").isNull() | F.col("route_key").isNull(),
                   F.lit("no_route")))
 
 
+def feed_facts(keyed: DataFrame) -> DataFrame:
+    """Keyed feed lines in the shape of stored facts, still without a key of their own."""
+    return keyed.select(
+        "flight_number", "date_key", "airline_key", "route_key", "weather_key", "departure_time", "arrival_time",
+        "delay_minutes", "flight_duration_minutes", F.lit(None).cast("int").alias("passenger_count"),
+        "cancelled_flag", F.lit("csv").alias("source"), "source_file", "line_no",
+        F.lit(None).cast("long").alias("flight_id"), UNIT)
+
+
 def warehouse_state(wh: Warehouse, batch: str) -> tuple[dict[str, DataFrame], str]:
     """The warehouse tables as `batch` is planned on them, and the unit under which to store its new dimension rows.
 
@@ -160,20 +170,16 @@ def plan_feed_load(wh: Warehouse, lines: DataFrame, batch: str, source: str = "c
     # Reduce to one candidate per flight and unit first, then drop flights already loaded:
     # the join moves distinct flights, not lines, so a hot number costs one row per task.
     dated = lines.withColumn("date_key", F.when(F.col("flight_date").isNotNull(), date_key(F.col("flight_date"))))
-    candidates = X.first_candidates(dated, FEED_ORDER, _FACT_PAYLOAD, identity)
+    candidates = X.first_candidates(dated, FEED_ORDER, FACT_PAYLOAD, identity)
     candidates = X.mark_known(candidates, state["fact_flight"], identity)
     fresh = candidates.where(~F.col("_known"))
-    staged = X.tag_outcomes(feed_line_keys(fresh, after).withColumn("reason", _reason()), files is None, identity)
+    staged = X.tag_outcomes(feed_line_keys(fresh, after).withColumn("reason", missing_key()), files is None, identity)
     staged = staged.unionByName(candidates.where(F.col("_known")).withColumn("outcome", F.lit("known")),
                                 allowMissingColumns=True).checkpoint(eager=True)
     counts = X.outcome_counts(staged, extracted)
     start = max_key(state["fact_flight"], "flight_key")
     facts = assign_dense_keys(
-        staged.where(F.col("outcome") == "loaded").select(
-            "flight_number", "date_key", "airline_key", "route_key", "weather_key", "departure_time", "arrival_time",
-            "delay_minutes", "flight_duration_minutes", F.lit(None).cast("int").alias("passenger_count"),
-            "cancelled_flag", F.lit("csv").alias("source"), "source_file", "line_no",
-            F.lit(None).cast("long").alias("flight_id"), UNIT),
+        feed_facts(staged.where(F.col("outcome") == "loaded")),
         "flight_key", [F.col(UNIT).asc(), *[F.col(c).asc_nulls_first() for c in identity]], start_after=start, key_type="long")
     counts["dimension_rows"] = sum(row_count(d) for d in deltas.values())
     return LoadPlan(source, batch, deltas, after, staged, facts, counts, dimension_unit, files)
@@ -228,6 +234,8 @@ def run_feed_load(wh: Warehouse, raw_lines: DataFrame, per_file: bool = False,
     """
     lines = clean_feed(raw_lines)
     batch = batch or wh.next_run(source)
+    if not wh.log().where(F.col("source") == WITHDRAWN).isEmpty():
+        lines = lines.join(wh.finished_files(WITHDRAWN), F.col("source_file") == F.col("unit"), "left_anti")
     if per_file:
         done = wh.finished_files(source)
         lines = lines.join(done, lines["source_file"] == done["unit"], "left_anti").withColumn(UNIT, F.col("source_file"))

@@ -24,8 +24,10 @@ from contrail.plans import reports as R
 from contrail.plans.corrections import backfill_airports
 from contrail.plans.feed_load import feed_line_keys, run_feed_load
 from contrail.plans.flight_insights import departure_weather, reconcile_sources
+from contrail.plans.history import write_airline_history
 from contrail.plans.master import outcomes_frame, run_master_load
 from contrail.plans.oltp_load import run_oltp_load
+from contrail.plans.upkeep import merge_members, withdraw_files
 from contrail.plans.warehouse import UNIT, Warehouse
 from contrail.plans.weather_load import run_weather_load
 from contrail.schemas import OLTP_TABLES, SOURCE_TABLES, WAREHOUSE_TABLES
@@ -384,6 +386,23 @@ def airport_backfill(spark, source_dir):
     return backfill_airports(wh, read_source(spark, source_dir, "airports"))
 
 
+def warehouse_member_merge(spark, source_dir):
+    """Airlines and airports whose codes differ only in case made one, in a copy of the loaded warehouse."""
+    return merge_members(master_warehouse(spark, source_dir)[0].copy(scratch_path(spark, "merge")))
+
+
+def landing_file_withdrawal(spark, source_dir, prefix: str = "ops_feed_202301"):
+    """The feed's facts after the landing files whose names begin with `prefix` were taken back out, in a copy of the loaded warehouse."""
+    wh = csv_warehouse(spark, source_dir)[0].copy(scratch_path(spark, "withdrawal"))
+    lines = read_feed(spark, source_dir)
+    files = lines.where(F.col("source_file").startswith(prefix)).select(F.col("source_file").alias("unit"))
+    return withdraw_files(wh, lines, files).select("flight_number", "flight_key", "source_file", "line_no", "date_key", "airline_key", "route_key", "reloaded")
+
+
+def airline_name_history(spark, source_dir):
+    return write_airline_history(csv_warehouse(spark, source_dir)[0], read_feed(spark, source_dir))
+
+
 def _audit_frame(spark, counts):
     from contrail.schemas import AUDIT_SCHEMA
     return spark.createDataFrame([tuple(int(counts.get(f.name, 0)) for f in AUDIT_SCHEMA.fields)], AUDIT_SCHEMA)

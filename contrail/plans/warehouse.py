@@ -28,6 +28,9 @@ from contrail.session import path_exists
 
 UNIT = "load_unit"
 
+# Source under which the load log names landing files taken back out; loads skip them.
+WITHDRAWN = "withdrawal"
+
 # Lineage kept with every fact: where it came from (not part of the reported fact columns).
 FACT_LINEAGE = T.StructType([
     T.StructField("source", T.StringType()),
