@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a session and the folder of source tables and returns a DataFrame.
 
 Jobs that need a loaded warehouse build it under the session's shared folder
-(spark.checkpoint.dir), once per session and source folder, so several
-reports over the same load reuse it.  Jobs that show a load's behaviour
+(spark.checkpoint.dir), once per session and state of the source files, so
+several reports over the same load reuse it.  Jobs that show a load's behaviour
 (re-runs, restarts, per-file loads) always start from an empty warehouse.
 """
 
@@ -31,19 +31,20 @@ from contrail.plans.upkeep import merge_members, withdraw_files
 from contrail.plans.warehouse import UNIT, Warehouse
 from contrail.plans.weather_load import run_weather_load
 from contrail.schemas import OLTP_TABLES, SOURCE_TABLES, WAREHOUSE_TABLES
-from contrail.session import scratch_path
+from contrail.session import path_state, scratch_path
 from contrail.sources.feed import clean_feed, read_feed, with_feed_pos
-from contrail.sources.tables import read_oltp, read_source
+from contrail.sources.tables import read_oltp, read_source, source_path
 from contrail.sources.weather import code_conditions, fetch_once, from_recording, parse_replies, read_replies, request_urls
 
 _loaded: dict[tuple, tuple] = {}
 
 
 def _memo(spark: SparkSession, source_dir: str, kind: str, build):
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), kind)
-    if key not in _loaded:
-        _loaded[key] = build()
-    return _loaded[key]
+    key = (spark.sparkContext.applicationId, source_dir, kind)
+    state = [path_state(spark, source_path(source_dir, name)) for name in SOURCE_TABLES]
+    if key not in _loaded or _loaded[key][0] != state:
+        _loaded[key] = state, build()
+    return _loaded[key][1]
 
 
 def fresh_warehouse(spark: SparkSession, name: str = "warehouse") -> Warehouse:
@@ -578,14 +579,34 @@ def airport_traffic_rank(spark, source_dir):
     return rank(master_warehouse(spark, source_dir)[0])
 
 
-def delay_risk_model(spark, source_dir, train_year: int = 2023, score_year: int = 2024):
-    """Fit on one year of departed operational flights, save the model, reload it and score the next year."""
-    from pyspark.ml import PipelineModel
+def delay_risk_model(spark, source_dir, train_year: int = 2023, score_year: int = 2024, model_path: str | None = None):
+    """Fit on one year of departed operational flights, save the model, reload it and score the next year.
 
+    The model is saved at `model_path`, where nothing may be yet, or else in the session's shared folder.
+    """
     from contrail.operators import risk_model as M
 
     rows = M.features(E.oltp_flight_extract(read_oltp(spark, source_dir))).checkpoint(eager=True)
-    model = M.fit(rows.where(F.col("year") == train_year))
-    path = scratch_path(spark, "delay-risk-model")
+    model = _saved(M.fit(rows.where(F.col("year") == train_year)), model_path or scratch_path(spark, "delay-risk-model"))
+    return M.score(model, rows.where(F.col("year") == score_year))
+
+
+def passenger_forecast(spark, source_dir, train_year: int = 2023, score_year: int = 2024, model_path: str | None = None):
+    """Learn from one year's flights how bookings two weeks ahead turn into passengers, and forecast the next year's.
+
+    The model is saved at `model_path`, where nothing may be yet, or else in the session's shared folder.
+    """
+    from contrail.operators import passenger_model as M
+
+    flights, bookings = (read_source(spark, source_dir, name) for name in ("flights", "bookings"))
+    year = F.year("scheduled_departure")
+    model = _saved(M.fit(flights.where(year == train_year), bookings), model_path or scratch_path(spark, "passenger-model"))
+    return M.forecast(model, flights.where(year == score_year), bookings)
+
+
+def _saved(model, path: str):
+    """The model as later jobs will find it: written to `path` and read back."""
+    from pyspark.ml import PipelineModel
+
     model.write().save(path)
-    return M.score(PipelineModel.load(path), rows.where(F.col("year") == score_year))
+    return PipelineModel.load(path)

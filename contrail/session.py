@@ -74,6 +74,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop(path))
 
 
+def path_state(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """When the file or folder at `path` last changed, its files and their bytes; None where there is nothing."""
+    hadoop, files = file_system(spark, path)
+    if not files.exists(hadoop(path)):
+        return None
+    content = files.getContentSummary(hadoop(path))
+    return files.getFileStatus(hadoop(path)).getModificationTime(), content.getFileCount(), content.getLength()
+
+
 @contextmanager
 def scratch_table(rows: DataFrame, name: str) -> Iterator[DataFrame]:
     """`rows` written once to a new folder under the shared one and read from there; the folder goes at the end.
