@@ -1,17 +1,24 @@
 """Score text with a bigram language model kept as an Elias-Fano trie.
 
-The chance of a word after another mixes how often it followed that word with how frequent it is at all:
+The chance of a word after another is taken from how often it followed, less a discount; what the discounts
+save is given to all words by how frequent they are:
 
-    P(w | u) = (1 - BACKOFF) * count(u, w) / count(u) + BACKOFF * count(w) / N      (counts of w smoothed)
+    P(w | u) = max(count(u, w) - D, 0) / count(u) + D * successors(u) / count(u) * P(w)
+
+where successors(u) is how many different words followed u, and P(w) = (count(w) + 0.5) / N, smoothed.
 
 Every word of the corpus has its own counts and successors, and no task holds them all.  Documents
-are gathered into blocks.  A block asks the parts of the model for the counts of its distinct words
-and word pairs, and scores its documents with the answers, so both corpus and model may grow.  A part adds up
-what all blocks counted for the words and pairs that hash to it.  Pairs are spread by both words: the
-successors of a very frequent word lie on all parts, and a block sends a frequent pair once.
+are gathered into blocks, and the model is cut into parts that answer the blocks' questions:
+
+1. Words are dealt to parts by their hash.  A part adds up their counts and numbers them.
+2. Pairs are dealt by both words, so the successors of a very frequent word lie on all parts, and so do the words
+   before it.  A part adds up what the blocks counted, makes a trie of the chances, and looks up what blocks ask.
+3. The parts of words add up how many successors each word has in all tries.
+
+A block sends a pair once, however frequent it is, and nothing to parts that it asks nothing, so rows grow with the text.
 
 A trie has two levels, each a sorted sequence in Elias-Fano form, in a memory-mapped file: the
-words u, and for each its successors w with an eight-bit code for the pair's count.  Successors are made
+words u, and for each its successors w with an eight-bit code for the pair's chance.  Successors are made
 increasing over the whole level by the position of their u, and are found by searching the range that
 the pointers of u (Elias-Fano too) give.
 """
@@ -28,13 +35,13 @@ from pyspark.sql import functions as F
 
 from contrail.llm.frequencies import gathered
 from contrail.llm.sources import read_table
-from contrail.llm.words import read_words
+from contrail.llm.words import mix, read_words
 from contrail.session import shared_dir
 
-#: Share of a word's chance that doesn't depend on the word before.
-BACKOFF = 0.9
+#: Taken from the count of every pair, and given to all words.
+DISCOUNT = 0.75
 #: Tokens of the corpus for each part of the model, about.
-PART_PAIRS = 3_000_000
+PART_TOKENS = 3_000_000
 #: Tokens of a block, about.
 BLOCK_TOKENS = 1_500_000
 #: Stands for the end of a document in place of a word's hash, and as a word before for the start of one.
@@ -56,14 +63,23 @@ def score_texts(docs: DataFrame, training: Column) -> tuple[DataFrame, int]:
     blocks = (own.mapInArrow(lambda batches: _gather_blocks(batches, size), "words binary, tokens binary, documents binary, training binary, n long, n_training long")
               .withColumn("block", F.monotonically_increasing_id()).checkpoint(eager=True))
     n, n_training = (x or 0 for x in blocks.agg(F.sum("n"), F.sum("n_training")).first())
-    parts, scale = 1 + n // PART_PAIRS, count_scale(n_training)
-    answers = (blocks.mapInArrow(lambda batches: _ask(batches, parts),
-                                 "part int, block long, words binary, word_counts binary, pairs binary, pair_counts binary")
-               .groupBy("part").applyInArrow(lambda rows: _answer(rows, scale),
-                                             "part int, block long, word_counts binary, pair_codes binary, distinct long").checkpoint(eager=True))
-    smoothed = n_training + 0.5 * ((answers.agg(F.sum("distinct")).first()[0] or 0) + 1)
+    parts = 1 + n // PART_TOKENS
+    words = (blocks.mapInArrow(lambda batches: _ask_words(batches, parts), "part int, block long, words binary, counts binary")
+             .groupBy("part").applyInArrow(_number_words, "part int, block long, counts binary, ranks binary, distinct long").checkpoint(eager=True))
+    distinct, most = (x or 0 for x in words.agg(F.sum("distinct"), F.max("distinct")).first())
+    numbers, scale = Numbers(parts, max(most, 1)), chance_scale(n_training)
+    pairs = (blocks.groupBy("block").cogroup(words.groupBy("block"))
+             .applyInArrow(lambda block, known: _ask_pairs(block, known, numbers), "part int, block long, pairs binary, counts binary, before binary")
+             .groupBy("part").applyInArrow(lambda rows: _answer_pairs(rows, numbers, scale),
+                                           "part int, block long, codes binary, parents binary, successors binary").checkpoint(eager=True))
+    followed = pairs.where("parents IS NOT NULL").mapInArrow(
+        lambda batches: _deal_successors(batches, parts), "part int, ranks binary, successors binary")
+    words = words.groupBy("part").cogroup(followed.groupBy("part")).applyInArrow(
+        _add_successors, "part int, block long, counts binary, ranks binary, successors binary")
+    answers = words.unionByName(pairs.select("part", "block", "codes"), allowMissingColumns=True)
+    smoothed = n_training + 0.5 * (distinct + 1)
     scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, found: _score_block(block, found, parts, scale, smoothed),
+        lambda block, found: _score_block(block, found, numbers, scale, smoothed),
         "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scores, n_training
 
@@ -76,14 +92,14 @@ def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
                          "base_score", "score")
 
 
-def count_scale(largest: int) -> np.ndarray:
-    """The counts that the codes 0 to 255 stand for: none, and equal steps of the logarithm from 1 on."""
-    return np.append(0.0, np.logspace(0, np.log10(max(largest, 2)), 255))
+def chance_scale(tokens: int) -> np.ndarray:
+    """The chances that the codes 0 to 255 stand for: none, and equal steps of the logarithm up to 1."""
+    return np.append(0.0, np.logspace(np.log10((1 - DISCOUNT) / max(tokens, 1)), 0, 255))
 
 
-def chances(pair: np.ndarray, before: np.ndarray, word: np.ndarray, smoothed: float) -> np.ndarray:
-    """P(w | u) from the counts of the pair, of u and of w, and the smoothed number of all tokens."""
-    return (1 - BACKOFF) * np.minimum(pair, before) / np.maximum(before, 1) + BACKOFF * (word + 0.5) / smoothed
+def chances(pair: np.ndarray, before: np.ndarray, successors: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """P(w | u) from the pair's discounted chance, the count of u and its number of successors, and P(w)."""
+    return pair + np.where(before > 0, DISCOUNT * successors / np.maximum(before, 1), 1.0) * word
 
 
 def _gather_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -117,7 +133,7 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
 
 
 class Block:
-    """The tokens of some documents, with the word before each, and their distinct words and pairs, sorted."""
+    """The tokens of some documents, with the word before each, and their distinct words, sorted."""
 
     def __init__(self, row: dict):
         self.words, self.tokens = _unpack(row["words"], np.uint64), _unpack(row["tokens"], np.uint32)
@@ -126,70 +142,170 @@ class Block:
         self.document = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
         self.training = _unpack(row["training"], bool)[self.document]
         self.before = np.append(np.uint32(0), self.tokens[:-1])
-        half = self.words >> np.uint64(32)
-        self.pairs, self.pair = np.unique((half[self.before] << np.uint64(32)) | half[self.tokens], return_inverse=True)
 
 
-def _deal(values: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of sorted values by part, and where each part begins in it."""
-    part = (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
+class Numbers:
+    """Every training word has a number: its rank among those of its part, times the number of parts, plus its part.
+
+    A pair is known within its part by the number of the first word and the rank of the second.  Both fit in 64 bits
+    as long as the parts, times the square of the most words that one has, do: for corpora of many terabytes.
+    """
+
+    def __init__(self, parts: int, most: int):
+        self.parts, self.most = np.uint64(parts), np.uint64(most)
+
+    def of_pairs(self, block: Block, counts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The block's distinct pairs of training words, by part and then sorted.
+
+        Returns which tokens end such a pair, each one's pair, the pairs, the place of their first word in the block, and where each part begins.
+        """
+        known = (counts[block.tokens] > 0) & (counts[block.before] > 0)
+        size = np.uint64(len(block.words))
+        local, which = np.unique(block.before[known] * size + block.tokens[known], return_inverse=True)
+        before, word = local // size, local % size
+        own = word_parts(block.words, self.parts)
+        number = ranks[before].astype(np.uint64) * self.parts + own[before]
+        pairs = number * self.most + ranks[word].astype(np.uint64)
+        part = (own[word] + mix(number) % self.parts) % self.parts
+        by = np.lexsort((pairs, part))
+        place = np.empty(len(by), np.int64)
+        place[by] = np.arange(len(by))
+        return known, place[which], pairs[by], before[by], np.searchsorted(part[by], np.arange(int(self.parts) + 1, dtype=np.uint64))
+
+
+def word_parts(words: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the model that counts each word."""
+    return (words * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
+
+
+def _by_part(words: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of sorted words by part, and where each part begins in it."""
+    part = word_parts(words, parts)
     by = np.argsort(part, kind="stable")
-    return by, np.searchsorted(part[by], np.arange(parts + 1, dtype=np.uint64))
+    return by, np.searchsorted(part[by], np.arange(int(parts) + 1, dtype=np.uint64))
 
 
-def _ask(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """The distinct words and pairs of every block with their counts in its training documents, by part."""
+def _steps(values: np.ndarray) -> bytes:
+    """Sorted values as steps, which compress well."""
+    return _pack(np.diff(values, prepend=np.uint64(0)))
+
+
+def _sums(steps: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(steps, np.uint64), dtype=np.uint64)
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_unpack(x, kind) for x in column.drop_null().to_pylist())])
+
+
+def _split(values: np.ndarray, lengths: list[int]) -> pa.Array:
+    return pa.array([_pack(x) for x in np.split(values, np.cumsum(lengths)[:-1])], pa.binary())
+
+
+def _ask_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """The distinct words of every block with their counts in its training documents, by part."""
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
-            block, columns = Block(row), []
-            for values, which in ((block.words, block.tokens), (block.pairs, block.pair)):
-                counts = np.bincount(which[block.training], minlength=len(values)).astype(np.uint32)
-                by, cuts = _deal(values, parts)
-                # Sorted values are sent as steps, which compress well.
-                columns.append([_pack(np.diff(values[by[a:b]], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])])
-                columns.append([_pack(counts[by[a:b]]) for a, b in zip(cuts, cuts[1:])])
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts, dtype=np.int32)), pa.array([row["block"]] * parts, pa.int64()),
-                                              *(pa.array(x, pa.binary()) for x in columns)],
-                                             ["part", "block", "words", "word_counts", "pairs", "pair_counts"])
-
-
-def _answer(rows: pa.Table, scale: np.ndarray) -> pa.Table:
-    """Counts over all blocks of what each block asked for, in its order; and once, how many distinct training words there are."""
-    def added(values: str, counts: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct values, their counts, each asked value's place among them, and where each block's end."""
-        asked = [np.cumsum(_unpack(x, np.uint64), dtype=np.uint64) for x in rows[values].to_pylist()]
-        distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
-        own = np.concatenate([_unpack(x, np.uint32) for x in rows[counts].to_pylist()])
-        return distinct, np.bincount(place, weights=own, minlength=len(distinct)).astype(np.int64), place, np.cumsum([len(x) for x in asked])[:-1]
-
-    _, counts, place, ends = added("words", "word_counts")
-    word_counts, known = [_pack(x) for x in np.split(counts[place], ends)], int((counts > 0).sum())
-    pairs, counts, place, ends = added("pairs", "pair_counts")
+            block = Block(row)
+            counts = np.bincount(block.tokens[block.training], minlength=len(block.words)).astype(np.uint32)
+            by, cuts = _by_part(block.words, parts)
+            asked = np.flatnonzero(np.diff(cuts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(asked.astype(np.int32)), pa.array([row["block"]] * len(asked), pa.int64()),
+                 pa.array([_steps(block.words[by[cuts[p]:cuts[p + 1]]]) for p in asked], pa.binary()),
+                 pa.array([_pack(counts[by[cuts[p]:cuts[p + 1]]]) for p in asked], pa.binary())], ["part", "block", "words", "counts"])
+
+
+def _number_words(rows: pa.Table) -> pa.Table:
+    """Counts over all blocks of the words that each block asked for, and their ranks among the part's training words; and once, how many these are."""
+    asked = [_sums(x) for x in rows["words"].to_pylist()]
+    lengths = [len(x) for x in asked]
+    distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.bincount(place, weights=_joined(rows["counts"], np.uint32), minlength=len(distinct)).astype(np.int64)
+    ranks = np.maximum(np.cumsum(counts > 0) - 1, 0).astype(np.uint32)
+    return pa.table({"part": rows["part"], "block": rows["block"], "counts": _split(counts[place], lengths), "ranks": _split(ranks[place], lengths),
+                     "distinct": [int((counts > 0).sum())] + [0] * (len(rows) - 1)})
+
+
+def _answered(block: Block, answers: pa.Table, name: str, kind: type, parts: int) -> np.ndarray:
+    """What the parts, in order, answered about each of the block's words."""
+    out = np.zeros(len(block.words), kind)
+    out[_by_part(block.words, parts)[0]] = _joined(answers[name], kind)
+    return out
+
+
+def _ask_pairs(rows: pa.Table, known: pa.Table, numbers: Numbers) -> pa.Table:
+    """The block's distinct pairs of training words, how often its training documents have them, and how often all have each first word, by part."""
+    block, known = Block(rows.to_pylist()[0]), known.sort_by("part")
+    counts, ranks = (_answered(block, known, name, kind, numbers.parts) for name, kind in (("counts", np.int64), ("ranks", np.uint32)))
+    tokens, which, pairs, before, cuts = numbers.of_pairs(block, counts, ranks)
+    own = np.bincount(which[block.training[tokens]], minlength=len(pairs)).astype(np.uint32)
+    asked = np.flatnonzero(np.diff(cuts))
+    ranges = [slice(cuts[p], cuts[p + 1]) for p in asked]
+    firsts = [before[r][np.diff(before[r].astype(np.int64), prepend=-1) != 0] for r in ranges]
+    return pa.table({"part": pa.array(asked.astype(np.int32)), "block": pa.array([rows["block"][0].as_py()] * len(asked), pa.int64()),
+                     "pairs": pa.array([_steps(pairs[r]) for r in ranges], pa.binary()), "counts": pa.array([_pack(own[r]) for r in ranges], pa.binary()),
+                     "before": pa.array([_pack(counts[x]) for x in firsts], pa.binary())})
+
+
+def _answer_pairs(rows: pa.Table, numbers: Numbers, scale: np.ndarray) -> pa.Table:
+    """The codes of the chances that each block asked for, from the part's trie; and once, how many successors each word has there."""
+    asked = [_sums(x) for x in rows["pairs"].to_pylist()]
+    distinct, first, place = np.unique(np.concatenate(asked), return_index=True, return_inverse=True)
+    counts = np.bincount(place, weights=_joined(rows["counts"], np.uint32), minlength=len(distinct))
+    before = np.concatenate([_unpack(x, np.int64)[np.cumsum(np.diff(own // numbers.most, prepend=np.uint64(1 << 63)) != 0) - 1]
+                             for x, own in zip(rows["before"].to_pylist(), asked)])[first]
+    seen = counts > 0
     with tempfile.TemporaryFile() as file:
-        codes = PairTrie(file, pairs[counts > 0], counts[counts > 0], scale).look_up(pairs)
-    return pa.table({"part": rows["part"], "block": rows["block"], "word_counts": pa.array(word_counts, pa.binary()),
-                     "pair_codes": pa.array([_pack(x) for x in np.split(codes[place], ends)], pa.binary()),
-                     "distinct": [known] + [0] * (len(rows) - 1)})
+        trie = PairTrie(file, distinct[seen], (counts[seen] - DISCOUNT) / before[seen], int(numbers.most), scale)
+        codes = trie.look_up(distinct)
+    parents, successors = np.unique(distinct[seen] // numbers.most, return_counts=True)
+    rest = [None] * (len(rows) - 1)
+    return pa.table({"part": rows["part"], "block": rows["block"], "codes": _split(codes[place], [len(x) for x in asked]),
+                     "parents": pa.array([_steps(parents), *rest], pa.binary()),
+                     "successors": pa.array([_pack(successors.astype(np.uint32)), *rest], pa.binary())})
 
 
-def _score_block(rows: pa.Table, answers: pa.Table, parts: int, scale: np.ndarray, smoothed: float) -> pa.Table:
+def _deal_successors(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """How many successors the words have in one trie, by the part that counts the words."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            number, successors = _sums(row["parents"]), _unpack(row["successors"], np.uint32)
+            part = number % np.uint64(parts)
+            by = np.argsort(part, kind="stable")
+            cuts = np.searchsorted(part[by], np.arange(parts + 1, dtype=np.uint64))
+            ranges = [(p, by[cuts[p]:cuts[p + 1]]) for p in np.flatnonzero(np.diff(cuts))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([p for p, _ in ranges], pa.int32()), pa.array([_steps(number[r] // np.uint64(parts)) for _, r in ranges], pa.binary()),
+                 pa.array([_pack(successors[r]) for _, r in ranges], pa.binary())], ["part", "ranks", "successors"])
+
+
+def _add_successors(words: pa.Table, followed: pa.Table) -> pa.Table:
+    """What was answered about words, with their numbers of successors over all tries."""
+    ranks = [_unpack(x, np.uint32) for x in words["ranks"].to_pylist()]
+    size = 1 + max((int(x.max()) for x in ranks if len(x)), default=0)
+    at = np.concatenate([np.zeros(0, np.uint64), *(_sums(x) for x in followed["ranks"].to_pylist())]).astype(np.int64)
+    total = np.bincount(at, weights=_joined(followed["successors"], np.uint32), minlength=size).astype(np.int64)
+    return words.select(["part", "block", "counts", "ranks"]).append_column("successors", pa.array([_pack(total[x]) for x in ranks], pa.binary()))
+
+
+def _score_block(rows: pa.Table, answers: pa.Table, numbers: Numbers, scale: np.ndarray, smoothed: float) -> pa.Table:
     """The scores of a block's documents."""
     block, answers = Block(rows.to_pylist()[0]), answers.sort_by("part")
 
-    def answered(values: np.ndarray, name: str, kind: type) -> np.ndarray:
-        out = np.zeros(len(values), kind)
-        out[_deal(values, parts)[0]] = np.concatenate([_unpack(x, kind) for x in answers[name].to_pylist()])
-        return out
-
     def per_document(values: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(block.document, weights=values, minlength=len(block.documents))
 
-    counts, pair = answered(block.words, "word_counts", np.int64), scale[answered(block.pairs, "pair_codes", np.uint8)]
-    word = counts[block.tokens]
-    return pa.table({"doc_id": block.documents, "n_tokens": per_document(), "n_known": per_document(word > 0).astype(np.int64),
-                     "base_score": per_document(np.log10((word + 0.5) / smoothed)),
-                     "score": per_document(np.log10(chances(pair[block.pair], counts[block.before], word, smoothed)))})
+    counts, ranks, successors = (_answered(block, answers, name, kind, numbers.parts)
+                                 for name, kind in (("counts", np.int64), ("ranks", np.uint32), ("successors", np.int64)))
+    tokens, which, *_ = numbers.of_pairs(block, counts, ranks)
+    pair = np.zeros(len(block.tokens))
+    pair[tokens] = scale[_joined(answers["codes"], np.uint8)][which]
+    word = (counts[block.tokens] + 0.5) / smoothed
+    return pa.table({"doc_id": block.documents, "n_tokens": per_document(), "n_known": per_document(counts[block.tokens] > 0).astype(np.int64),
+                     "base_score": per_document(np.log10(word)),
+                     "score": per_document(np.log10(chances(pair, counts[block.before], successors[block.before], word)))})
 
 
 class EliasFano:
@@ -255,31 +371,31 @@ def _mapped(file, values: np.ndarray) -> np.ndarray:
 
 
 class PairTrie:
-    """Words, and under each its successors with coded counts."""
+    """Words, and under each its successors with coded chances."""
 
-    def __init__(self, file, pairs: np.ndarray, counts: np.ndarray, scale: np.ndarray):
-        """`pairs` are sorted, each half the hash of a word in the upper half and of its successor in the lower; no count is 0."""
-        before, word = pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
-        self.span = np.uint64(1 << 32)
-        first = np.flatnonzero(np.diff(before.astype(np.int64), prepend=-1))
+    def __init__(self, file, pairs: np.ndarray, chance: np.ndarray, span: int, scale: np.ndarray):
+        """`pairs` are sorted, each the number of a word times `span` plus that of its successor, which is below `span`; no chance is 0."""
+        self.span = np.uint64(span)
+        before, word = pairs // self.span, pairs % self.span
+        first = np.flatnonzero(np.diff(before, prepend=before[:1] + np.uint64(1)))
         self.words = EliasFano(file, before[first])
         self.pointers = EliasFano(file, np.append(first, len(pairs)).astype(np.uint64))
         parent = np.repeat(np.arange(len(first)), np.diff(first, append=len(pairs))).astype(np.uint64)
         self.successors = EliasFano(file, parent * self.span + word)
         # The nearest code by logarithm.
-        self.codes = _mapped(file, (1 + np.searchsorted(np.sqrt(scale[1:-1] * scale[2:]), counts)).astype(np.uint8))
+        self.codes = _mapped(file, (1 + np.searchsorted(np.sqrt(scale[1:-1] * scale[2:]), chance)).astype(np.uint8))
 
     def look_up(self, pairs: np.ndarray) -> np.ndarray:
         """The code of each of the sorted pairs; 0 for those that the trie lacks."""
         out = np.zeros(len(pairs), np.uint8)
-        before, start = np.unique(pairs >> np.uint64(32), return_index=True)
+        before, start = np.unique(pairs // self.span, return_index=True)
         parent, known = self.words.successors(before)
         count = np.diff(start, append=len(pairs))
         place = np.flatnonzero(np.repeat(known, count))
         if len(place):
             # Within the range of its parent a successor is found by its number relative to the parent's.
             own = np.repeat(parent[known], count[known]).astype(np.uint64)
-            at, equal = self.successors.successors(own * self.span + (pairs[place] & np.uint64(0xFFFFFFFF)))
+            at, equal = self.successors.successors(own * self.span + pairs[place] % self.span)
             ends = np.repeat(self.pointers.get(parent[known] + 1), count[known])
             equal &= at < ends.astype(np.int64)
             out[place[equal]] = self.codes[at[equal]]

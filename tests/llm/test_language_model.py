@@ -14,7 +14,7 @@ from tests.llm.corpus import documents, near_copies, words
 
 @pytest.mark.parametrize("block", [1 << 20, 500])
 def test_scores_match_loops_over_tokens(spark, monkeypatch, block):
-    monkeypatch.setattr(M, "PART_PAIRS", 2000)
+    monkeypatch.setattr(M, "PART_TOKENS", 2000)
     monkeypatch.setattr(M, "BLOCK_TOKENS", block)
     texts = near_copies(11)
     scores, train_tokens = M.score_texts(documents(spark, texts), ~(M.F.col("doc_id") % 5 == 1))
@@ -27,12 +27,14 @@ def test_scores_match_loops_over_tokens(spark, monkeypatch, block):
         assert got[i].n_tokens == len(own) and got[i].n_known == sum(w in counts for w in own)
         assert got[i].base_score == pytest.approx(sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in own), rel=1e-9)
     pairs = Counter(p for i, own in enumerate(tokens) if i % 5 != 1 for p in zip([None, *own], own))
+    successors = Counter(u for u, _ in pairs)
     for i, own in enumerate(tokens):
         want = 0.0
         for u, w in zip([None, *own], own):
             single = (counts[w] + 0.5) / (n + 0.5 * (v + 1))
-            want += math.log10((1 - M.BACKOFF) * (pairs[u, w] / counts[u] if pairs[u, w] else 0) + M.BACKOFF * single)
-        assert got[i].score == pytest.approx(want, abs=0.02 * len(own) + 0.01 * abs(want))
+            saved = M.DISCOUNT * successors[u] / counts[u] if counts[u] else 1
+            want += math.log10((max(pairs[u, w] - M.DISCOUNT, 0) / counts[u] if counts[u] else 0) + saved * single)
+        assert got[i].score == pytest.approx(want, abs=0.01 * len(own))
 
 
 def test_rare_words_keep_their_successors(spark):
@@ -47,16 +49,34 @@ def test_rare_words_keep_their_successors(spark):
 
 def test_chances_after_a_word_add_up_to_one():
     words, pairs = np.array([5, 3, 2, 4, 0]), np.array([1, 0, 1, 3, 0])  # the last: words never seen
-    assert M.chances(pairs, np.full(5, 5), words, 14 + 0.5 * 5).sum() == pytest.approx(1)
+    pair, single = np.maximum(pairs - M.DISCOUNT, 0) / 5, (words + 0.5) / (14 + 0.5 * 5)
+    assert M.chances(pair, np.full(5, 5), np.full(5, 3), single).sum() == pytest.approx(1)
+    assert M.chances(np.zeros(5), np.zeros(5), np.zeros(5), single).sum() == pytest.approx(1)  # after a word never seen
 
 
-def test_trie_returns_codes_near_the_counts():
+def test_trie_returns_codes_near_the_chances():
     rnd = np.random.default_rng(1)
-    pairs = np.unique(rnd.integers(0, 40, 500).astype(np.uint64) << np.uint64(32) | rnd.integers(0, 1 << 32, 500).astype(np.uint64))
-    counts, scale = rnd.integers(1, 100_000, len(pairs)), M.count_scale(100_000)
+    span = 100_003
+    pairs = np.unique(rnd.integers(0, 40, 500).astype(np.uint64) * np.uint64(span) + rnd.integers(0, span, 500).astype(np.uint64))
+    chance, scale = 10 ** rnd.uniform(-5, 0, len(pairs)), M.chance_scale(100_000)
     with tempfile.TemporaryFile() as file:
-        found = scale[M.PairTrie(file, pairs[::2], counts[::2], scale).look_up(pairs)]
-    assert not found[1::2].any() and abs(np.log10(found[::2] / counts[::2])).max() < 0.02
+        found = scale[M.PairTrie(file, pairs[::2], chance[::2], span, scale).look_up(pairs)]
+    assert not found[1::2].any() and abs(np.log10(found[::2] / chance[::2])).max() < 0.02
+
+
+def test_frequent_words_are_spread_over_the_parts():
+    """One invented word stands before and after 20,000 others."""
+    other = np.sort(np.random.default_rng(2).integers(1, 1 << 63, 20_000, dtype=np.uint64))
+    words = np.concatenate([[M.END], other]).astype(np.uint64)
+    tokens = np.column_stack([np.full(19_999, 1), np.arange(2, 20_001)]).reshape(-1)
+    row = {"words": M._pack(words), "tokens": M._pack(np.append(tokens, 0).astype(np.uint32)), "documents": M._pack(np.array([5])),
+           "training": M._pack(np.array([True]))}
+    ranks = np.zeros(len(words), np.uint32)
+    for part in range(16):
+        own = np.flatnonzero(M.word_parts(words, 16) == part)
+        ranks[own] = np.arange(len(own))
+    cuts = M.Numbers(16, int(ranks.max()) + 1).of_pairs(M.Block(row), np.ones(len(words), np.int64), ranks)[-1]
+    assert cuts[-1] == 40_000 - 1 and np.diff(cuts).max() < 1.2 * cuts[-1] / 16
 
 
 def test_elias_fano_finds_and_returns_numbers(monkeypatch):
