@@ -10,7 +10,7 @@ where successors(u) is how many different words followed u, and P(w) = (count(w)
 Every word of the corpus has its own counts and successors, and no task holds them all.  Documents
 are gathered into blocks, and the model is cut into parts that answer the blocks' questions:
 
-1. Words are dealt to parts by their hash.  A part adds up their counts and numbers them.
+1. Words are dealt to parts by ranges of their hashes.  A part adds up their counts and numbers them in this order.
 2. Pairs are dealt by both words, so the successors of a very frequent word lie on all parts, and so do the words
    before it.  A part adds up what the blocks counted, makes a trie of the chances, and looks up what blocks ask.
 3. The parts of words add up how many successors each word has in all tries.
@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,17 +69,18 @@ def score_texts(docs: DataFrame, training: Column) -> tuple[DataFrame, int]:
              .groupBy("part").applyInArrow(_number_words, "part int, block long, counts binary, ranks binary, distinct long").checkpoint(eager=True))
     distinct, most = (x or 0 for x in words.agg(F.sum("distinct"), F.max("distinct")).first())
     numbers, scale = Numbers(parts, max(most, 1)), chance_scale(n_training)
-    pairs = (blocks.groupBy("block").cogroup(words.groupBy("block"))
+    texts = blocks.drop("words", "n", "n_training")  # answers tell all that is needed about the words
+    pairs = (texts.groupBy("block").cogroup(words.groupBy("block"))
              .applyInArrow(lambda block, known: _ask_pairs(block, known, numbers), "part int, block long, pairs binary, counts binary, before binary")
              .groupBy("part").applyInArrow(lambda rows: _answer_pairs(rows, numbers, scale),
                                            "part int, block long, codes binary, parents binary, successors binary").checkpoint(eager=True))
     followed = pairs.where("parents IS NOT NULL").mapInArrow(
-        lambda batches: _deal_successors(batches, parts), "part int, ranks binary, successors binary")
+        lambda batches: _deal_successors(batches, numbers), "part int, ranks binary, successors binary")
     words = words.groupBy("part").cogroup(followed.groupBy("part")).applyInArrow(
         _add_successors, "part int, block long, counts binary, ranks binary, successors binary")
     answers = words.unionByName(pairs.select("part", "block", "codes"), allowMissingColumns=True)
     smoothed = n_training + 0.5 * (distinct + 1)
-    scores = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    scores = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         lambda block, found: _score_block(block, found, numbers, scale, smoothed),
         "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scores, n_training
@@ -133,10 +135,10 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
 
 
 class Block:
-    """The tokens of some documents, with the word before each, and their distinct words, sorted."""
+    """The tokens of some documents, as positions among their sorted distinct words, with the word before each."""
 
     def __init__(self, row: dict):
-        self.words, self.tokens = _unpack(row["words"], np.uint64), _unpack(row["tokens"], np.uint32)
+        self.tokens = _unpack(row["tokens"], np.uint32)
         self.documents = _unpack(row["documents"], np.int64)
         ends = np.flatnonzero(self.tokens == 0)  # no hash is below END
         self.document = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))
@@ -145,44 +147,40 @@ class Block:
 
 
 class Numbers:
-    """Every training word has a number: its rank among those of its part, times the number of parts, plus its part.
+    """Every training word has a number, in the order of hashes: its part times the most words that a part has, plus its rank there.
 
     A pair is known within its part by the number of the first word and the rank of the second.  Both fit in 64 bits
     as long as the parts, times the square of the most words that one has, do: for corpora of many terabytes.
     """
 
     def __init__(self, parts: int, most: int):
-        self.parts, self.most = np.uint64(parts), np.uint64(most)
+        self.parts, self.most = parts, np.uint64(most)
 
-    def of_pairs(self, block: Block, counts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The block's distinct pairs of training words, by part and then sorted.
+    def of_pairs(self, block: Block, part: np.ndarray, counts: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The block's distinct pairs of training words, by part and then sorted; given are each word's part, count and rank.
 
         Returns which tokens end such a pair, each one's pair, the pairs, the place of their first word in the block, and where each part begins.
         """
         known = (counts[block.tokens] > 0) & (counts[block.before] > 0)
-        size = np.uint64(len(block.words))
+        size = np.uint64(max(1, len(counts)))
         local, which = np.unique(block.before[known] * size + block.tokens[known], return_inverse=True)
         before, word = local // size, local % size
-        own = word_parts(block.words, self.parts)
-        number = ranks[before].astype(np.uint64) * self.parts + own[before]
-        pairs = number * self.most + ranks[word].astype(np.uint64)
-        part = (own[word] + mix(number) % self.parts) % self.parts
-        by = np.lexsort((pairs, part))
+        number = (part * self.most + ranks)[before]
+        pair_part = (part[word] + mix(number) % np.uint64(self.parts)) % np.uint64(self.parts)
+        by = np.argsort(pair_part, kind="stable")  # within a part, pairs are in the order of their hashes already
         place = np.empty(len(by), np.int64)
         place[by] = np.arange(len(by))
-        return known, place[which], pairs[by], before[by], np.searchsorted(part[by], np.arange(int(self.parts) + 1, dtype=np.uint64))
+        return known, place[which], (number * self.most + ranks[word])[by], before[by], _begins(pair_part[by], self.parts)
 
 
 def word_parts(words: np.ndarray, parts: int) -> np.ndarray:
-    """The part of the model that counts each word."""
-    return (words * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
+    """The part of the model that counts each word; larger hashes are in later parts."""
+    return (words >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
 
 
-def _by_part(words: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of sorted words by part, and where each part begins in it."""
-    part = word_parts(words, parts)
-    by = np.argsort(part, kind="stable")
-    return by, np.searchsorted(part[by], np.arange(int(parts) + 1, dtype=np.uint64))
+def _begins(part: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part begins in a sorted array of parts, and the end."""
+    return np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
 
 
 def _steps(values: np.ndarray) -> bytes:
@@ -207,14 +205,14 @@ def _ask_words(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Rec
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
-            block = Block(row)
-            counts = np.bincount(block.tokens[block.training], minlength=len(block.words)).astype(np.uint32)
-            by, cuts = _by_part(block.words, parts)
+            block, words = Block(row), _unpack(row["words"], np.uint64)
+            counts = np.bincount(block.tokens[block.training], minlength=len(words)).astype(np.uint32)
+            cuts = _begins(word_parts(words, parts), parts)
             asked = np.flatnonzero(np.diff(cuts))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(asked.astype(np.int32)), pa.array([row["block"]] * len(asked), pa.int64()),
-                 pa.array([_steps(block.words[by[cuts[p]:cuts[p + 1]]]) for p in asked], pa.binary()),
-                 pa.array([_pack(counts[by[cuts[p]:cuts[p + 1]]]) for p in asked], pa.binary())], ["part", "block", "words", "counts"])
+                 pa.array([_steps(words[cuts[p]:cuts[p + 1]]) for p in asked], pa.binary()),
+                 pa.array([_pack(counts[cuts[p]:cuts[p + 1]]) for p in asked], pa.binary())], ["part", "block", "words", "counts"])
 
 
 def _number_words(rows: pa.Table) -> pa.Table:
@@ -223,23 +221,24 @@ def _number_words(rows: pa.Table) -> pa.Table:
     lengths = [len(x) for x in asked]
     distinct, place = np.unique(np.concatenate(asked), return_inverse=True)
     counts = np.bincount(place, weights=_joined(rows["counts"], np.uint32), minlength=len(distinct)).astype(np.int64)
-    ranks = np.maximum(np.cumsum(counts > 0) - 1, 0).astype(np.uint32)
-    return pa.table({"part": rows["part"], "block": rows["block"], "counts": _split(counts[place], lengths), "ranks": _split(ranks[place], lengths),
+    ranks = np.maximum(np.cumsum(counts > 0) - 1, 0).astype(np.uint64)
+    own = np.split(ranks[place], np.cumsum(lengths)[:-1])
+    return pa.table({"part": rows["part"], "block": rows["block"], "counts": _split(counts[place], lengths), "ranks": pa.array([_steps(x) for x in own], pa.binary()),
                      "distinct": [int((counts > 0).sum())] + [0] * (len(rows) - 1)})
 
 
-def _answered(block: Block, answers: pa.Table, name: str, kind: type, parts: int) -> np.ndarray:
-    """What the parts, in order, answered about each of the block's words."""
-    out = np.zeros(len(block.words), kind)
-    out[_by_part(block.words, parts)[0]] = _joined(answers[name], kind)
-    return out
+def _about_words(answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The part, count and rank of each of a block's words, from the answers of the parts in order."""
+    counts = [_unpack(x, np.int64) for x in answers["counts"].to_pylist()]
+    return (np.repeat(answers["part"].to_numpy().astype(np.uint64), [len(x) for x in counts]), np.concatenate(counts),
+            np.concatenate([_sums(x) for x in answers["ranks"].to_pylist()]))
 
 
 def _ask_pairs(rows: pa.Table, known: pa.Table, numbers: Numbers) -> pa.Table:
     """The block's distinct pairs of training words, how often its training documents have them, and how often all have each first word, by part."""
-    block, known = Block(rows.to_pylist()[0]), known.sort_by("part")
-    counts, ranks = (_answered(block, known, name, kind, numbers.parts) for name, kind in (("counts", np.int64), ("ranks", np.uint32)))
-    tokens, which, pairs, before, cuts = numbers.of_pairs(block, counts, ranks)
+    block = Block(rows.to_pylist()[0])
+    part, counts, ranks = _about_words(known.sort_by("part"))
+    tokens, which, pairs, before, cuts = numbers.of_pairs(block, part, counts, ranks)
     own = np.bincount(which[block.training[tokens]], minlength=len(pairs)).astype(np.uint32)
     asked = np.flatnonzero(np.diff(cuts))
     ranges = [slice(cuts[p], cuts[p + 1]) for p in asked]
@@ -267,24 +266,23 @@ def _answer_pairs(rows: pa.Table, numbers: Numbers, scale: np.ndarray) -> pa.Tab
                      "successors": pa.array([_pack(successors.astype(np.uint32)), *rest], pa.binary())})
 
 
-def _deal_successors(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+def _deal_successors(batches: Iterator[pa.RecordBatch], numbers: Numbers) -> Iterator[pa.RecordBatch]:
     """How many successors the words have in one trie, by the part that counts the words."""
     for batch in batches:
         for row in batch.to_pylist():
             number, successors = _sums(row["parents"]), _unpack(row["successors"], np.uint32)
-            part = number % np.uint64(parts)
-            by = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[by], np.arange(parts + 1, dtype=np.uint64))
-            ranges = [(p, by[cuts[p]:cuts[p + 1]]) for p in np.flatnonzero(np.diff(cuts))]
+            part = number // numbers.most
+            cuts = _begins(part, numbers.parts)
+            ranges = [(p, slice(cuts[p], cuts[p + 1])) for p in np.flatnonzero(np.diff(cuts))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([p for p, _ in ranges], pa.int32()), pa.array([_steps(number[r] // np.uint64(parts)) for _, r in ranges], pa.binary()),
+                [pa.array([p for p, _ in ranges], pa.int32()), pa.array([_steps(number[r] % numbers.most) for _, r in ranges], pa.binary()),
                  pa.array([_pack(successors[r]) for _, r in ranges], pa.binary())], ["part", "ranks", "successors"])
 
 
 def _add_successors(words: pa.Table, followed: pa.Table) -> pa.Table:
     """What was answered about words, with their numbers of successors over all tries."""
-    ranks = [_unpack(x, np.uint32) for x in words["ranks"].to_pylist()]
-    size = 1 + max((int(x.max()) for x in ranks if len(x)), default=0)
+    ranks = [_sums(x) for x in words["ranks"].to_pylist()]
+    size = 1 + max((int(x[-1]) for x in ranks), default=0)
     at = np.concatenate([np.zeros(0, np.uint64), *(_sums(x) for x in followed["ranks"].to_pylist())]).astype(np.int64)
     total = np.bincount(at, weights=_joined(followed["successors"], np.uint32), minlength=size).astype(np.int64)
     return words.select(["part", "block", "counts", "ranks"]).append_column("successors", pa.array([_pack(total[x]) for x in ranks], pa.binary()))
@@ -293,13 +291,14 @@ def _add_successors(words: pa.Table, followed: pa.Table) -> pa.Table:
 def _score_block(rows: pa.Table, answers: pa.Table, numbers: Numbers, scale: np.ndarray, smoothed: float) -> pa.Table:
     """The scores of a block's documents."""
     block, answers = Block(rows.to_pylist()[0]), answers.sort_by("part")
+    words = answers.filter(pc.is_valid(answers["counts"]))
+    part, counts, ranks = _about_words(words)
+    successors = _joined(words["successors"], np.int64)
 
     def per_document(values: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(block.document, weights=values, minlength=len(block.documents))
 
-    counts, ranks, successors = (_answered(block, answers, name, kind, numbers.parts)
-                                 for name, kind in (("counts", np.int64), ("ranks", np.uint32), ("successors", np.int64)))
-    tokens, which, *_ = numbers.of_pairs(block, counts, ranks)
+    tokens, which, *_ = numbers.of_pairs(block, part, counts, ranks)
     pair = np.zeros(len(block.tokens))
     pair[tokens] = scale[_joined(answers["codes"], np.uint8)][which]
     word = (counts[block.tokens] + 0.5) / smoothed

@@ -66,16 +66,15 @@ def test_trie_returns_codes_near_the_chances():
 
 def test_frequent_words_are_spread_over_the_parts():
     """One invented word stands before and after 20,000 others."""
-    other = np.sort(np.random.default_rng(2).integers(1, 1 << 63, 20_000, dtype=np.uint64))
+    other = np.sort(np.random.default_rng(2).integers(1, (1 << 64) - 1, 20_000, dtype=np.uint64))
     words = np.concatenate([[M.END], other]).astype(np.uint64)
     tokens = np.column_stack([np.full(19_999, 1), np.arange(2, 20_001)]).reshape(-1)
-    row = {"words": M._pack(words), "tokens": M._pack(np.append(tokens, 0).astype(np.uint32)), "documents": M._pack(np.array([5])),
+    row = {"tokens": M._pack(np.append(tokens, 0).astype(np.uint32)), "documents": M._pack(np.array([5])),
            "training": M._pack(np.array([True]))}
-    ranks = np.zeros(len(words), np.uint32)
-    for part in range(16):
-        own = np.flatnonzero(M.word_parts(words, 16) == part)
-        ranks[own] = np.arange(len(own))
-    cuts = M.Numbers(16, int(ranks.max()) + 1).of_pairs(M.Block(row), np.ones(len(words), np.int64), ranks)[-1]
+    part = M.word_parts(words, 16)
+    ranks = np.arange(len(words)) - np.searchsorted(part, part)
+    _, _, pairs, _, cuts = M.Numbers(16, int(ranks.max()) + 1).of_pairs(M.Block(row), part, np.ones(len(words), np.int64), ranks.astype(np.uint64))
+    assert all((np.diff(pairs[a:b].astype(np.int64)) > 0).all() for a, b in zip(cuts, cuts[1:]))
     assert cuts[-1] == 40_000 - 1 and np.diff(cuts).max() < 1.2 * cuts[-1] / 16
 
 
