@@ -3,7 +3,8 @@
 A streaming aggregate keeps, per hour, the flight count, the departed count
 and the sum of whole-minute delays; its state lives in the checkpoint, so a
 record arriving long after its hour still updates that hour.  Each batch puts the
-changed hours in the place of the stored ones; readers compute the rounded mean
+changed hours in the place of the stored ones, so a batch takes as much as is there, up to about a
+gigabyte, however many files hold it; readers compute the rounded mean
 from the exact sums.  A stream that begins anew, without its checkpoint, counts
 every hour again from the landing files.
 """
@@ -21,13 +22,17 @@ from contrail.plans.versions import CurrentTable
 from contrail.schemas import SOURCE_SCHEMAS
 
 
+#: Landing data of one batch, unless a number of files is given.
+BATCH_BYTES = 1 << 30
+
+
 @dataclass
 class HourlyDelayStream:
     spark: SparkSession
     landing_dir: str
     table_dir: str
     checkpoint: str
-    files_per_batch: int = 5
+    files_per_batch: int | None = None
     _table: CurrentTable | None = None
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
@@ -37,8 +42,8 @@ class HourlyDelayStream:
         self._table.replace(batch if stored is None else stored.join(batch, "hour_start", "left_anti").unionByName(batch))
 
     def run(self) -> None:
-        flights = (self.spark.readStream.schema(SOURCE_SCHEMAS["flights"])
-                   .option("maxFilesPerTrigger", self.files_per_batch).parquet(self.landing_dir))
+        limit = ("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+        flights = self.spark.readStream.schema(SOURCE_SCHEMAS["flights"]).option(*limit).parquet(self.landing_dir)
         timed = flights.where(F.col("scheduled_departure").isNotNull()).select(
             F.date_trunc("hour", F.col("scheduled_departure")).cast("timestamp_ntz").alias("hour_start"),
             F.col("actual_departure").isNotNull().alias("departed"),

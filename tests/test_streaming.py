@@ -37,6 +37,17 @@ def test_late_flight_records_update_their_hour(spark):
     assert got == {t(2024, 1, 1, 8): (2, 2, Decimal("4.50")), t(2024, 1, 1, 9): (1, 0, None)}
 
 
+def test_many_small_flight_files_are_one_batch(spark):
+    t = dt.datetime(2024, 1, 1, 8, 0)
+    landing, checkpoint = tempfile.mkdtemp(prefix="flights-"), tempfile.mkdtemp(prefix="ckpt-")
+    rows = [[(i, "AA1", 1, 1, 2, t, t, None, "DEPARTED")] for i in range(8)]
+    land(spark, landing, rows, SOURCE_SCHEMAS["flights"])
+    stream = HourlyDelayStream(spark, os.path.join(landing, "*"), tempfile.mkdtemp(prefix="hourly-"), checkpoint)
+    stream.run()
+    assert [r["flights"] for r in stream.table().collect()] == [8]
+    assert [name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()] == ["0"]
+
+
 def test_late_reply_never_replaces_a_newer_reading(spark):
     t = dt.datetime
 
