@@ -5,9 +5,10 @@ intersection holds at least a given percentage of their union.  The join keeps t
 one global order (rare shingles first) and works in four steps:
 
 1. Equal sets are one node from here on, so copies cost nothing further.
-2. Two linked sets must share a shingle among each one's first few in the global order (its
-   prefix).  Sets that share prefix shingles, directly or through others, form a family.
-   Links never cross families.
+2. Hashes deal each set's shingles over more parts than two linked sets may have differences, so
+   linked sets have equal parts.  Sets that share a whole part, directly or through others, form a
+   family.  Links never cross families.  A single shingle in common, which unrelated texts have ever
+   more often as the corpus grows, rarely makes a family: the rest of its part differs.
 3. Each family's sets are stored as a prefix tree.  A walk of the tree counts the overlap with
    all other sets once per shared path and leaves a subtree as soon as no other set could still
    reach the threshold with the shingles that remain.  Small families share a task; a family
@@ -19,7 +20,7 @@ The global order puts shingles of one document first, then those of few, then th
 Document frequencies are counted over the whole corpus and sent to the tasks in tables of
 bounded size: one bit per shingle hash for "in several documents", and the most frequent
 shingles by name.  Any such tables give the same links; good ones keep shared passages out of
-the prefixes, and so families small.
+the parts that are compared, and so families small.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ from contrail.session import shared_dir
 
 #: Shingles that one task's prefix tree holds at once, about.
 TREE_SHINGLES = 1_500_000
+#: Parts over which a set's shingles are dealt, for each difference that a linked set may have and one more.
+PARTS_PER_DIFFERENCE = 2
 _ID_BITS = np.uint64((1 << 56) - 1)
 
 
@@ -57,9 +60,9 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     order = spark.sparkContext.broadcast(count_frequencies(docs, lambda batch: (x for _, x in _sets(batch, words)), parts))
     sets = docs.mapInArrow(lambda batches: _fingerprints(batches, words),
                            "doc_id long, n_shingles long, node long").checkpoint(eager=True)
-    edges = (docs.mapInArrow(lambda batches: _prefix_stars(batches, words, percent, order.value, parts),
-                             "part int, shingles binary, nodes binary")
-             .groupBy("part").applyInArrow(_join_stars, "src long, dst long").distinct())
+    edges = (docs.mapInArrow(lambda batches: _part_stars(batches, words, percent, order.value, parts),
+                             "range int, keys binary, nodes binary")
+             .groupBy("range").applyInArrow(_join_stars, "src long, dst long").distinct())
     families = component_roots(edges).withColumnsRenamed({"id": "node", "root": "family"})
     members = (sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
                .join(families, "node").checkpoint(eager=True))
@@ -123,52 +126,97 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.
 
 # --- families -------------------------------------------------------------------------------
 
-def _stars(shingles: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every shingle, its smallest node (sorted by shingle), and links from its other nodes to that one."""
-    by = np.lexsort((nodes, shingles))
-    shingles, nodes = shingles[by], nodes[by]
-    first = np.diff(shingles, prepend=shingles[:1] + np.uint64(1)) != 0
+def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every key, its smallest node (sorted by key), and links from its other nodes to that one."""
+    by = np.lexsort((nodes, keys))
+    keys, nodes = keys[by], nodes[by]
+    first = np.diff(keys, prepend=keys[:1] + np.uint64(1)) != 0
     least = nodes[np.flatnonzero(first)][np.cumsum(first) - 1]
     links = np.unique(np.stack([nodes[nodes != least], least[nodes != least]]), axis=1)
-    return shingles[first], nodes[first], links
+    return keys[first], nodes[first], links
 
 
-def _prefix_stars(batches: Iterator[pa.RecordBatch], words: int, percent: int, order: Frequencies, parts: int) -> Iterator[pa.RecordBatch]:
-    """Link the nodes of each prefix shingle within the task, and pass on one node per shingle.
+def _schemes(size: int, percent: int) -> Iterator[tuple[int, int]]:
+    """(scheme, most shingles that two linked sets don't share) of the two schemes that a set of this size takes part in.
 
-    So a shingle that very many sets share sends one value per task.  Rows hold either shingles of one
-    of `parts` ranges with their nodes, or (without shingles) pairs of linked nodes.
+    Sizes are cut so that linked sets are in the same range or in neighbouring ones; a scheme covers two neighbouring ranges.
     """
-    def prefixes() -> Iterator[np.ndarray]:
+    scheme, end = 0, 2
+    while end <= size:
+        scheme, end = scheme + 1, 100 * end // percent + 1
+    for _ in range(2):
+        yield scheme, 2 * (end - 1) * (100 - percent) // (100 + percent)
+        scheme, end = scheme + 1, 100 * end // percent + 1
+
+
+def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """56-bit keys of a set, ordered as in the global order; two linked sets that differ have one in common at least.
+
+    Hashes deal the shingles over more parts than linked sets may have differences, so some parts are equal in both.
+    Parts are ranked by how rare their content is, and only as many are kept as it takes for an equal one to be among them.
+    A part with a shingle of one document alone is none of the equal ones and needs no key.
+    """
+    single = int(np.searchsorted(shingles, np.uint64(1 << 56)))
+    if single > len(shingles) - -(-percent * len(shingles) // 100):  # more than any linked set could lack
+        return np.zeros(0, np.uint64)
+    keys = [np.zeros(0, np.uint64)]
+    ids = shingles & _ID_BITS
+    for scheme, differences in _schemes(len(shingles), percent):
+        if not differences:
+            continue
+        parts = PARTS_PER_DIFFERENCE * (differences + 1)
+        part = ((ids & np.uint64(0xFFFFFFFF)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        own = np.zeros(parts, bool)
+        own[part[:single]] = True
+        wanted = differences + 1 - int(own.sum())
+        if wanted <= 0:
+            continue
+        rarity = np.bincount(part, np.maximum(1, 32 - (shingles >> np.uint64(56)).astype(np.int64)), parts)
+        by = np.argsort(part, kind="stable")
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(ids[by], 4), dtype=np.uint64)])
+        at = np.searchsorted(part[by], np.arange(parts + 1))
+        content = mix(total[at[1:]] - total[at[:-1]] + np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15), 5 + scheme)
+        others = np.flatnonzero(~own)
+        best = others[np.lexsort((content[others], -rarity[others]))[:wanted]]
+        keys.append(content[best] >> np.uint64(8))
+    return np.concatenate(keys)
+
+
+def _part_stars(batches: Iterator[pa.RecordBatch], words: int, percent: int, order: Frequencies, ranges: int) -> Iterator[pa.RecordBatch]:
+    """Link the nodes of each key within the task, and pass on one node per key.
+
+    So a key that very many sets share sends one value per task.  Rows hold either keys of one
+    of `ranges` ranges with their nodes, or (without keys) pairs of linked nodes.
+    """
+    def keyed() -> Iterator[np.ndarray]:
         seen = set()
         for batch in batches:
             for _, shingles in _sets(batch, words, order):
-                node = _node(shingles)
-                if node not in seen:
+                keys = part_keys(shingles, percent)
+                if len(keys) and (node := _node(shingles)) not in seen:
                     seen.add(node)
-                    few = shingles[:len(shingles) - -(-percent * len(shingles) // 100) + 1]
-                    yield np.stack([few & _ID_BITS, np.full(len(few), node).astype(np.uint64)], axis=1)
+                    yield np.stack([keys, np.full(len(keys), node).astype(np.uint64)], axis=1)
 
-    for pairs in gathered(prefixes()):
-        shingles, nodes, links = _stars(pairs[:, 0], pairs[:, 1].view(np.int64))
-        cuts = np.searchsorted(shingles, np.array([(i << 56) // parts for i in range(parts)] + [1 << 56], np.uint64))
+    for pairs in gathered(keyed()):
+        keys, nodes, links = _stars(pairs[:, 0], pairs[:, 1].view(np.int64))
+        cuts = np.searchsorted(keys, np.array([(i << 56) // ranges for i in range(ranges)] + [1 << 56], np.uint64))
         yield pa.RecordBatch.from_arrays([
-            pa.array([*range(parts), int(nodes[0]) % parts], pa.int32()),
-            pa.array([*(shingles[a:b].tobytes() for a, b in zip(cuts, cuts[1:])), None], pa.binary()),
+            pa.array([*range(ranges), int(nodes[0]) % ranges], pa.int32()),
+            pa.array([*(keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])), None], pa.binary()),
             pa.array([*(nodes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])), links.tobytes()], pa.binary())],
-            ["part", "shingles", "nodes"])
+            ["range", "keys", "nodes"])
 
 
 def _join_stars(rows: pa.Table) -> pa.Table:
-    """Links between the nodes that different tasks passed on for the same shingle, and those found before."""
-    shingles, nodes, found = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
-    for x, y in zip(rows["shingles"].to_pylist(), rows["nodes"].to_pylist()):
+    """Links between the nodes that different tasks passed on for the same key, and those found before."""
+    keys, nodes, found = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
+    for x, y in zip(rows["keys"].to_pylist(), rows["nodes"].to_pylist()):
         if x is None:
             found.append(np.frombuffer(y, np.int64).reshape(2, -1))
         else:
-            shingles.append(np.frombuffer(x, np.uint64))
+            keys.append(np.frombuffer(x, np.uint64))
             nodes.append(np.frombuffer(y, np.int64))
-    links = np.concatenate([_stars(np.concatenate(shingles), np.concatenate(nodes))[2], *found], axis=1)
+    links = np.concatenate([_stars(np.concatenate(keys), np.concatenate(nodes))[2], *found], axis=1)
     return pa.table({"src": links[0], "dst": links[1]})
 
 

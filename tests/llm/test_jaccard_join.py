@@ -31,6 +31,31 @@ def test_groups_equal_all_pairs(spark, monkeypatch, k, percent, tree):
     assert got == brute_force(texts, k, percent)
 
 
+def test_linked_sets_have_a_part_in_common():
+    rnd = np.random.default_rng(3)
+    linked = 0
+    for _ in range(4000):
+        size, percent = int(rnd.integers(1, 200)), int(rnd.choice([50, 80, 85]))
+        lost, more = rnd.integers(0, size * (100 - percent) // 100 + 2, 2)
+        a, b = np.arange(size), np.arange(lost, size + more)
+        both, either = len(np.intersect1d(a, b)), len(np.union1d(a, b))
+        if both < either and 100 * both >= percent * either:
+            often = rnd.choice([1, 1, 2, 5], size + more)
+            often[np.setxor1d(a, b)] = rnd.integers(0, 2, either - both)  # of one document alone, or of others too
+            shingles = rnd.integers(0, 1 << 56, size + more, dtype=np.uint64) | often.astype(np.uint64) << np.uint64(56)
+            linked += 1
+            assert len(np.intersect1d(*(J.part_keys(np.sort(shingles[x]), percent) for x in (a, b))))
+    assert linked > 1000
+
+
+def test_unrelated_texts_with_some_shingles_in_common_are_not_compared():
+    rnd = np.random.default_rng(4)
+    repeated = rnd.integers(0, 1 << 56, 40_000, dtype=np.uint64) | np.uint64(1 << 56)
+    keys = [np.unique(J.part_keys(np.sort(rnd.choice(repeated, 300, replace=False)), 85)) for _ in range(300)]
+    times = np.unique(np.concatenate(keys), return_counts=True)[1]
+    assert (times > 1).sum() < 300 / 4  # each two sets have two shingles in common, but few have a part
+
+
 def test_tree_join_connects_what_all_pairs_connect():
     rnd = np.random.default_rng(5)
     for _ in range(30):
