@@ -36,6 +36,7 @@ from contrail.llm.frequencies import Frequencies, count_frequencies, gathered
 from contrail.llm.sources import read_table
 from contrail.llm.words import mix, read_words
 from contrail.operators.graph import component_roots
+from contrail.operators.lookups import bounded_broadcast
 from contrail.session import shared_dir
 
 #: Shingles that one task's prefix tree holds at once, about.
@@ -227,31 +228,39 @@ def _ordered_sets(batches: Iterator[pa.RecordBatch], words: int, order: Frequenc
         found = list(_sets(batch, words, order))
         rows = pa.array([i for i, _ in found], pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [*(batch[c].take(rows) for c in ("family", "node", "label", "tasks")), pa.array([x.tobytes() for _, x in found], pa.binary())],
-            ["family", "node", "label", "tasks", "shingles"])
+            [*(batch[c].take(rows) for c in ("family", "node", "total")), pa.array([x.tobytes() for _, x in found], pa.binary())],
+            ["family", "node", "total", "shingles"])
 
 
 def _family_links(docs: DataFrame, members: DataFrame, ordered, percent: int) -> DataFrame:
-    """(src, dst): links that join the linked sets within every family into their groups."""
+    """(src, dst): links that join the linked sets within every family into their groups.
+
+    The texts are read once more, for the sets of all families; every comparison then takes these.
+    """
     totals = members.groupBy("family").agg(F.sum("n").alias("total"))
     sized = members.join(totals, "family").select("family", "node", "doc_id", "n", "total").checkpoint(eager=True)
+    chosen = bounded_broadcast(sized.select(F.col("doc_id").alias("_id"), "family", "node", "total"))
+    sets = (docs.join(chosen, F.col("doc_id") == F.col("_id")).select("text", "family", "node", "total")
+            .mapInArrow(ordered, "family long, node long, total long, shingles binary").checkpoint(eager=True))
     small = F.col("total") <= TREE_SHINGLES
     tasks = 1 + (sized.where(small).agg(F.sum("n")).first()[0] or 0) // TREE_SHINGLES
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / TREE_SHINGLES))  # of a large family
 
-    def link(chosen: DataFrame) -> DataFrame:
+    def link(rows: DataFrame) -> DataFrame:
         """Links among the sets of each task in `tasks`; sets of equal `label` are known to be connected."""
-        texts = docs.join(chosen.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id")).select("text", "family", "node", "label", "tasks")
-        sets = texts.mapInArrow(ordered, "family long, node long, label long, tasks array<long>, shingles binary")
-        return (sets.select("family", "node", "label", "shingles", F.explode("tasks").alias("task")).groupBy("task")
+        return (rows.select("family", "node", "label", "shingles", F.explode("tasks").alias("task")).groupBy("task")
                 .applyInArrow(lambda rows: _tree_links(rows, percent), "src long, dst long").checkpoint(eager=True))
 
     own = F.when(small, F.pmod(F.xxhash64("family"), F.lit(tasks))).otherwise(F.xxhash64("family", part))
-    links = link(sized.select("doc_id", "family", "node", F.col("node").alias("label"), F.array(own).alias("tasks")))
+    links = link(sets.withColumns({"label": F.col("node"), "tasks": F.array(own)}))
     large = sized.where(~small)
     if large.isEmpty():
         return links
 
+    def link_again(labelled: DataFrame, tasks: F.Column) -> DataFrame:
+        chosen = bounded_broadcast(labelled.select(F.col("node").alias("_node"), "label", tasks.alias("tasks")))
+        return link(sets.where(~small).join(chosen, F.col("node") == F.col("_node")))
+
     def labelled() -> DataFrame:
         """Large families in which several groups are left."""
         roots = component_roots(links).withColumnsRenamed({"id": "node", "root": "label"})
@@ -260,13 +269,13 @@ def _family_links(docs: DataFrame, members: DataFrame, ordered, percent: int) ->
         return now.join(open_ones, "family").checkpoint(eager=True)
 
     # One set of each group, so that groups that were dealt over several tasks meet.
-    first = labelled().groupBy("family", "label").agg(F.min(F.struct("node", "doc_id", "n")).alias("x")).select("family", "label", "x.*")
+    first = labelled().groupBy("family", "label").agg(F.min(F.struct("node", "n")).alias("x")).select("family", "label", "x.*")
     again = first.join(first.groupBy("family").agg(F.sum("n").alias("total")), "family")
-    links = links.unionByName(link(again.select("doc_id", "family", "node", "label", F.array(F.xxhash64("family", part)).alias("tasks"))))
+    links = links.unionByName(link_again(again, F.array(F.xxhash64("family", part))))
     # Whatever is left apart by then is compared in full: every part of the family with every part.
     other = F.sequence(F.lit(0).cast("long"), F.ceil(F.col("total") / TREE_SHINGLES) - 1)
     pairs = F.transform(other, lambda x: F.xxhash64("family", F.least(x, part), F.greatest(x, part)))
-    return links.unionByName(link(labelled().select("doc_id", "family", "node", "label", pairs.alias("tasks"))))
+    return links.unionByName(link_again(labelled(), pairs))
 
 
 def _tree_links(rows: pa.Table, percent: int) -> pa.Table:

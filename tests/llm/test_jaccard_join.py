@@ -56,6 +56,21 @@ def test_unrelated_texts_with_some_shingles_in_common_are_not_compared():
     assert (times > 1).sum() < 300 / 4  # each two sets have two shingles in common, but few have a part
 
 
+def test_texts_of_large_families_are_read_once(spark, monkeypatch):
+    read, ordered_sets = spark.sparkContext.accumulator(0), J._ordered_sets
+
+    def counted(batches, *args):
+        for batch in ordered_sets(batches, *args):
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(J, "TREE_SHINGLES", 150)
+    monkeypatch.setattr(J, "_ordered_sets", counted)
+    texts = near_copies()
+    J.jaccard_groups(documents(spark, texts), 4, 85).count()
+    assert 0 < read.value <= len({" ".join(words(t, lower=True)) for t in texts})
+
+
 def test_tree_join_connects_what_all_pairs_connect():
     rnd = np.random.default_rng(5)
     for _ in range(30):
