@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.config import FEED_FIELDS
-from contrail.sources.feed import read_feed_csv
+from contrail.schemas import FEED_TEXT_SCHEMA
+from contrail.sources.feed import clean_feed, read_feed_csv, resolve_null_tokens
 from contrail.sources.weather import fetch_replies, parse_replies
 
 
+def test_cleaning_a_feed_line_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    """The JVM never compiles methods of more than 8,000 bytes; it interprets them, which is many times slower."""
+    spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_TEXT_SCHEMA]).write.parquet(f"{tmp_path}/feed")
+    lines = clean_feed(resolve_null_tokens(spark.read.schema(FEED_TEXT_SCHEMA).parquet(f"{tmp_path}/feed")))
+    lines.withColumn("load_unit", F.lit("csv-000001")).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_csv_files_read_back_with_file_and_line(spark):
     folder = tempfile.mkdtemp(prefix="landing-")
     header = ",".join(FEED_FIELDS)
