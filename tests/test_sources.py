@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from contrail.config import FEED_FIELDS
 from contrail.schemas import FEED_TEXT_SCHEMA
 from contrail.sources.feed import clean_feed, read_feed_csv, resolve_null_tokens
-from contrail.sources.weather import fetch_replies, parse_replies
+from contrail.sources.weather import REPLY_SCHEMA, fetch_replies, parse_replies
 
 
 def test_cleaning_a_feed_line_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
@@ -24,6 +24,13 @@ def test_cleaning_a_feed_line_is_short_enough_for_the_jvm_to_compile(spark, tmp_
     assert sizes and max(sizes) < 8000
 
 
+def test_each_reply_is_parsed_once(spark, tmp_path):
+    spark.createDataFrame([], REPLY_SCHEMA).write.parquet(f"{tmp_path}/replies")
+    readings = parse_replies(spark.read.schema(REPLY_SCHEMA).parquet(f"{tmp_path}/replies"))
+    plan = readings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType") == 1
+
+
 def test_csv_files_read_back_with_file_and_line(spark):
     folder = tempfile.mkdtemp(prefix="landing-")
     header = ",".join(FEED_FIELDS)
