@@ -94,29 +94,32 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, accuracy: float =
     """Stationary random-surfer score over weighted directed edges (`src`, `dst`, `w`), dangling mass spread evenly.
 
     score(v) = (1-d)/N + d * (sum_u score(u) w(u,v)/out(u) + dangling/N); scores sum to 1.  Each round
-    pushes score along the edges; the mass that did not flow (teleport plus dangling nodes) is exactly
-    1 - sum(flow), and is spread evenly.  A round shrinks the distance to the stationary scores at least
+    pushes score along the edges and adds to every node its share of the rest, teleport and the score of
+    dangling nodes, in one grouped sum, and then reads three numbers of the new scores: their total change, the
+    smallest, and what dangling nodes hold.  A round shrinks the distance to the stationary scores at least
     by the factor `damping`, so the rounds end once a round's total change proves every score to be within
     the relative `accuracy` of its stationary value.
     """
-    nodes = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    nodes = nodes.checkpoint(eager=True)
-    n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_out"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")).checkpoint(eager=True)
-    scores = nodes.withColumn("score", F.lit(1.0 / max(n, 1))).checkpoint(eager=True)
+    ends = links.select(F.col("src").alias("id"), F.lit(False).alias("dangling")).unionByName(
+        links.select(F.col("dst").alias("id"), F.lit(True).alias("dangling")))
+    nodes = ends.groupBy("id").agg(F.min("dangling").alias("dangling")).checkpoint(eager=True)
+    n, dangling = nodes.agg(F.count(F.lit(1)), F.count_if("dangling")).first()
+    scores = nodes.withColumn("score", F.lit(1.0 / max(n, 1)))
+    held = dangling / max(n, 1)
     while n:
         # Scores have one row per node: broadcast them (behind the size check) so a round
         # shuffles only the edge contributions being summed per destination.
-        flow = links.join(bounded_broadcast(scores, rows=n), links["src"] == scores["id"]).groupBy("dst").agg(
-            (F.lit(damping) * F.sum(F.col("score") * F.col("p"))).alias("_in"))
-        pushed = scores.withColumnRenamed("score", "_old").join(
-            bounded_broadcast(flow, rows=n), F.col("id") == F.col("dst"), "left").select(
-            "id", "_old", F.coalesce(F.col("_in"), F.lit(0.0)).alias("_in")).checkpoint(eager=True)
-        spread = (1.0 - pushed.agg(F.sum("_in")).first()[0]) / n
-        moved = pushed.select("id", "_old", (F.col("_in") + F.lit(spread)).alias("score"))
-        change, least = moved.agg(F.sum(F.abs(F.col("score") - F.col("_old"))), F.min("score")).first()
-        scores = moved.drop("_old")
+        flow = links.join(bounded_broadcast(scores, rows=n), links["src"] == scores["id"]).select(
+            F.col("dst").alias("id"), (F.col("score") * F.col("p")).alias("_in"))
+        old = scores.select("id", F.lit(0.0).alias("_in"), F.col("score").alias("_old"), "dangling")
+        rest = (1 - damping + damping * held) / n
+        scores = flow.unionByName(old, allowMissingColumns=True).groupBy("id").agg(
+            (F.lit(damping) * F.sum("_in") + F.lit(rest)).alias("score"), F.max("_old").alias("_old"),
+            F.max("dangling").alias("dangling")).checkpoint(eager=True)
+        change, least, held = scores.agg(F.sum(F.abs(F.col("score") - F.col("_old"))), F.min("score"),
+                                         F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0))).first()
         if change * damping / (1 - damping) <= accuracy * least:
             break
-    return scores
+    return scores.select("id", "score")

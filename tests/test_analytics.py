@@ -130,6 +130,18 @@ def test_traffic_rank_on_built_graph_with_dangling_node(spark):
     assert all(abs(got[k] - want[k]) <= 1e-6 * want[k] for k in want)
 
 
+def test_traffic_rank_starts_few_jobs_a_round(spark):
+    rows = [("a", "b", 3.0), ("b", "a", 1.0), ("b", "c", 2.0), ("c", "a", 1.0), ("a", "d", 1.0)]
+    edges = spark.createDataFrame(rows, "src string, dst string, w double")
+    spark.sparkContext.setJobGroup("traffic-rank", "rounds of a small graph")
+    try:
+        weighted_pagerank(edges)
+        started = len(spark.sparkContext.statusTracker().getJobIdsForGroup("traffic-rank"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < started <= 250
+
+
 def test_delay_quantiles_within_rank_tolerance(spark, small):
     wh = jobs.master_warehouse(spark, small)[0]
     codes = {r[0]: r[1] for r in wh.table("dim_airline").select("airline_key", "airline_code").collect()}
