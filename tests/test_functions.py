@@ -23,6 +23,16 @@ def test_null_tokens(spark):
     assert got == [None] * 9 + [" NA", "na", "x", None]
 
 
+def test_null_tokens_with_commas(spark):
+    got = one(spark, C.null_tokens(F.col("v"), ["-", "no, none"]), ["-", "no, none", "no", "", "-,no", None])
+    assert got == [None, None, "no", "", "-,no", None]
+
+
+def test_null_tokens_are_found_without_a_pattern(spark):
+    plan = spark.range(1).select(C.null_tokens(F.col("id").cast("string")))._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE" not in plan
+
+
 def test_trim_unicode(spark):
     got = one(spark, C.trim_unicode(F.col("v")), [" AB1\t", " ab2 ", "　C 3 ", "", None])
     assert got == ["AB1", "ab2", "C 3", "", None]
