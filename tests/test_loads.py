@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from contrail.plans.feed_load import run_feed_load
 from contrail.plans.warehouse import Warehouse
@@ -54,6 +55,20 @@ def test_load_audit_adds_up_and_rerun_adds_nothing(spark, feed):
     assert snapshot(wh) == before
 
 
+def test_new_members_of_a_single_run_are_found_without_sorting_all_lines(spark, feed, monkeypatch):
+    plans, original = [], DataFrame.checkpoint
+
+    def recording(self, *args, **kwargs):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return original(self, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recording)
+    run_feed_load(new_wh(spark), feed)
+    assert len(plans) > 5
+    # The smallest of texts takes a sort, and every line of a run has the same load unit.
+    assert not [text for text in plans if "min(load_unit" in text]
+
+
 def test_first_line_wins_and_keys_follow_business_order(spark, feed):
     wh = new_wh(spark)
     run_feed_load(wh, feed)
